@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradescope import schemas as S
 from tradescope.functions import metrics as M
+from tradescope.plans.facts_sql import CURRENT_EXITS_CTE, REGIMES_CTE, SETUPS_CTE, winrate_sql, with_ctes
 from tradescope.plans.ingest import FactSet
 
 PAIR = ["symbol", "strategy_version"]
@@ -111,3 +112,56 @@ def exit_reason_breakdown_of(exits: DataFrame) -> DataFrame:
 
 def exit_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return exit_reason_breakdown_of(FactSet(spark, folder).exits)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+RECENT_TRADES_SQL = with_ctes(CURRENT_EXITS_CTE) + """
+SELECT * EXCLUDE (exit_date) FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol, strategy_version
+                 ORDER BY exit_time DESC, ticket DESC, test_type) AS INT) AS recency
+  FROM current_exits WHERE test_type IN ('FORWARD', 'LIVE'))
+WHERE recency <= 100"""
+
+RECENT_PERFORMANCE_50_SQL = with_ctes(CURRENT_EXITS_CTE, """
+last50 AS (
+  SELECT * FROM current_exits
+  QUALIFY row_number() OVER (PARTITION BY symbol
+            ORDER BY exit_time DESC, ticket DESC, test_type, strategy_version) <= 50
+)""") + f"""
+SELECT symbol, CAST(count(*) AS INT) AS trades, CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+       CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit,
+       CAST(sum(profit_r) AS DOUBLE) / count(*) AS avg_profit_r,
+       {winrate_sql("count(*) FILTER (WHERE profit > 0)", "count(*)")} AS winrate
+FROM last50 GROUP BY symbol"""
+
+_RESULTS = f"""CAST(count(*) AS INT) AS trades, CAST(sum(profit_r) AS DOUBLE) / count(*) AS avg_profit_r,
+       CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+       {winrate_sql("count(*) FILTER (WHERE profit > 0)", "count(*)")} AS winrate"""
+
+SESSION_BREAKDOWN_SQL = with_ctes(CURRENT_EXITS_CTE, SETUPS_CTE) + f"""
+SELECT e.symbol, e.strategy_version, s.session, {_RESULTS}
+FROM current_exits e LEFT JOIN setups s ON s.ticket = e.ticket
+WHERE e.test_type IN ('FORWARD', 'LIVE')
+GROUP BY e.symbol, e.strategy_version, s.session"""
+
+REGIME_BREAKDOWN_SQL = with_ctes(CURRENT_EXITS_CTE, REGIMES_CTE) + f"""
+SELECT symbol, strategy_version, CAST(position AS INT) AS position, is_trend, is_range, is_high_vol,
+       is_low_vol, is_breakout, is_pullback, trades, avg_profit_r, total_profit, winrate
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, strategy_version
+           ORDER BY avg_profit_r ASC NULLS LAST, is_trend NULLS LAST, is_range NULLS LAST,
+                    is_high_vol NULLS LAST, is_low_vol NULLS LAST, is_breakout NULLS LAST,
+                    is_pullback NULLS LAST) AS position
+  FROM (
+    SELECT e.symbol, e.strategy_version, r.is_trend, r.is_range, r.is_high_vol, r.is_low_vol,
+           r.is_breakout, r.is_pullback, {_RESULTS}
+    FROM current_exits e LEFT JOIN regimes r ON r.ticket = e.ticket
+    WHERE e.test_type IN ('FORWARD', 'LIVE')
+    GROUP BY ALL))
+WHERE position <= 20"""
+
+EXIT_REASON_BREAKDOWN_SQL = with_ctes(CURRENT_EXITS_CTE) + f"""
+SELECT symbol, strategy_version, exit_reason, {_RESULTS}
+FROM current_exits WHERE test_type IN ('FORWARD', 'LIVE')
+GROUP BY symbol, strategy_version, exit_reason"""

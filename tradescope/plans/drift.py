@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradescope import schemas as S
 from tradescope.functions import metrics as M
 from tradescope.functions.labels import change_required, drift_level, drift_reason
+from tradescope.plans.facts_sql import CURRENT_EXITS_CTE, winrate_sql, with_ctes
 from tradescope.plans.ingest import FactSet
 
 PAIR = ["symbol", "strategy_version"]
@@ -73,3 +74,37 @@ def as_alerts(checks: DataFrame, checked_at) -> DataFrame:
     return checks.select(
         F.xxhash64("symbol", "strategy_version", at).alias("alert_id"),
         at.alias("checked_at"), *DRIFT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+DRIFT_CHECK_SQL = with_ctes(CURRENT_EXITS_CTE, """
+ordered AS (
+  SELECT symbol, strategy_version, profit,
+         row_number() OVER (PARTITION BY symbol, strategy_version
+                            ORDER BY exit_time DESC, ticket DESC, test_type) AS pos
+  FROM current_exits WHERE test_type IN ('FORWARD', 'LIVE')
+)""", f"""
+rates AS (
+  SELECT symbol, strategy_version,
+         CAST(count(*) FILTER (WHERE pos <= 30) AS INT) AS trades_30,
+         {winrate_sql("count(*) FILTER (WHERE pos <= 30 AND profit > 0)", "count(*) FILTER (WHERE pos <= 30)")} AS winrate_30,
+         CAST(count(*) FILTER (WHERE pos <= 60) AS INT) AS trades_60,
+         {winrate_sql("count(*) FILTER (WHERE pos <= 60 AND profit > 0)", "count(*) FILTER (WHERE pos <= 60)")} AS winrate_60
+  FROM ordered GROUP BY symbol, strategy_version
+)""") + """
+SELECT *,
+  CASE WHEN trades_30 < 30 THEN 'NOT_ENOUGH_DATA'
+       WHEN winrate_30 < 35 AND winrate_60 < 40 THEN 'CRITICAL'
+       WHEN winrate_30 < 40 AND winrate_60 < 45 THEN 'HIGH'
+       WHEN winrate_30 < 45 THEN 'MEDIUM' ELSE 'LOW' END AS drift_level,
+  (trades_30 >= 30 AND winrate_30 < 40 AND winrate_60 < 45) AS change_required,
+  CASE WHEN trades_30 < 30 THEN 'Not enough forward trades yet.'
+       WHEN winrate_30 < 35 AND winrate_60 < 40 THEN 'Critical winrate decay over 30 and 60 trades.'
+       WHEN winrate_30 < 40 AND winrate_60 < 45 THEN 'Sustained winrate below acceptable threshold.'
+       WHEN winrate_30 < 45 THEN 'Short-term winrate weakness detected.'
+       ELSE 'No active drift detected.' END AS reason
+FROM rates"""
+
+DRIFT_REVIEW_GATE_SQL = ("SELECT symbol, strategy_version, drift_level, winrate_30, winrate_60 FROM ("
+                         + DRIFT_CHECK_SQL + ") WHERE change_required")

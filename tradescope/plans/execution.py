@@ -18,6 +18,7 @@ from tradescope import schemas as S
 from tradescope.functions import metrics as M
 from tradescope.functions.labels import execution_reason
 from tradescope.operators.dedupe import latest_per_key
+from tradescope.plans.facts_sql import CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, winrate_sql, with_ctes
 from tradescope.plans.ingest import FactSet
 
 RANK_KEY = ["symbol", "report_date"]
@@ -166,3 +167,90 @@ def execution_problem_breakdown_of(diagnostics: DataFrame, top: int = 20) -> Dat
 
 def execution_problem_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return execution_problem_breakdown_of(FactSet(spark, folder).diagnostics)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+EXECUTION_REASON_LABEL_SQL = with_ctes(DIAGNOSTICS_CTE) + """
+SELECT msg_id, ticket, symbol, test_type, strategy_version, diagnostic_time, execution_reason
+FROM labelled_diagnostics"""
+
+_SCORED_CTE = """
+scored AS (
+  SELECT *, abs(least(avg_profit, 0)) * ln(trades + 1)
+              * CASE WHEN execution_reason = 'NORMAL_EXECUTION' THEN 0.5 ELSE 1.0 END AS effectiveness_score
+  FROM grouped
+)"""
+
+_RANKING_SELECT = """
+SELECT symbol, report_date, execution_reason, trades, total_profit, avg_profit, winrate, profit_factor,
+       effectiveness_score,
+       CAST(rank() OVER (PARTITION BY symbol, report_date ORDER BY effectiveness_score DESC) AS INT) AS rank
+FROM scored"""
+
+EXECUTION_REASON_RANKING_SQL = with_ctes(CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, f"""
+joined AS (
+  SELECT e.symbol, e.exit_date AS report_date, e.ticket, e.profit, d.execution_reason
+  FROM current_exits e JOIN labelled_diagnostics d
+    ON d.ticket = e.ticket AND d.symbol = e.symbol AND d.test_type = e.test_type
+   AND d.strategy_version = e.strategy_version
+),
+grouped AS (
+  SELECT symbol, report_date, execution_reason,
+         CAST(count(DISTINCT ticket) AS INT) AS trades,
+         CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+         CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit,
+         {winrate_sql("count(DISTINCT ticket) FILTER (WHERE profit > 0)", "count(DISTINCT ticket)")} AS winrate,
+         CASE WHEN count(*) FILTER (WHERE profit < 0) = 0 OR count(*) FILTER (WHERE profit > 0) = 0 THEN 0.0
+              ELSE CAST(sum(profit) FILTER (WHERE profit > 0) AS DOUBLE)
+                   / abs(CAST(sum(profit) FILTER (WHERE profit < 0) AS DOUBLE)) END AS profit_factor
+  FROM joined GROUP BY symbol, report_date, execution_reason
+)""", _SCORED_CTE) + _RANKING_SELECT
+
+EXECUTION_REASON_RANKING_PER_TRADE_SQL = with_ctes(CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, f"""
+latest AS (
+  SELECT * FROM labelled_diagnostics
+  QUALIFY row_number() OVER (PARTITION BY ticket, symbol, test_type, strategy_version
+                             ORDER BY diagnostic_time DESC, msg_id DESC) = 1
+),
+joined AS (
+  SELECT e.symbol, e.exit_date AS report_date, e.ticket, e.profit, d.execution_reason
+  FROM current_exits e JOIN latest d
+    ON d.ticket = e.ticket AND d.symbol = e.symbol AND d.test_type = e.test_type
+   AND d.strategy_version = e.strategy_version
+),
+grouped AS (
+  SELECT symbol, report_date, execution_reason,
+         CAST(count(*) AS INT) AS trades,
+         CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+         CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit,
+         {winrate_sql("count(*) FILTER (WHERE profit > 0)", "count(*)")} AS winrate,
+         CASE WHEN count(*) FILTER (WHERE profit < 0) = 0 OR count(*) FILTER (WHERE profit > 0) = 0 THEN 0.0
+              ELSE CAST(sum(profit) FILTER (WHERE profit > 0) AS DOUBLE)
+                   / abs(CAST(sum(profit) FILTER (WHERE profit < 0) AS DOUBLE)) END AS profit_factor
+  FROM joined GROUP BY symbol, report_date, execution_reason
+)""", _SCORED_CTE) + _RANKING_SELECT
+
+# The instant defaults to the newest accepted diagnostic time.
+EXECUTION_7DAY_SUMMARY_SQL = with_ctes(DIAGNOSTICS_CTE, """
+t AS (SELECT max(diagnostic_time) AS at FROM diagnostics)""") + """
+SELECT d.symbol,
+       coalesce(avg(d.spread_pips) FILTER (WHERE d.diagnostic_time > t.at - INTERVAL 7 DAY AND d.diagnostic_time <= t.at), 0) AS avg_spread,
+       coalesce(max(d.spread_pips) FILTER (WHERE d.diagnostic_time > t.at - INTERVAL 7 DAY AND d.diagnostic_time <= t.at), 0) AS max_spread,
+       CAST(count(*) FILTER (WHERE d.spread_spike AND d.diagnostic_time > t.at - INTERVAL 7 DAY AND d.diagnostic_time <= t.at) AS INT) AS spread_spikes,
+       CAST(count(*) FILTER (WHERE d.execution_problem AND d.diagnostic_time > t.at - INTERVAL 7 DAY AND d.diagnostic_time <= t.at) AS INT) AS execution_errors
+FROM diagnostics d, t GROUP BY d.symbol"""
+
+EXECUTION_PROBLEM_BREAKDOWN_SQL = with_ctes(DIAGNOSTICS_CTE, """
+grouped AS (
+  SELECT symbol, strategy_version, event_type, execution_problem, entry_problem, execution_error_message,
+         count(*) AS n, avg(spread_pips) AS avg_spread, avg(slippage_pips) AS avg_slippage
+  FROM diagnostics WHERE test_type IN ('FORWARD', 'LIVE')
+  GROUP BY ALL
+)""") + """
+SELECT symbol, strategy_version, CAST(position AS INT) AS position, event_type, execution_problem,
+       entry_problem, execution_error_message, CAST(n AS INT) AS diagnostics, avg_spread, avg_slippage
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, strategy_version
+        ORDER BY n DESC, event_type, execution_problem, entry_problem, execution_error_message) AS position
+      FROM grouped)
+WHERE position <= 20"""

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tradescope import schemas as S
 from tradescope.functions import metrics as M
 from tradescope.functions.labels import phase_label
+from tradescope.plans.facts_sql import (
+    CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, REGIMES_CTE, SETUPS_CTE, winrate_sql, with_ctes)
 from tradescope.plans.ingest import FactSet
 
 PROFILE_KEY = ["symbol", "profile_start", "profile_end", "test_type", "strategy_version"]
@@ -205,3 +207,107 @@ def similar_profiles_of(latest: DataFrame, profiles: DataFrame, k: int = 10) ->
 def similar_backtest_profiles(spark: SparkSession, folder: str) -> DataFrame:
     profiles = market_phase_profiles_quarterly(spark, folder)
     return similar_profiles_of(latest_profile_of(profiles), profiles)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+# These build the literal row-per-combination join, as the profile is defined.
+
+_PROFILE_SELECT = f"""
+base AS (
+  SELECT q.symbol, q.profile_start, q.profile_end, q.test_type, q.strategy_version, q.ticket,
+         q.profit, q.profit_r, s.volume_ratio, r.is_trend, r.is_range, r.is_high_vol, r.is_low_vol,
+         r.is_breakout, r.is_pullback, r.atr_ratio, r.ma_distance_atr_ratio, d.spread_pips, d.slippage_pips
+  FROM requests q
+  LEFT JOIN setups s ON s.ticket = q.ticket AND s.symbol = q.symbol AND s.test_type = q.test_type
+   AND s.strategy_version = q.strategy_version
+  LEFT JOIN regimes r ON r.ticket = q.ticket AND r.symbol = q.symbol AND r.test_type = q.test_type
+   AND r.strategy_version = q.strategy_version
+  LEFT JOIN diagnostics d ON d.ticket = q.ticket AND d.symbol = q.symbol AND d.test_type = q.test_type
+   AND d.strategy_version = q.strategy_version
+),
+profiles AS (
+  SELECT symbol, profile_start, profile_end, test_type, strategy_version,
+         CAST(count(DISTINCT ticket) AS INT) AS trades,
+         avg(CASE WHEN coalesce(is_trend, false) THEN 1.0 ELSE 0.0 END) AS trend_ratio,
+         avg(CASE WHEN coalesce(is_range, false) THEN 1.0 ELSE 0.0 END) AS range_ratio,
+         avg(CASE WHEN coalesce(is_high_vol, false) THEN 1.0 ELSE 0.0 END) AS high_vol_ratio,
+         avg(CASE WHEN coalesce(is_low_vol, false) THEN 1.0 ELSE 0.0 END) AS low_vol_ratio,
+         avg(CASE WHEN coalesce(is_breakout, false) THEN 1.0 ELSE 0.0 END) AS breakout_ratio,
+         avg(CASE WHEN coalesce(is_pullback, false) THEN 1.0 ELSE 0.0 END) AS pullback_ratio,
+         coalesce(avg(atr_ratio), 0) AS avg_atr_ratio,
+         coalesce(avg(ma_distance_atr_ratio), 0) AS avg_trend_strength,
+         coalesce(avg(volume_ratio), 0) AS avg_volume_ratio,
+         coalesce(avg(spread_pips), 0) AS avg_spread,
+         coalesce(avg(slippage_pips), 0) AS avg_slippage,
+         {winrate_sql("count(DISTINCT ticket) FILTER (WHERE profit > 0)", "count(DISTINCT ticket)")} AS winrate,
+         CASE WHEN count(*) FILTER (WHERE profit < 0) = 0 THEN 0.0
+              WHEN count(*) FILTER (WHERE profit > 0) = 0 THEN NULL
+              ELSE CAST(sum(profit) FILTER (WHERE profit > 0) AS DOUBLE)
+                   / abs(CAST(sum(profit) FILTER (WHERE profit < 0) AS DOUBLE)) END AS profit_factor,
+         CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+         CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit,
+         CAST(sum(profit_r) AS DOUBLE) / count(*) AS avg_profit_r
+  FROM base GROUP BY symbol, profile_start, profile_end, test_type, strategy_version
+  HAVING count(DISTINCT ticket) >= 15
+),
+labelled AS (
+  SELECT *, CASE WHEN high_vol_ratio >= 0.6 AND trend_ratio >= 0.5 THEN 'TREND_HIGH_VOL'
+                 WHEN low_vol_ratio >= 0.6 AND range_ratio >= 0.5 THEN 'RANGE_LOW_VOL'
+                 WHEN range_ratio >= 0.6 THEN 'RANGE'
+                 WHEN trend_ratio >= 0.6 THEN 'TREND'
+                 WHEN high_vol_ratio >= 0.6 THEN 'HIGH_VOL'
+                 WHEN low_vol_ratio >= 0.6 THEN 'LOW_VOL'
+                 WHEN breakout_ratio >= 0.4 THEN 'BREAKOUT'
+                 ELSE 'MIXED' END AS phase_label
+  FROM profiles
+)"""
+
+_QUARTER_REQUESTS = """
+requests AS (
+  SELECT *, CAST(date_trunc('quarter', exit_date) AS DATE) AS profile_start,
+         CAST(date_trunc('quarter', exit_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS profile_end
+  FROM current_exits WHERE test_type IN ('BACKTEST', 'FORWARD', 'LIVE')
+)"""
+
+_FACT_CTES = (CURRENT_EXITS_CTE, SETUPS_CTE, REGIMES_CTE, DIAGNOSTICS_CTE)
+
+MARKET_PHASE_PROFILES_QUARTERLY_SQL = (with_ctes(*_FACT_CTES, _QUARTER_REQUESTS, _PROFILE_SELECT)
+                                       + "SELECT * FROM labelled")
+
+# The as-of date defaults to the newest forward exit date.
+ROLLING_FORWARD_PROFILE_SQL = with_ctes(*_FACT_CTES, """
+as_of AS (SELECT max(exit_date) AS d FROM current_exits WHERE test_type = 'FORWARD'),
+requests AS (
+  SELECT e.*, CAST(a.d - INTERVAL 30 DAY AS DATE) AS profile_start, a.d AS profile_end
+  FROM current_exits e, as_of a
+  WHERE e.test_type = 'FORWARD' AND e.exit_date BETWEEN CAST(a.d - INTERVAL 30 DAY AS DATE) AND a.d
+)""", _PROFILE_SELECT) + "SELECT * FROM labelled"
+
+_LATEST = """
+latest AS (
+  SELECT * FROM labelled WHERE test_type IN ('FORWARD', 'LIVE')
+  QUALIFY row_number() OVER (PARTITION BY symbol, strategy_version
+                             ORDER BY profile_end DESC, CASE WHEN test_type = 'FORWARD' THEN 0 ELSE 1 END) = 1
+)"""
+
+LATEST_PROFILE_SQL = (with_ctes(*_FACT_CTES, _QUARTER_REQUESTS, _PROFILE_SELECT, _LATEST)
+                      + "SELECT * FROM latest")
+
+SIMILAR_BACKTEST_PROFILES_SQL = with_ctes(*_FACT_CTES, _QUARTER_REQUESTS, _PROFILE_SELECT, _LATEST, """
+distances AS (
+  SELECT b.*, sqrt(power(b.trend_ratio - f.trend_ratio, 2) + power(b.range_ratio - f.range_ratio, 2)
+                   + power(b.high_vol_ratio - f.high_vol_ratio, 2) + power(b.low_vol_ratio - f.low_vol_ratio, 2)
+                   + power(b.breakout_ratio - f.breakout_ratio, 2) + power(b.avg_atr_ratio - f.avg_atr_ratio, 2)
+                   + power(b.avg_trend_strength - f.avg_trend_strength, 2)
+                   + power(b.avg_volume_ratio - f.avg_volume_ratio, 2)) AS similarity_distance
+  FROM labelled b JOIN latest f ON f.symbol = b.symbol AND f.strategy_version = b.strategy_version
+  WHERE b.test_type = 'BACKTEST'
+),
+neighbours AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, strategy_version
+                               ORDER BY similarity_distance, profile_start) AS neighbour_rank
+  FROM distances
+)""") + """
+SELECT symbol, strategy_version, CAST(neighbour_rank AS INT) AS neighbour_rank, profile_start, profile_end,
+       phase_label, trades, winrate, profit_factor, total_profit, avg_profit_r, similarity_distance
+FROM neighbours WHERE neighbour_rank <= 10"""

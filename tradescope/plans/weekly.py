@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tradescope import schemas as S
 from tradescope.functions import metrics as M
 from tradescope.functions.labels import flag_text
-from tradescope.plans.enrichment import enrich_exits
+from tradescope.plans.enrichment import TRADE_STAR_ENRICHMENT_CTE, enrich_exits
 from tradescope.plans.execution import reason_counts
+from tradescope.plans.facts_sql import (
+    CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, REGIMES_CTE, SETUPS_CTE, winrate_sql, with_ctes)
 from tradescope.plans.ingest import FactSet
 
 WEEK_KEY = ["symbol", "report_date"]
@@ -184,3 +186,92 @@ def weekly_trade_examples_of(exits, setups, regimes, diagnostics, per_group: int
 def weekly_trade_examples(spark: SparkSession, folder: str) -> DataFrame:
     f = FactSet(spark, folder)
     return weekly_trade_examples_of(f.exits, f.setups, f.regimes, f.diagnostics)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+_WEEK_EXITS = """
+week_exits AS (
+  SELECT *, CAST(exit_date + ((7 - dayofweek(exit_date)) % 7) * INTERVAL 1 DAY AS DATE) AS report_date
+  FROM current_exits
+)"""
+
+_KEY_MATCH = """ON x.ticket = e.ticket AND x.symbol = e.symbol AND x.test_type = e.test_type
+   AND x.strategy_version = e.strategy_version"""
+
+
+def _family_sql(analysis_type: str, side: str, name_sql: str, distinct: bool = False) -> str:
+    if distinct:
+        counts = ("CAST(count(DISTINCT e.ticket) AS INT) AS trades, "
+                  "CAST(count(DISTINCT e.ticket) FILTER (WHERE e.profit > 0) AS INT) AS winners, "
+                  "CAST(count(DISTINCT e.ticket) FILTER (WHERE e.profit < 0) AS INT) AS losers")
+        rate = winrate_sql("count(DISTINCT e.ticket) FILTER (WHERE e.profit > 0)", "count(DISTINCT e.ticket)")
+    else:
+        counts = ("CAST(count(*) AS INT) AS trades, "
+                  "CAST(count(*) FILTER (WHERE e.profit > 0) AS INT) AS winners, "
+                  "CAST(count(*) FILTER (WHERE e.profit < 0) AS INT) AS losers")
+        rate = winrate_sql("count(*) FILTER (WHERE e.profit > 0)", "count(*)")
+    return f"""
+  SELECT e.symbol, e.report_date, '{analysis_type}' AS analysis_type, {name_sql} AS pattern_name,
+         CAST(NULL AS VARCHAR) AS pattern_value, {counts},
+         CAST(sum(e.profit) AS DECIMAL(28,2)) AS total_profit,
+         CAST(sum(e.profit) AS DOUBLE) / count(*) AS avg_profit,
+         CAST(sum(e.profit_r) AS DOUBLE) / count(*) AS avg_profit_r,
+         {rate} AS winrate
+  FROM week_exits e JOIN {side} x {_KEY_MATCH}
+  GROUP BY e.symbol, e.report_date, {name_sql}"""
+
+
+def _tf(col: str) -> str:
+    return f"CASE WHEN x.{col} THEN 't' ELSE 'f' END"
+
+
+_CONFLUENCE_NAME = ("concat('volume=', " + _tf("volume_pass") + ", ', htf=', " + _tf("htf_aligned")
+                    + ", ', m15=', " + _tf("m15_aligned") + ", ', bos=', " + _tf("bos_pass")
+                    + ", ', atr=', " + _tf("atr_pass") + ", ', ranging=', " + _tf("ranging_market") + ")")
+_REGIME_NAME = ("concat('trend=', " + _tf("is_trend") + ", ', range=', " + _tf("is_range")
+                + ", ', high_vol=', " + _tf("is_high_vol") + ", ', low_vol=', " + _tf("is_low_vol")
+                + ", ', breakout=', " + _tf("is_breakout") + ", ', pullback=', " + _tf("is_pullback") + ")")
+
+_RANK = """
+SELECT *, CAST(rank() OVER (PARTITION BY symbol, report_date, analysis_type
+                            ORDER BY total_profit DESC, winrate DESC, trades DESC) AS INT) AS rank
+FROM families"""
+
+_FAMILIES = {
+    "CONFLUENCE_COMBO": _family_sql("CONFLUENCE_COMBO", "setups", _CONFLUENCE_NAME),
+    "SESSION": _family_sql("SESSION", "setups", "x.session"),
+    "HOUR": _family_sql("HOUR", "setups", "CAST(x.hour AS VARCHAR)"),
+    "REGIME": _family_sql("REGIME", "regimes", _REGIME_NAME),
+    "EXECUTION": _family_sql("EXECUTION", "labelled_diagnostics", "x.execution_reason", distinct=True),
+}
+_WEEK_CTES = (CURRENT_EXITS_CTE, SETUPS_CTE, REGIMES_CTE, DIAGNOSTICS_CTE, _WEEK_EXITS)
+
+
+def _weekly_sql(*types: str) -> str:
+    union = "\n  UNION ALL".join(_FAMILIES[t] for t in types)
+    return with_ctes(*_WEEK_CTES, f"\nfamilies AS ({union}\n)") + _RANK
+
+
+WEEKLY_CONFLUENCE_PATTERNS_SQL = _weekly_sql("CONFLUENCE_COMBO")
+WEEKLY_SESSION_PATTERNS_SQL = _weekly_sql("SESSION")
+WEEKLY_HOUR_PATTERNS_SQL = _weekly_sql("HOUR")
+WEEKLY_REGIME_PATTERNS_SQL = _weekly_sql("REGIME")
+WEEKLY_EXECUTION_PATTERNS_SQL = _weekly_sql("EXECUTION")
+WEEKLY_PATTERN_RANKINGS_SQL = _weekly_sql("CONFLUENCE_COMBO", "SESSION", "HOUR", "REGIME", "EXECUTION")
+
+WEEKLY_TRADE_EXAMPLES_SQL = with_ctes(CURRENT_EXITS_CTE, SETUPS_CTE, REGIMES_CTE, DIAGNOSTICS_CTE,
+                                      TRADE_STAR_ENRICHMENT_CTE, """
+grouped AS (
+  SELECT *, CAST(exit_date + ((7 - dayofweek(exit_date)) % 7) * INTERVAL 1 DAY AS DATE) AS report_date,
+         CASE WHEN profit > 0 THEN 'WINNER' ELSE 'LOSER' END AS trade_group
+  FROM enriched WHERE profit <> 0
+)""") + """
+SELECT report_date, symbol, trade_group, CAST(example_rank AS INT) AS example_rank, ticket, test_type,
+       strategy_version, direction, profit, profit_r, exit_reason, volume_ratio, htf_aligned, m15_aligned,
+       bos_pass, atr_pass, ranging_market, session, hour, is_trend, is_range, is_high_vol, is_low_vol,
+       is_breakout, spread_pips, slippage_pips, execution_problem, execution_error_message
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, report_date, trade_group
+        ORDER BY CASE WHEN trade_group = 'WINNER' THEN -profit ELSE profit END, ticket, test_type,
+                 strategy_version) AS example_rank FROM grouped)
+WHERE example_rank <= 20"""

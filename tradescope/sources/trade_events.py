@@ -8,7 +8,7 @@ contract is: a number sent as text, a string sent as a number, or an explicit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescope import schemas as S
@@ -20,106 +20,98 @@ ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z$"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
+# Body fields: JSON name, snake-case name, and the SQL type its value is read as.
+FIELDS = [
+    ("ticket", "ticket", "decimal(38,6)"),
+    ("eventType", "event_type", "string"),
+    ("symbol", "symbol", "string"),
+    ("orderType", "order_type", "string"),
+    ("lots", "lots", "double"),
+    ("entryPrice", "entry_price", "double"),
+    ("exitPrice", "exit_price", "double"),
+    ("stopLoss", "stop_loss", "double"),
+    ("takeProfit", "take_profit", "double"),
+    ("profit", "profit", "decimal(38,10)"),
+    ("reason", "reason", "string"),
+    ("eventTime", "event_time", "string"),
+    ("testType", "test_type", "string"),
+    ("strategyVersion", "strategy_version", "string"),
+]
 
+_NUMBER_TYPE_SQL = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
 
-def json_type(name: str) -> Column:
-    """JSON type name of a body field; NULL when the field is absent."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
 
+def _read_fields_sql() -> str:
+    """One struct holding, per body field, its JSON type name and typed value."""
+    parts = ["'_object', coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)"]
+    for json_name, snake, sql_type in FIELDS:
+        parts.append(f"'_t_{snake}', schema_of_variant(variant_get(_v, '$.{json_name}'))")
+        parts.append(f"'{snake}', try_variant_get(_v, '$.{json_name}', '{sql_type}')")
+    return "inline(array(named_struct(" + ", ".join(parts) + ")))"
 
-def is_number(name: str) -> Column:
-    t = json_type(name)
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
+def _is_number(snake: str) -> str:
+    return f"(_t_{snake} IN {_NUMBER_TYPE_SQL} OR startswith(_t_{snake}, 'DECIMAL'))"
 
-def is_string(name: str) -> Column:
-    return json_type(name) == "STRING"
 
+def _is_text(snake: str) -> str:
+    return f"(_t_{snake} = 'STRING' AND length({snake}) > 0)"
 
-def as_double(name: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{name}', 'double')")
 
+def _is_enum(snake: str, values: list[str]) -> str:
+    quoted = ", ".join(f"'{v}'" for v in values)
+    return f"(_t_{snake} = 'STRING' AND {snake} IN ({quoted}))"
 
-def as_string(name: str) -> Column:
-    return F.when(is_string(name), F.expr(f"try_variant_get(_v, '$.{name}', 'string')"))
 
+def _iso_time():
+    """The event time when it is ISO-8601 text in UTC, else NULL."""
+    text = F.col("event_time")
+    trimmed = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
+    trimmed = F.regexp_replace(trimmed, r"(T\d{2}:\d{2})Z$", "$1:00Z")
+    return F.when((F.col("_t_event_time") == "STRING") & text.rlike(ISO_UTC), F.try_to_timestamp(trimmed))
 
-def _number_rule(name: str, low: float | None = None, strict: bool = False) -> Column:
-    ok = is_number(name)
-    if low is not None:
-        value = as_double(name)
-        ok = ok & ((value > low) if strict else (value >= low))
-    return ok
 
-
-def _text_rule(name: str) -> Column:
-    return is_string(name) & (F.length(as_string(name)) > 0)
-
-
-def _enum_rule(name: str, values: list[str]) -> Column:
-    return is_string(name) & as_string(name).isin(values)
-
-
-def _event_time() -> Column:
-    text = as_string("eventTime")
-    return F.when(text.rlike(ISO_UTC),
-                  F.try_to_timestamp(F.regexp_replace(text, r"(\.\d{6})\d+", "$1")))
-
-
-# Field rules, named after the snake-case form of each JSON field.
-def _field_rules() -> list[tuple[str, Column]]:
-    ticket_value = F.expr("try_variant_get(_v, '$.ticket', 'decimal(38,6)')")
+def _field_rules() -> list[tuple[str, str]]:
+    """(rule name, SQL condition that holds when the field is valid)."""
     return [
-        ("ticket", is_number("ticket") & (ticket_value > 0) & (ticket_value == F.floor(ticket_value))),
-        ("event_type", _enum_rule("eventType", S.TRADE_EVENT_TYPES)),
-        ("symbol", _text_rule("symbol")),
-        ("order_type", _enum_rule("orderType", S.TRADE_ORDER_TYPES)),
-        ("lots", _number_rule("lots", 0, strict=True)),
-        ("entry_price", _number_rule("entryPrice", 0, strict=True)),
-        ("exit_price", json_type("exitPrice").isNull() | is_number("exitPrice")),
-        ("stop_loss", _number_rule("stopLoss", 0)),
-        ("take_profit", _number_rule("takeProfit", 0)),
-        ("profit", is_number("profit")),
-        ("reason", _text_rule("reason")),
-        ("event_time", _event_time().isNotNull()),
-        ("test_type", _enum_rule("testType", S.TEST_TYPES)),
-        ("strategy_version", _text_rule("strategyVersion")),
+        ("ticket", f"({_is_number('ticket')} AND ticket > 0 AND ticket = floor(ticket))"),
+        ("event_type", _is_enum("event_type", S.TRADE_EVENT_TYPES)),
+        ("symbol", _is_text("symbol")),
+        ("order_type", _is_enum("order_type", S.TRADE_ORDER_TYPES)),
+        ("lots", f"({_is_number('lots')} AND lots > 0)"),
+        ("entry_price", f"({_is_number('entry_price')} AND entry_price > 0)"),
+        ("exit_price", f"(_t_exit_price IS NULL OR {_is_number('exit_price')})"),
+        ("stop_loss", f"({_is_number('stop_loss')} AND stop_loss >= 0)"),
+        ("take_profit", f"({_is_number('take_profit')} AND take_profit >= 0)"),
+        ("profit", _is_number("profit")),
+        ("reason", _is_text("reason")),
+        ("test_type", _is_enum("test_type", S.TEST_TYPES)),
+        ("strategy_version", _is_text("strategy_version")),
     ]
 
 
 def validate_trade_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted events with snake-case columns, quarantine rows)."""
-    parsed = posts.select("msg_id", "received_at", "body",
-                          F.expr("try_parse_json(body)").alias("_v"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-    field_rules = [(name, is_object & ok) for name, ok in _field_rules()]
+    """(accepted events with snake-case columns, quarantine rows).
+
+    The body is parsed once per row; every field is read once into a plain
+    column (through a one-row ``inline`` so that the later filters are not
+    rewritten into repeated parses), and the rules are evaluated on those.
+    """
+    parsed = (posts.select("msg_id", "received_at", "body", F.expr("try_parse_json(body)").alias("_v"))
+              .select("msg_id", "received_at", "body", F.expr(_read_fields_sql())))
+    field_rules = [(name, F.expr(cond)) for name, cond in _field_rules()]
+    field_rules.insert(11, ("event_time", _iso_time().isNotNull()))
     open_rule = [("OPEN_TRADE_HAS_EXIT_PRICE",
-                  ~((as_string("eventType") == "OPEN")
-                    & F.coalesce(as_double("exitPrice") > 0, F.lit(False))))]
+                  F.expr("NOT (_t_event_type = 'STRING' AND event_type = 'OPEN' "
+                         "AND coalesce(exit_price > 0, false))"))]
     checked = parsed.withColumn(
         "errors",
-        F.when(~is_object, F.array(F.lit("JSON_PARSE_ERROR")))
-        .otherwise(error_list(field_rules, open_rule)),
-    )
+        F.when(~F.col("_object"), F.array(F.lit("JSON_PARSE_ERROR")))
+        .otherwise(error_list(field_rules, open_rule)))
     accepted = checked.filter(F.size("errors") == 0).select(
-        "msg_id",
-        F.expr("try_variant_get(_v, '$.ticket', 'bigint')").alias("ticket"),
-        as_string("eventType").alias("event_type"),
-        as_string("symbol").alias("symbol"),
-        as_string("orderType").alias("order_type"),
-        as_double("lots").alias("lots"),
-        as_double("entryPrice").alias("entry_price"),
-        as_double("exitPrice").alias("exit_price"),
-        as_double("stopLoss").alias("stop_loss"),
-        as_double("takeProfit").alias("take_profit"),
-        F.round(F.expr("try_variant_get(_v, '$.profit', 'decimal(38,10)')"), 2)
-        .cast("decimal(18,2)").alias("profit"),
-        as_string("reason").alias("reason"),
-        _event_time().alias("event_time"),
-        as_string("testType").alias("test_type"),
-        as_string("strategyVersion").alias("strategy_version"),
-    )
+        "msg_id", F.expr("CAST(ticket AS BIGINT)").alias("ticket"), "event_type", "symbol", "order_type",
+        "lots", "entry_price", "exit_price", "stop_loss", "take_profit",
+        F.expr("CAST(round(profit, 2) AS DECIMAL(18,2))").alias("profit"), "reason",
+        _iso_time().alias("event_time"), "test_type", "strategy_version")
     rejected = checked.filter(F.size("errors") > 0)
     return accepted, quarantine_rows(rejected, "trade_event_posts", ["msg_id", "received_at", "body"])
