@@ -21,6 +21,8 @@ from tradescope import schemas as S
 from tradescope.functions import rules as R
 from tradescope.operators.dedupe import earliest_per_key, latest_per_key, one_per_id
 from tradescope.operators.validate import quarantine_rows, split_valid
+from tradescope.plans.facts_sql import (
+    CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, MANAGEMENT_CTE, REGIMES_CTE, SETUPS_CTE, with_ctes)
 from tradescope.sources.tables import RawTables
 
 ARRIVAL = ["received_at", "msg_id"]
@@ -407,3 +409,12 @@ def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_summary_of(FactSet(spark, folder).quarantine())
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+INGEST_TRADE_EXITS_SQL = with_ctes(CURRENT_EXITS_CTE) + "SELECT * EXCLUDE (exit_date) FROM current_exits"
+INGEST_SETUP_CHECKS_SQL = with_ctes(SETUPS_CTE) + "SELECT * FROM setups"
+INGEST_REGIME_READINGS_SQL = with_ctes(REGIMES_CTE) + "SELECT * FROM regimes"
+INGEST_EXECUTION_DIAGNOSTICS_SQL = with_ctes(DIAGNOSTICS_CTE) + "SELECT * FROM diagnostics"
+INGEST_SL_TP_CHANGES_SQL = with_ctes(MANAGEMENT_CTE) + "SELECT * FROM management"
