@@ -1,61 +1,57 @@
 """Field rules for record validation.
 
-A rule is a pair ``(name, valid)`` where ``valid`` is a boolean Column that is
-true when the field passes. A NULL outcome counts as a failure, so a missing
-value fails every rule on its field.
+A rule is a pair ``(name, valid)`` where ``valid`` is a SQL boolean condition
+that holds when the field passes. A NULL outcome counts as a failure, so a
+missing value fails every rule on its field. Rules are SQL text so that a whole
+rule list compiles into one expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Rule = tuple[str, str]
 
-Rule = tuple[str, Column]
+
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def filled(name: str) -> Rule:
     """Present (not NULL)."""
-    return name, F.col(name).isNotNull()
+    return name, f"{name} IS NOT NULL"
 
 
 def number(name: str) -> Rule:
     """A real number: present and not NaN."""
-    c = F.col(name)
-    return name, c.isNotNull() & ~F.isnan(c)
+    return name, f"({name} IS NOT NULL AND NOT isnan({name}))"
 
 
 def non_negative(name: str) -> Rule:
-    c = F.col(name)
-    return name, c.isNotNull() & ~F.isnan(c) & (c >= 0)
+    return name, f"(NOT isnan({name}) AND {name} >= 0)"
 
 
 def positive(name: str) -> Rule:
-    c = F.col(name)
-    return name, c.isNotNull() & ~F.isnan(c) & (c > 0)
+    return name, f"(NOT isnan({name}) AND {name} > 0)"
 
 
 def positive_int(name: str) -> Rule:
-    c = F.col(name)
-    return name, c.isNotNull() & (c > 0)
+    return name, f"{name} > 0"
 
 
 def non_empty(name: str) -> Rule:
     """Text of at least one character, kept exactly as sent (no trimming)."""
-    c = F.col(name)
-    return name, c.isNotNull() & (F.length(c) > 0)
+    return name, f"length({name}) > 0"
 
 
 def one_of(name: str, values: list[str]) -> Rule:
     """Exact, case-sensitive membership in an enum domain."""
-    c = F.col(name)
-    return name, c.isNotNull() & c.isin(values)
+    return name, f"{name} IN ({', '.join(sql_string(v) for v in values)})"
 
 
 def int_between(name: str, low: int, high: int) -> Rule:
-    c = F.col(name)
-    return name, c.isNotNull() & c.between(low, high)
+    return name, f"{name} BETWEEN {low} AND {high}"
 
 
-def cross(name: str, valid: Column) -> Rule:
+def cross(name: str, valid: str) -> Rule:
     """A rule spanning several fields, reported under its own name."""
     return name, valid

@@ -12,22 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: list[str], order: list[str], agg) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_row")
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_row"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_row")[c].alias(c) for c in order + rest]) \
-        .select(*df.columns)
+def _pick(df: DataFrame, keys: list[str], order: list[str], agg: str) -> DataFrame:
+    columns = df.columns
+    rest = [c for c in columns if c not in keys and c not in order]
+    packed = f"{agg}(struct({', '.join(order + rest)})) AS _row"
+    picked = df.groupBy(*keys).agg(F.expr(packed))
+    return picked.selectExpr(*[c if c in keys else f"_row.{c}" for c in columns])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one with the largest ``order`` tuple (last write wins)."""
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, "max")
 
 
 def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one with the smallest ``order`` tuple (first write wins)."""
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, order, "min")
 
 
 def one_per_id(df: DataFrame, id_column: str = "msg_id") -> DataFrame:

@@ -10,21 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradescope.functions.rules import Rule
+from tradescope.functions.rules import Rule, sql_string
 
 
-def error_list(rules: list[Rule], record_rules: list[Rule] = ()) -> Column:
-    """Names of the rules a row fails, in rule order.
+def error_sql(rules: list[Rule], record_rules: list[Rule] = ()) -> str:
+    """SQL for the names of the rules a row fails, in rule order.
 
     ``record_rules`` are cross-field rules judged on a well-formed record only:
     they are reported when every field rule passed.
     """
-    checks = [F.when(~F.coalesce(valid, F.lit(False)), F.lit(name)) for name, valid in rules]
-    field_errors = F.array_compact(F.array(*checks))
+    def failed(rs):
+        checks = ", ".join(f"CASE WHEN NOT coalesce({cond}, false) THEN {sql_string(name)} END"
+                           for name, cond in rs)
+        return f"array_compact(array({checks}))"
     if not record_rules:
-        return field_errors
-    later = [F.when(~F.coalesce(valid, F.lit(False)), F.lit(name)) for name, valid in record_rules]
-    return F.when(F.size(field_errors) > 0, field_errors).otherwise(F.array_compact(F.array(*later)))
+        return failed(rules)
+    return f"CASE WHEN size({failed(rules)}) > 0 THEN {failed(rules)} ELSE {failed(record_rules)} END"
+
+
+def error_list(rules: list[Rule], record_rules: list[Rule] = ()) -> Column:
+    """The failed-rule names as one compiled expression."""
+    return F.expr(error_sql(rules, record_rules))
 
 
 def with_errors(df: DataFrame, rules: list[Rule], record_rules: list[Rule] = ()) -> DataFrame:
@@ -47,13 +53,12 @@ def quarantine_rows(rejected: DataFrame, source: str, payload_columns: list[str]
     The payload is the JSON text of the record as received (NULL fields kept),
     so a rejected message can be inspected and replayed.
     """
-    payload = F.to_json(F.struct(*[F.col(c) for c in payload_columns]),
-                        {"ignoreNullFields": "false"})
-    received = F.col("received_at") if "received_at" in rejected.columns else F.lit(None).cast("timestamp")
-    return rejected.select(
-        F.lit(source).alias("source"),
-        F.col(id_column).cast("long").alias("msg_id"),
-        received.alias("received_at"),
-        F.col("errors"),
-        payload.alias("payload"),
+    payload = ", ".join(f"'{c}', {c}" for c in payload_columns)
+    received = "received_at" if "received_at" in rejected.columns else "CAST(NULL AS TIMESTAMP)"
+    return rejected.selectExpr(
+        f"{sql_string(source)} AS source",
+        f"CAST({id_column} AS BIGINT) AS msg_id",
+        f"{received} AS received_at",
+        "errors",
+        f"to_json(named_struct({payload}), map('ignoreNullFields', 'false')) AS payload",
     )

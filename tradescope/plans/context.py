@@ -206,12 +206,12 @@ def _latest_check_time(exits: DataFrame):
 
 
 def drift_context_document(spark: SparkSession, folder: str) -> DataFrame:
-    facts = FactSet(spark, folder)
+    facts = FactSet.of(spark, folder)
     return drift_documents_of(facts, _latest_check_time(facts.exits))
 
 
 def decision_context_document(spark: SparkSession, folder: str) -> DataFrame:
-    return decision_documents_of(FactSet(spark, folder))
+    return decision_documents_of(FactSet.of(spark, folder))
 
 
 def review_prompts_of(facts: FactSet, checked_at) -> DataFrame:
@@ -229,7 +229,7 @@ def review_prompts_of(facts: FactSet, checked_at) -> DataFrame:
 
 
 def review_prompt_text(spark: SparkSession, folder: str) -> DataFrame:
-    facts = FactSet(spark, folder)
+    facts = FactSet.of(spark, folder)
     return review_prompts_of(facts, _latest_check_time(facts.exits))
 
 
@@ -266,6 +266,6 @@ def market_context_of(facts: FactSet, instant) -> DataFrame:
 
 
 def market_context(spark: SparkSession, folder: str, instant=None) -> DataFrame:
-    facts = FactSet(spark, folder)
+    facts = FactSet.of(spark, folder)
     t = instant if instant is not None else latest_diagnostic_instant(facts.diagnostics)
     return market_context_of(facts, t)

@@ -88,8 +88,7 @@ def setup_rules() -> list:
 def setup_record_rules() -> list:
     """Judged once the fields are well formed: a refused setup must say why."""
     return [
-        R.cross("REJECTED_SETUP_NEEDS_REJECT_REASON",
-                F.col("setup_allowed") | (F.length(F.col("reject_reason")) > 0)),
+        R.cross("REJECTED_SETUP_NEEDS_REJECT_REASON", "(setup_allowed OR length(reject_reason) > 0)"),
     ]
 
 
@@ -289,14 +288,49 @@ def validate_snapshots(snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- the fact set of one folder -----------------------------------------------
 
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """(path, length, modification time) of every file below ``folder``'s raw
+    tables, so reused plans are dropped as soon as any raw file changes."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    files = fs.listFiles(path, True)
+    seen = []
+    while files.hasNext():
+        st = files.next()
+        seen.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(seen))
+
+
 class FactSet:
-    """Validated facts of one raw folder, built lazily and shared within a job."""
+    """Validated facts of one raw folder, built lazily and shared within a job.
+
+    ``FactSet.of`` returns the same instance for the same session and folder
+    as long as the folder's files are unchanged, so jobs run one after another
+    share the (lazy, uncached) plans of the validated facts instead of
+    rebuilding them.
+    """
+
+    _shared: dict = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.raw = RawTables(spark, folder)
         self._memo: dict[str, object] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "FactSet":
+        key = (id(spark), spark.sparkContext.applicationId, folder)
+        stamp = _fingerprint(spark, folder)
+        hit = cls._shared.get(key)
+        if hit is not None and hit[0] == stamp:
+            return hit[1]
+        facts = cls(spark, folder)
+        cls._shared[key] = (stamp, facts)
+        return facts
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -372,31 +406,31 @@ class FactSet:
 
 def ingest_trade_exits(spark: SparkSession, folder: str) -> DataFrame:
     """Current exits of the folder's posted exits (validated, last arrival per key)."""
-    return FactSet(spark, folder).exits
+    return FactSet.of(spark, folder).exits
 
 
 def ingest_setup_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).setups
+    return FactSet.of(spark, folder).setups
 
 
 def ingest_regime_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).regimes
+    return FactSet.of(spark, folder).regimes
 
 
 def ingest_execution_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).diagnostics
+    return FactSet.of(spark, folder).diagnostics
 
 
 def ingest_sl_tp_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).management
+    return FactSet.of(spark, folder).management
 
 
 def ingest_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).snapshots
+    return FactSet.of(spark, folder).snapshots
 
 
 def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
-    return FactSet(spark, folder).trade_events
+    return FactSet.of(spark, folder).trade_events
 
 
 def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
@@ -408,7 +442,7 @@ def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_summary_of(FactSet(spark, folder).quarantine())
+    return quarantine_summary_of(FactSet.of(spark, folder).quarantine())
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

@@ -87,14 +87,14 @@ def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def nightly_review_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly chain into a fresh folder below the shared checkpoint
     folder and report how many rows each output table holds."""
-    paths = run_nightly(spark, FactSet(spark, folder), scratch_dir(spark, "nightly"))
+    paths = run_nightly(spark, FactSet.of(spark, folder), scratch_dir(spark, "nightly"))
     return _table_counts(spark, paths)
 
 
 def weekly_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all weekly rankings and examples as one version and report,
     per table and (symbol, week), the rows that readers now see."""
-    facts = FactSet(spark, folder)
+    facts = FactSet.of(spark, folder)
     root = scratch_dir(spark, "weekly")
     rankings = weekly_pattern_rankings_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescope import schemas as S
+from tradescope.functions.rules import sql_string
 from tradescope.operators.validate import error_list, quarantine_rows
 
 # ISO-8601 date-time in UTC ('Z'), seconds and fractions optional.
@@ -63,12 +64,12 @@ def _is_enum(snake: str, values: list[str]) -> str:
     return f"(_t_{snake} = 'STRING' AND {snake} IN ({quoted}))"
 
 
-def _iso_time():
+def _iso_time_sql() -> str:
     """The event time when it is ISO-8601 text in UTC, else NULL."""
-    text = F.col("event_time")
-    trimmed = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
-    trimmed = F.regexp_replace(trimmed, r"(T\d{2}:\d{2})Z$", "$1:00Z")
-    return F.when((F.col("_t_event_time") == "STRING") & text.rlike(ISO_UTC), F.try_to_timestamp(trimmed))
+    trimmed = (f"regexp_replace(regexp_replace(event_time, {sql_string(r'(\.\d{6})\d+')}, '$1'), "
+               f"{sql_string(r'(T\d{2}:\d{2})Z$')}, '$1:00Z')")
+    return (f"CASE WHEN _t_event_time = 'STRING' AND event_time RLIKE {sql_string(ISO_UTC)} "
+            f"THEN try_to_timestamp({trimmed}) END")
 
 
 def _field_rules() -> list[tuple[str, str]]:
@@ -85,6 +86,7 @@ def _field_rules() -> list[tuple[str, str]]:
         ("take_profit", f"({_is_number('take_profit')} AND take_profit >= 0)"),
         ("profit", _is_number("profit")),
         ("reason", _is_text("reason")),
+        ("event_time", f"({_iso_time_sql()}) IS NOT NULL"),
         ("test_type", _is_enum("test_type", S.TEST_TYPES)),
         ("strategy_version", _is_text("strategy_version")),
     ]
@@ -99,19 +101,16 @@ def validate_trade_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = (posts.select("msg_id", "received_at", "body", F.expr("try_parse_json(body)").alias("_v"))
               .select("msg_id", "received_at", "body", F.expr(_read_fields_sql())))
-    field_rules = [(name, F.expr(cond)) for name, cond in _field_rules()]
-    field_rules.insert(11, ("event_time", _iso_time().isNotNull()))
     open_rule = [("OPEN_TRADE_HAS_EXIT_PRICE",
-                  F.expr("NOT (_t_event_type = 'STRING' AND event_type = 'OPEN' "
-                         "AND coalesce(exit_price > 0, false))"))]
+                  "NOT (_t_event_type = 'STRING' AND event_type = 'OPEN' AND coalesce(exit_price > 0, false))")]
     checked = parsed.withColumn(
         "errors",
         F.when(~F.col("_object"), F.array(F.lit("JSON_PARSE_ERROR")))
-        .otherwise(error_list(field_rules, open_rule)))
+        .otherwise(error_list(_field_rules(), open_rule)))
     accepted = checked.filter(F.size("errors") == 0).select(
         "msg_id", F.expr("CAST(ticket AS BIGINT)").alias("ticket"), "event_type", "symbol", "order_type",
         "lots", "entry_price", "exit_price", "stop_loss", "take_profit",
         F.expr("CAST(round(profit, 2) AS DECIMAL(18,2))").alias("profit"), "reason",
-        _iso_time().alias("event_time"), "test_type", "strategy_version")
+        F.expr(_iso_time_sql()).alias("event_time"), "test_type", "strategy_version")
     rejected = checked.filter(F.size("errors") > 0)
     return accepted, quarantine_rows(rejected, "trade_event_posts", ["msg_id", "received_at", "body"])
