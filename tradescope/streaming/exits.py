@@ -1,36 +1,28 @@
 """Streaming ingest of posted exits and the running reports built on it.
 
-Arriving exit messages are validated per row; accepted ones go through one
-stateful operator keyed by the trade key (``applyInPandasWithState``) that
-remembers the (received_at, msg_id) of the key's current exit and its
-(exit_time, profit). A message that is later than the stored one becomes the
-new current exit and is emitted as a *change row* carrying both the new row
-and the values it replaces; older or repeated messages emit nothing. Rejected
-messages are keyed by msg_id and emitted once to the quarantine.
+Arriving exit messages are validated per row. Accepted messages are grouped by
+the trade key, rejected ones by their msg_id, in one streaming aggregation
+that keeps ``max(struct(received_at, msg_id, ...))`` per key in Spark's state
+store: the key's current exit (last arrival wins), or the rejected message
+once. In update mode every micro-batch emits the current row of each key it
+touched.
 
 The sink writes every micro-batch into its own ``batch_id`` partition with
 overwrite semantics, so a batch re-run after a failure replaces its own
 output and nothing is applied twice; the checkpoint holds offsets and state,
 so a restart resumes where the last committed batch ended.
 
-Read views over the change log give the final tables:
-
-* current exits: the newest change per trade key;
-* daily / weekly P&L: sums of (+new, -replaced) contributions, which telescope
-  to the figures of the current exits, so corrections move a trade between
-  days and late messages land in their own day;
-* drift: the batch drift check over the current exits (last 60 by exit time,
-  never by arrival).
+Read views over the emitted rows give the final tables: the current exits
+(newest emitted row per trade key), daily and weekly P&L over those current
+exits (so a correction moves a trade to its new day and late messages land
+in their own day), and the drift check over them (last 60 by exit time, never
+by arrival).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradescope import schemas as S
 from tradescope.functions import metrics as M
@@ -44,98 +36,62 @@ RAW_EXIT_SCHEMA = ("msg_id bigint, received_at timestamp, ticket bigint, symbol
                    "exit_reason string, hit_tp boolean, hit_sl boolean, closed_by_exit_logic boolean, "
                    "closed_by_opposite_bos boolean, test_type string, strategy_version string")
 
-CHANGE_SCHEMA = ("kind string, key string, " + RAW_EXIT_SCHEMA
-                 + ", errors array<string>, prev_exit_time timestamp, prev_profit decimal(18,2), had_prev boolean")
-
-STATE_SCHEMA = "received_at timestamp, msg_id bigint, exit_time timestamp, profit decimal(18,2)"
+CHANGE_SCHEMA = "key string, kind string, " + RAW_EXIT_SCHEMA + ", errors array<string>"
 
 RAW_COLUMNS = [c.split()[0] for c in RAW_EXIT_SCHEMA.split(", ")]
 
 
-def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    kind = rows["kind"].iloc[0]
-    if kind == "REJECTED":
-        if state.exists:
-            return
-        first = rows.sort_values(["received_at", "msg_id"]).iloc[[0]].copy()
-        state.update((first["received_at"].iloc[0], int(first["msg_id"].iloc[0]), None, None))
-        first["prev_exit_time"] = pd.NaT
-        first["prev_profit"] = None
-        first["had_prev"] = False
-        yield first
-        return
-    best = rows.sort_values(["received_at", "msg_id"]).iloc[[-1]].copy()
-    b_received, b_msg = best["received_at"].iloc[0], int(best["msg_id"].iloc[0])
-    if state.exists:
-        s_received, s_msg, s_exit, s_profit = state.get
-        if (pd.Timestamp(s_received), s_msg) >= (pd.Timestamp(b_received), b_msg):
-            return
-        best["prev_exit_time"] = s_exit
-        best["prev_profit"] = s_profit
-        best["had_prev"] = True
-    else:
-        best["prev_exit_time"] = pd.NaT
-        best["prev_profit"] = None
-        best["had_prev"] = False
-    state.update((b_received, b_msg, best["exit_time"].iloc[0], best["profit"].iloc[0]))
-    yield best
-
-
 def exit_changes(messages: DataFrame) -> DataFrame:
-    """Change rows of a (streaming or batch) frame of raw exit messages."""
+    """Per key touched: its current row (a streaming or batch aggregation)."""
     checked = with_errors(messages.select(*RAW_COLUMNS), exit_rules())
     ok = F.size("errors") == 0
     keyed = checked.select(
-        F.when(ok, F.lit("CURRENT")).otherwise(F.lit("REJECTED")).alias("kind"),
         F.when(ok, F.to_json(F.struct(*S.KEY4))).otherwise(F.concat(F.lit("msg:"), F.col("msg_id").cast("string")))
         .alias("key"),
+        F.when(ok, F.lit("CURRENT")).otherwise(F.lit("REJECTED")).alias("kind"),
         *RAW_COLUMNS, "errors")
-    return keyed.groupBy("key").applyInPandasWithState(
-        _apply, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    order = ["received_at", "msg_id"]
+    rest = [c for c in keyed.columns if c not in order and c != "key"]
+    latest = keyed.groupBy("key").agg(F.expr(f"max(struct({', '.join(order + rest)})) AS _row"))
+    return latest.selectExpr("key", "_row.kind", *[f"_row.{c}" for c in RAW_COLUMNS], "_row.errors")
+
+
+# --- read views over the emitted rows ---------------------------------------------
 
+def _newest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes.drop("batch_id") if "batch_id" in changes.columns else changes,
+                          ["key"], ["received_at", "msg_id"])
 
-# --- read views over a change log ------------------------------------------------
 
 def current_exits_view(changes: DataFrame) -> DataFrame:
-    current = changes.filter(F.col("kind") == "CURRENT").select(*S.EXIT_COLUMNS)
-    return latest_per_key(current, S.KEY4, ["received_at", "msg_id"]).select(*S.EXIT_COLUMNS)
+    return _newest(changes.filter(F.col("kind") == "CURRENT")).select(*S.EXIT_COLUMNS)
 
 
 def quarantine_view(changes: DataFrame) -> DataFrame:
-    return changes.filter(F.col("kind") == "REJECTED").select(
+    rejected = _newest(changes.filter(F.col("kind") == "REJECTED"))
+    return rejected.select(
         F.lit("trade_exit_posts").alias("source"), "msg_id", "received_at", "errors",
         F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"))
 
 
-def _contributions(changes: DataFrame) -> DataFrame:
-    """+1 contributions of each new current exit and -1 of the exit it replaced."""
-    cur = changes.filter(F.col("kind") == "CURRENT")
-    new = cur.select("symbol", F.to_date("exit_time").alias("report_date"), F.lit(1).alias("n"),
-                     F.when(F.col("profit") > 0, 1).otherwise(0).alias("w"), F.col("profit").alias("p"))
-    old = cur.filter("had_prev").select(
-        "symbol", F.to_date("prev_exit_time").alias("report_date"), F.lit(-1).alias("n"),
-        F.when(F.col("prev_profit") > 0, -1).otherwise(0).alias("w"), (-F.col("prev_profit")).alias("p"))
-    return new.unionByName(old)
-
-
 def daily_pnl_view(changes: DataFrame) -> DataFrame:
-    g = (_contributions(changes).groupBy("symbol", "report_date")
-         .agg(F.sum("n").alias("_n"), F.sum("w").alias("_w"), F.sum("p").alias("_p"))
-         .filter(F.col("_n") > 0))
+    current = current_exits_view(changes).withColumn("report_date", F.to_date("exit_time"))
+    g = (current.groupBy("symbol", "report_date")
+         .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("profit") > 0).alias("_w"),
+              F.sum("profit").alias("_p")))
     return g.select("symbol", "report_date", F.col("_n").cast("int").alias("trades"),
                     F.col("_w").cast("int").alias("winning_trades"),
                     F.col("_p").cast("decimal(28,2)").alias("total_profit"))
 
 
 def weekly_pnl_view(changes: DataFrame, days: int = 7) -> DataFrame:
-    """Trailing ``days``-day windows ending each date: a contribution of date d
-    counts for window ends d .. d + days - 1."""
-    spread = _contributions(changes).withColumn(
-        "window_end", F.explode(F.sequence(F.col("report_date"), F.date_add(F.col("report_date"), days - 1))))
+    """Trailing ``days``-day windows ending each date: an exit of date d counts
+    for window ends d .. d + days - 1 (a bounded fan-out of ``days`` rows)."""
+    current = current_exits_view(changes).withColumn("d", F.to_date("exit_time"))
+    spread = current.withColumn("window_end", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1))))
     g = (spread.groupBy("symbol", "window_end")
-         .agg(F.sum("n").alias("_n"), F.sum("w").alias("_w"), F.sum("p").alias("_p"))
-         .filter(F.col("_n") > 0))
+         .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("profit") > 0).alias("_w"),
+              F.sum("profit").alias("_p")))
     return g.select("symbol", "window_end", F.col("_n").cast("int").alias("trades"),
                     F.col("_p").cast("decimal(28,2)").alias("total_profit"),
                     M.percent("_w", "_n").alias("winrate"))
@@ -156,7 +112,7 @@ def _write_batch(out: str):
 
 def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True):
     """Start the exit ingest stream from a streaming source of raw exit messages."""
-    writer = (exit_changes(source).writeStream.foreachBatch(_write_batch(out))
+    writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
