@@ -136,10 +136,10 @@ def _ranked_by(df: DataFrame, keys: list[str], order: list[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
-def drift_documents_of(facts: FactSet, checked_at) -> DataFrame:
+def drift_documents_of(facts: FactSet, checked_at, parts=None) -> DataFrame:
     """Per drift alert: alert, latest forward profile, 10 nearest back-test
     profiles, session/regime/exit breakdowns and the last 100 trades."""
-    exits, _, latest, neighbours = _evidence_parts(facts)
+    exits, _, latest, neighbours = parts or _evidence_parts(facts)
     alerts = as_alerts(drift_check_of(exits), checked_at)
     base = alerts.select(*PAIR, "alert_id", F.struct(*alerts.columns).alias("driftAlert"))
     sessions = session_breakdown_of(exits, facts.setups)
@@ -169,9 +169,9 @@ def drift_documents_of(facts: FactSet, checked_at) -> DataFrame:
         F.col("symbol"), F.col("strategy_version").alias("strategyVersion"), *fields).alias("document"))
 
 
-def decision_documents_of(facts: FactSet) -> DataFrame:
+def decision_documents_of(facts: FactSet, parts=None) -> DataFrame:
     """Per (symbol, version) with forward/live trades: the strategy-review evidence."""
-    exits, _, latest, neighbours = _evidence_parts(facts)
+    exits, _, latest, neighbours = parts or _evidence_parts(facts)
     trades = recent_trades_of(exits, 100)
     base = trades.select(*PAIR).distinct()
     sessions = session_breakdown_of(exits, facts.setups)
@@ -217,11 +217,12 @@ def decision_context_document(spark: SparkSession, folder: str) -> DataFrame:
 def review_prompts_of(facts: FactSet, checked_at) -> DataFrame:
     """The prompt text per review request: drift reviews for alerts that
     require a change, strategy reviews for every (symbol, version)."""
-    drift = drift_documents_of(facts, checked_at).filter(F.col("document.driftAlert.change_required"))
+    parts = _evidence_parts(facts)
+    drift = drift_documents_of(facts, checked_at, parts).filter(F.col("document.driftAlert.change_required"))
     drift = drift.select(*PAIR, F.lit("DRIFT").alias("review_kind"), "alert_id",
                          F.concat(F.lit(DRIFT_REVIEW_INSTRUCTIONS), F.to_json("document", JSON_OPTIONS),
                                   F.lit("\n")).alias("prompt"))
-    strategy = decision_documents_of(facts).select(
+    strategy = decision_documents_of(facts, parts).select(
         *PAIR, F.lit("STRATEGY").alias("review_kind"), F.lit(None).cast("long").alias("alert_id"),
         F.concat(F.lit(STRATEGY_REVIEW_INSTRUCTIONS), F.to_json("document", JSON_OPTIONS),
                  F.lit("\n")).alias("prompt"))

@@ -389,6 +389,32 @@ class FactSet:
     def trade_events(self) -> DataFrame:
         return self.trade_event_messages()[0]
 
+    def stored(self, out: str) -> "FactSet":
+        """Write the accepted facts to tables below ``out`` and return a fact
+        set that reads them back.
+
+        A job that derives many reports from the same facts validates and
+        deduplicates once; the written tables also cut the lineage, so a lost
+        executor re-reads stored rows instead of recomputing the ingest.
+        """
+        copy = FactSet(self.spark, self.raw.folder)
+        copy.raw = self.raw
+        tables = {"exit_messages": self.exit_messages()[0], "exits": self.exits, "setups": self.setups,
+                  "regimes": self.regimes, "diagnostics": self.diagnostics, "management": self.management,
+                  "trade_events": self.trade_events}
+        read = {}
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            read[name] = self.spark.read.parquet(f"{out}/{name}")
+        empty = read["exit_messages"].limit(0)
+        copy._memo.update({
+            "exit_messages": (read["exit_messages"], empty), "exits": read["exits"], "setups": read["setups"],
+            "regime_messages": (read["regimes"], empty), "diagnostic_messages": (read["diagnostics"], empty),
+            "management_messages": (read["management"], empty),
+            "trade_event_messages": (read["trade_events"], empty),
+        })
+        return copy
+
     def quarantine(self) -> DataFrame:
         """All quarantine rows of the seven message sources."""
         parts = [

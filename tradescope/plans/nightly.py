@@ -32,11 +32,18 @@ PATTERN_KEY = ["report_date", "symbol"]
 
 
 def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_of=None) -> dict[str, str]:
-    """Run the nightly chain into ``out``; returns the written table paths."""
+    """Run the nightly chain into ``out``; returns the written table paths.
+
+    The validated facts and the run's symbol list are written first (below
+    ``out/facts`` and ``out/active_symbols``) and every report reads them
+    back, so validation and dedupe run once per night.
+    """
+    facts = facts.stored(f"{out}/facts")
+    active_symbols_of(facts).write.mode("overwrite").parquet(f"{out}/active_symbols")
+    active = spark.read.parquet(f"{out}/active_symbols").select("symbol").distinct()
     accepted = facts.exit_messages()[0]
     c = cutoff if cutoff is not None else previous_run_cutoff(accepted)
     d = as_of if as_of is not None else latest_forward_exit_date(facts.exits)
-    active = active_symbols_of(facts).select("symbol").distinct()
     exits = facts.exits.join(active, "symbol", "left_semi")
 
     # Daily reports of every day touched by late or corrected exits.
@@ -62,7 +69,8 @@ def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_o
     checked_at = exits.select(F.max("exit_time")).scalar()
     append(as_alerts(drift_check_of(exits), checked_at), f"{out}/drift_alerts")
     append(review_prompts_of(facts, checked_at), f"{out}/review_requests")
-    paths = {"daily_reports": f"{out}/daily_reports", "profiles": f"{out}/profiles",
+    paths = {"active_symbols": f"{out}/active_symbols",
+             "daily_reports": f"{out}/daily_reports", "profiles": f"{out}/profiles",
              "drift_alerts": f"{out}/drift_alerts", "review_requests": f"{out}/review_requests"}
     paths.update({f"weekly_{k}": v for k, v in (published_paths(spark, f"{out}/weekly") or {}).items()})
     return paths

@@ -24,7 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "tradescope",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -42,7 +42,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     if not _exists(spark, path):
         rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     touched = rows.select(partition_by).distinct()
     kept = (stored.join(touched, partition_by, "left_semi")
             .join(rows.select(*keys).distinct(), keys, "left_anti"))
