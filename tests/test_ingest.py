@@ -83,3 +83,20 @@ def test_upsert_is_order_independent_and_idempotent(spark):
     assert spark_rows(once) == spark_rows(stepwise) == spark_rows(again)
     got = {(r.ticket, r.symbol): str(r.profit) for r in once.collect()}
     assert got == {(7, "AAA"): "3.00", (8, " aaa "): "1.00"}
+
+
+def test_snapshot_time_forms(spark):
+    from tradescope.plans.ingest import snapshot_instant
+    # Made-up snapshot time texts covering every accepted form and some junk.
+    cases = {
+        "2026-01-04T23:16:31-05:00": dt.datetime(2026, 1, 5, 4, 16, 31),
+        "2026-01-04T23:16Z": dt.datetime(2026, 1, 4, 23, 16),
+        "2026-01-04T23:16:31.1234567Z": dt.datetime(2026, 1, 4, 23, 16, 31, 123456),
+        "2026-01-04 23:16:31": dt.datetime(2026, 1, 4, 23, 16, 31),
+        "1767605967869": dt.datetime(2026, 1, 5, 9, 39, 27, 869000),
+        "2026-13-01T00:00:00Z": None, "2026-02-30 10:00:00": None, "": None, "yesterday": None,
+        "2026-01-04T23:16:31": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "snapshot_time string")
+    got = {r.snapshot_time: r.ts for r in df.select("snapshot_time", snapshot_instant().alias("ts")).collect()}
+    assert got == cases

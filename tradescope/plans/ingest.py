@@ -272,6 +272,7 @@ def snapshot_instant(text_col: str = "snapshot_time"):
     t = F.col(text_col)
     iso_text = F.regexp_replace(t, r"(\.\d{6})\d+", "$1")
     iso_text = F.regexp_replace(iso_text, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    iso_text = F.regexp_replace(iso_text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
     iso_text = F.regexp_replace(iso_text, r"(T[0-9:.]+[+-]\d{2})$", "$1:00")
     iso = F.try_to_timestamp(iso_text)
     return (F.when(t.rlike(_ISO_ZONED), iso)
@@ -389,7 +390,8 @@ class FactSet:
     def trade_events(self) -> DataFrame:
         return self.trade_event_messages()[0]
 
-    def stored(self, out: str) -> "FactSet":
+    def stored(self, out: str, names=("exit_messages", "exits", "setups", "regimes", "diagnostics",
+                                      "management", "trade_events")) -> "FactSet":
         """Write the accepted facts to tables below ``out`` and return a fact
         set that reads them back.
 
@@ -399,20 +401,20 @@ class FactSet:
         """
         copy = FactSet(self.spark, self.raw.folder)
         copy.raw = self.raw
-        tables = {"exit_messages": self.exit_messages()[0], "exits": self.exits, "setups": self.setups,
-                  "regimes": self.regimes, "diagnostics": self.diagnostics, "management": self.management,
-                  "trade_events": self.trade_events}
-        read = {}
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-            read[name] = self.spark.read.parquet(f"{out}/{name}")
-        empty = read["exit_messages"].limit(0)
-        copy._memo.update({
-            "exit_messages": (read["exit_messages"], empty), "exits": read["exits"], "setups": read["setups"],
-            "regime_messages": (read["regimes"], empty), "diagnostic_messages": (read["diagnostics"], empty),
-            "management_messages": (read["management"], empty),
-            "trade_event_messages": (read["trade_events"], empty),
-        })
+        builders = {"exit_messages": lambda: self.exit_messages()[0], "exits": lambda: self.exits,
+                    "setups": lambda: self.setups, "regimes": lambda: self.regimes,
+                    "diagnostics": lambda: self.diagnostics, "management": lambda: self.management,
+                    "trade_events": lambda: self.trade_events}
+        memo_names = {"exit_messages": "exit_messages", "regimes": "regime_messages",
+                      "diagnostics": "diagnostic_messages", "management": "management_messages",
+                      "trade_events": "trade_event_messages"}
+        for name in names:
+            builders[name]().write.mode("overwrite").parquet(f"{out}/{name}")
+            table = self.spark.read.parquet(f"{out}/{name}")
+            if name in memo_names:
+                copy._memo[memo_names[name]] = (table, table.limit(0))
+            else:
+                copy._memo[name] = table
         return copy
 
     def quarantine(self) -> DataFrame:
