@@ -103,16 +103,62 @@ def drift_view(changes: DataFrame) -> DataFrame:
 
 # --- running the stream -------------------------------------------------------------
 
-def _write_batch(out: str):
+def _write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+LEVEL_SCHEMA = ("symbol string, strategy_version string, trades_30 int, winrate_30 decimal(5,2), "
+                "trades_60 int, winrate_60 decimal(5,2), drift_level string, change_required boolean, "
+                "reason string, batch_id int")
+
+
+def alert_level_changes(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Re-evaluate drift for the (symbol, version) pairs touched by one batch
+    and record an alert for every pair whose level differs from its last
+    recorded level. Levels and alerts go to the batch's own partition, so a
+    re-run of the batch replaces them."""
+    changes = read_changes(spark, out).filter(F.col("batch_id") <= batch_id)
+    pairs = ["symbol", "strategy_version"]
+    touched = (changes.filter((F.col("batch_id") == batch_id) & (F.col("kind") == "CURRENT")
+                              & F.col("test_type").isin(S.FORWARD_TYPES))
+               .select(*pairs).distinct())
+    levels = drift_check_of(current_exits_view(changes).join(touched, pairs, "left_semi"))
+    stored = spark.read.schema(LEVEL_SCHEMA).parquet(f"{out}/drift_levels") \
+        if _has_rows(spark, f"{out}/drift_levels") else spark.createDataFrame([], LEVEL_SCHEMA)
+    previous = (latest_per_key(stored.filter(F.col("batch_id") < batch_id), pairs, ["batch_id"])
+                .select(*pairs, F.col("drift_level").alias("_previous_level")))
+    changed = (levels.join(previous, pairs, "left")
+               .filter(F.col("_previous_level").isNull() | (F.col("_previous_level") != F.col("drift_level")))
+               .select(F.xxhash64("symbol", "strategy_version", F.lit(batch_id)).alias("alert_id"),
+                       *levels.columns, "_previous_level"))
+    _write_partition(levels, f"{out}/drift_levels", batch_id)
+    _write_partition(changed.withColumnRenamed("_previous_level", "previous_level"), f"{out}/drift_alerts", batch_id)
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _write_batch(out: str, alert_on_level_change: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/changes"))
+        _write_partition(batch, f"{out}/changes", batch_id)
+        if alert_on_level_change:
+            alert_level_changes(batch.sparkSession, out, batch_id)
     return write
 
 
-def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True):
-    """Start the exit ingest stream from a streaming source of raw exit messages."""
-    writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(out))
+def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True,
+                      alert_on_level_change: bool = False):
+    """Start the exit ingest stream from a streaming source of raw exit messages.
+
+    With ``alert_on_level_change`` every batch also re-evaluates the drift of
+    the pairs it touched and records alerts for changed levels.
+    """
+    writer = (exit_changes(source).writeStream.outputMode("update")
+              .foreachBatch(_write_batch(out, alert_on_level_change))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -120,3 +166,11 @@ def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoi
 
 def read_changes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA + ", batch_id int").parquet(f"{out}/changes")
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/drift_alerts")
+
+
+def read_levels(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(LEVEL_SCHEMA).parquet(f"{out}/drift_levels")
