@@ -31,7 +31,7 @@ def recent_trades_of(exits: DataFrame, n: int = 100) -> DataFrame:
 
 
 def recent_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return recent_trades_of(FactSet.of(spark, folder).exits, 100)
+    return recent_trades_of(FactSet.stored_of(spark, folder).exits, 100)
 
 
 def recent_performance_of(exits: DataFrame, n: int = 50) -> DataFrame:
@@ -50,7 +50,7 @@ def recent_performance_of(exits: DataFrame, n: int = 50) -> DataFrame:
 
 
 def recent_performance_50(spark: SparkSession, folder: str) -> DataFrame:
-    return recent_performance_of(FactSet.of(spark, folder).exits, 50)
+    return recent_performance_of(FactSet.stored_of(spark, folder).exits, 50)
 
 
 def _forward(exits: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def session_breakdown_of(exits: DataFrame, setups: DataFrame) -> DataFrame:
 
 
 def session_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     return session_breakdown_of(f.exits, f.setups)
 
 
@@ -100,7 +100,7 @@ def regime_breakdown_of(exits: DataFrame, regimes: DataFrame, top: int = 20) ->
 
 
 def regime_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     return regime_breakdown_of(f.exits, f.regimes)
 
 
@@ -111,7 +111,7 @@ def exit_reason_breakdown_of(exits: DataFrame) -> DataFrame:
 
 
 def exit_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return exit_reason_breakdown_of(FactSet.of(spark, folder).exits)
+    return exit_reason_breakdown_of(FactSet.stored_of(spark, folder).exits)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

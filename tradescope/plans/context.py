@@ -20,6 +20,7 @@ from tradescope.plans.drift import as_alerts, drift_check_of
 from tradescope.plans.execution import (execution_problem_breakdown_of, execution_summary_before,
                                         latest_diagnostic_instant)
 from tradescope.plans.ingest import FactSet
+from tradescope.session import materialize
 from tradescope.plans.profiles import (PROFILE_COLUMNS, latest_profile_of, market_phase_profiles_quarterly_of,
                                        similar_profiles_of)
 
@@ -124,8 +125,12 @@ def _with(base: DataFrame, part: DataFrame, keys: list[str], name: str, empty_ar
 
 
 def _evidence_parts(facts: FactSet):
+    """Exits and the profile tables both documents use. Profiles are one row
+    per (symbol, quarter, test type, version), so they are materialised once
+    and shared by every branch instead of being recomputed per branch."""
     exits = facts.exits
-    profiles = market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes, facts.diagnostics)
+    profiles = materialize(market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes,
+                                                              facts.diagnostics))
     latest = latest_profile_of(profiles)
     neighbours = similar_profiles_of(latest, profiles)
     return exits, profiles, latest, neighbours
@@ -206,12 +211,12 @@ def _latest_check_time(exits: DataFrame):
 
 
 def drift_context_document(spark: SparkSession, folder: str) -> DataFrame:
-    facts = FactSet.of(spark, folder)
+    facts = FactSet.stored_of(spark, folder)
     return drift_documents_of(facts, _latest_check_time(facts.exits))
 
 
 def decision_context_document(spark: SparkSession, folder: str) -> DataFrame:
-    return decision_documents_of(FactSet.of(spark, folder))
+    return decision_documents_of(FactSet.stored_of(spark, folder))
 
 
 def review_prompts_of(facts: FactSet, checked_at) -> DataFrame:
@@ -230,7 +235,7 @@ def review_prompts_of(facts: FactSet, checked_at) -> DataFrame:
 
 
 def review_prompt_text(spark: SparkSession, folder: str) -> DataFrame:
-    facts = FactSet.of(spark, folder)
+    facts = FactSet.stored_of(spark, folder)
     return review_prompts_of(facts, _latest_check_time(facts.exits))
 
 
@@ -267,6 +272,6 @@ def market_context_of(facts: FactSet, instant) -> DataFrame:
 
 
 def market_context(spark: SparkSession, folder: str, instant=None) -> DataFrame:
-    facts = FactSet.of(spark, folder)
+    facts = FactSet.stored_of(spark, folder)
     t = instant if instant is not None else latest_diagnostic_instant(facts.diagnostics)
     return market_context_of(facts, t)

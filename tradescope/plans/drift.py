@@ -51,7 +51,7 @@ def drift_check_of(exits: DataFrame, short: int = 30, long: int = 60) -> DataFra
 
 
 def drift_check(spark: SparkSession, folder: str) -> DataFrame:
-    return drift_check_of(FactSet.of(spark, folder).exits)
+    return drift_check_of(FactSet.stored_of(spark, folder).exits)
 
 
 def drift_gate_of(checks: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def label_diagnostics(diagnostics: DataFrame) -> DataFrame:
 
 
 def execution_reason_label(spark: SparkSession, folder: str) -> DataFrame:
-    return label_diagnostics(FactSet.of(spark, folder).diagnostics)
+    return label_diagnostics(FactSet.stored_of(spark, folder).diagnostics)
 
 
 def reason_counts(diagnostics: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def _finish_ranking(grouped: DataFrame, wins_col: str) -> DataFrame:
 
 
 def execution_reason_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     return execution_reason_ranking_of(f.exits, f.diagnostics)
 
 
@@ -113,7 +113,7 @@ def execution_reason_ranking_per_trade_of(exits: DataFrame, diagnostics: DataFra
 
 
 def execution_reason_ranking_per_trade(spark: SparkSession, folder: str) -> DataFrame:
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     return execution_reason_ranking_per_trade_of(f.exits, f.diagnostics)
 
 
@@ -144,7 +144,7 @@ def latest_diagnostic_instant(diagnostics: DataFrame):
 def execution_7day_summary(spark: SparkSession, folder: str, instant=None) -> DataFrame:
     """Seven-day execution figures per symbol. ``instant`` defaults to the
     newest diagnostic time in the data, i.e. the figures as of the last reading."""
-    diags = FactSet.of(spark, folder).diagnostics
+    diags = FactSet.stored_of(spark, folder).diagnostics
     t = instant if instant is not None else latest_diagnostic_instant(diags)
     return execution_summary_before(diags, t)
 
@@ -166,7 +166,7 @@ def execution_problem_breakdown_of(diagnostics: DataFrame, top: int = 20) -> Dat
 
 
 def execution_problem_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return execution_problem_breakdown_of(FactSet.of(spark, folder).diagnostics)
+    return execution_problem_breakdown_of(FactSet.stored_of(spark, folder).diagnostics)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

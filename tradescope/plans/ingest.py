@@ -332,6 +332,25 @@ class FactSet:
         cls._shared[key] = (stamp, facts)
         return facts
 
+    @classmethod
+    def stored_of(cls, spark: SparkSession, folder: str) -> "FactSet":
+        """The validated facts of ``folder`` written once per session (below
+        the shared checkpoint folder) and read back by every report.
+
+        Reports then scan stored, deduplicated facts instead of re-validating
+        raw messages each time. The stored copy is replaced as soon as any raw
+        file of the folder changes.
+        """
+        from tradescope.session import scratch_dir
+        key = ("stored", id(spark), spark.sparkContext.applicationId, folder)
+        stamp = _fingerprint(spark, folder)
+        hit = cls._shared.get(key)
+        if hit is not None and hit[0] == stamp:
+            return hit[1]
+        facts = cls.of(spark, folder).stored(scratch_dir(spark, "facts"))
+        cls._shared[key] = (stamp, facts)
+        return facts
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()

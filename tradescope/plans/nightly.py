@@ -103,7 +103,7 @@ def weekly_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all weekly rankings and examples as one version and report,
     per table and (symbol, week), the rows that readers now see."""
     root = scratch_dir(spark, "weekly")
-    facts = FactSet.of(spark, folder).stored(f"{root}/facts", ("exits", "setups", "regimes", "diagnostics"))
+    facts = FactSet.stored_of(spark, folder)
     rankings = weekly_pattern_rankings_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, root, {"rankings": rankings, "examples": examples},

@@ -138,7 +138,7 @@ def market_phase_profiles_quarterly_of(exits, setups, regimes, diagnostics) -> D
 
 
 def market_phase_profiles_quarterly(spark: SparkSession, folder: str) -> DataFrame:
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     return market_phase_profiles_quarterly_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
 
@@ -161,7 +161,7 @@ def rolling_forward_profile_of(exits, setups, regimes, diagnostics, as_of) -> Da
 
 def rolling_forward_profile(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """31-day forward profile ending ``as_of`` (default: the newest forward exit date)."""
-    f = FactSet.of(spark, folder)
+    f = FactSet.stored_of(spark, folder)
     d = as_of if as_of is not None else latest_forward_exit_date(f.exits)
     return rolling_forward_profile_of(f.exits, f.setups, f.regimes, f.diagnostics, d)
 

@@ -33,7 +33,7 @@ def active_symbols_of(facts: FactSet) -> DataFrame:
 
 
 def active_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return active_symbols_of(FactSet.of(spark, folder))
+    return active_symbols_of(FactSet.stored_of(spark, folder))
 
 
 def refresh_keys_of(accepted: DataFrame, cutoff) -> DataFrame:
@@ -57,6 +57,6 @@ def previous_run_cutoff(accepted: DataFrame):
 
 
 def late_exit_refresh_keys(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    accepted = FactSet.of(spark, folder).exit_messages()[0]
+    accepted = FactSet.stored_of(spark, folder).exit_messages()[0]
     c = cutoff if cutoff is not None else previous_run_cutoff(accepted)
     return refresh_keys_of(accepted, c)

@@ -75,3 +75,11 @@ def _make_counter():
 
 
 _counter = _make_counter()
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by checkpointing it into the shared checkpoint
+    folder. Used for small intermediate tables that several branches of one
+    job read, so they are computed once and a lost executor re-reads them."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
