@@ -81,3 +81,14 @@ def test_market_context_performance_matches(spark, medium_dir):
         assert json.loads(r.daily_report)["symbol"] == r.symbol
         assert set(json.loads(r.execution)) == {"avg_spread", "max_spread", "spread_spikes", "execution_errors"}
     assert spark_rows(facts.exits.select("symbol").distinct().limit(0)) == []
+
+
+def test_market_analysis_prompt_is_json_after_template(spark, medium_dir):
+    facts = FactSet.of(spark, medium_dir)
+    rows = context.review_prompts_of(facts, dt.datetime(2027, 1, 1)) \
+        .filter(F.col("review_kind") == "MARKET_ANALYSIS").collect()
+    assert rows
+    for r in rows:
+        doc = json.loads(r.prompt[len(context.MARKET_ANALYSIS_INSTRUCTIONS):])
+        assert set(doc) == {"performance", "regime", "daily_report", "execution"}
+        assert doc["daily_report"]["symbol"] == r.symbol
