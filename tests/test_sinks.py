@@ -49,3 +49,38 @@ def test_nightly_run_writes_reports_and_is_repeatable(spark, medium_dir, workdir
     nightly.run_nightly(spark, facts, out, cutoff=cutoff)
     assert spark_rows(spark.read.parquet(paths["daily_reports"])) == stored
     assert spark.read.parquet(paths["drift_alerts"]).select("alert_id").distinct().count() > 0
+
+
+def test_ingest_rerun_and_split_input_leave_the_same_tables(spark, small_dir, workdir):
+    from tradescope.plans.ingest import run_ingest
+    out = os.path.join(workdir, "facts")
+    paths = run_ingest(spark, small_dir, out)
+    first = {n: spark_rows(spark.read.parquet(p)) for n, p in paths.items()}
+    run_ingest(spark, small_dir, out)
+    again = {n: spark_rows(spark.read.parquet(p)) for n, p in paths.items()}
+    assert first == again
+    facts = FactSet.of(spark, small_dir)
+    stored_exits = spark.read.parquet(paths["exits"]).select(*facts.exits.columns)
+    assert spark_rows(stored_exits) == spark_rows(facts.exits)
+    stored_setups = spark.read.parquet(paths["setups"]).select(*facts.setups.columns)
+    assert spark_rows(stored_setups) == spark_rows(facts.setups)
+    assert spark.read.parquet(paths["diagnostics"]).count() == facts.diagnostics.count()
+
+
+def test_ingest_in_two_deliveries_equals_one(spark, small_dir, workdir):
+    from pyspark.sql import functions as F
+
+    from tradescope.plans.ingest import run_ingest
+    from tradescope.sources.tables import table_path
+    messages = ["trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics",
+                "sl_tp_changes", "trade_event_posts", "quote_snapshots"]
+    early = os.path.join(workdir, "early")
+    for name in messages:
+        raw = spark.read.parquet(table_path(small_dir, name))
+        raw.filter(F.col("received_at") < "2026-09-01").write.parquet(table_path(early, name))
+    split_out, whole_out = os.path.join(workdir, "split"), os.path.join(workdir, "whole")
+    run_ingest(spark, early, split_out)
+    paths = run_ingest(spark, small_dir, split_out)
+    whole = run_ingest(spark, small_dir, whole_out)
+    for name in paths:
+        assert spark_rows(spark.read.parquet(paths[name])) == spark_rows(spark.read.parquet(whole[name])), name

@@ -480,6 +480,36 @@ def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
     return FactSet.of(spark, folder).trade_events
 
 
+def run_ingest(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Validate the raw messages of ``folder`` and merge them into the fact
+    tables below ``out``: exits upserted on the trade key (last arrival wins),
+    setups inserted if absent (first arrival wins), every other fact and the
+    quarantine appended once per message. Re-running on the same or a grown
+    input leaves every stored row as a single run over all input would.
+    """
+    from tradescope.sinks.tables import append_once, merge_by_order
+    facts = FactSet.of(spark, folder)
+    day = F.to_date
+    paths = {name: f"{out}/{name}" for name in
+             ("exits", "setups", "regimes", "diagnostics", "management", "snapshots", "trade_events", "quarantine")}
+    exits = facts.exit_messages()[0].select(*S.EXIT_COLUMNS).withColumn("received_date", day("received_at"))
+    # Exits are partitioned by symbol so a trade key never moves between partitions.
+    merge_by_order(spark, current_exits_from(exits.drop("received_date")), paths["exits"], S.KEY4, ARRIVAL,
+                   "symbol", keep="last")
+    setups = facts.setups.withColumn("_key", F.when(F.col("ticket").isNotNull(), F.to_json(F.struct(*S.KEY4)))
+                                     .otherwise(F.concat(F.lit("msg:"), F.col("msg_id").cast("string"))))
+    merge_by_order(spark, setups, paths["setups"], ["_key"], ARRIVAL, "strategy_version", keep="first")
+    for name, rows in (("regimes", facts.regimes), ("diagnostics", facts.diagnostics),
+                       ("management", facts.management), ("snapshots", facts.snapshots)):
+        append_once(spark, rows.withColumn("received_date", day("received_at")), paths[name], "msg_id",
+                    "received_date")
+    events = facts.trade_events.withColumn("event_date", day("event_time"))
+    append_once(spark, events, paths["trade_events"], "msg_id", "event_date")
+    quarantine = facts.quarantine().withColumn("_key", F.concat_ws(":", "source", F.col("msg_id").cast("string")))
+    append_once(spark, quarantine, paths["quarantine"], "_key", "source")
+    return paths
+
+
 def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
     """Rejected messages per (source, failed rule); a message failing several
     rules counts once under each."""
