@@ -518,6 +518,12 @@ def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
             .agg(F.count_distinct("msg_id").alias("rejected_messages")))
 
 
+def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected message once: source table, msg_id, arrival, failed
+    rules and the payload as received, for inspection and replay."""
+    return FactSet.of(spark, folder).quarantine()
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_summary_of(FactSet.of(spark, folder).quarantine())
 
