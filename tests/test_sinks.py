@@ -84,3 +84,14 @@ def test_ingest_in_two_deliveries_equals_one(spark, small_dir, workdir):
     whole = run_ingest(spark, small_dir, whole_out)
     for name in paths:
         assert spark_rows(spark.read.parquet(paths[name])) == spark_rows(spark.read.parquet(whole[name])), name
+
+
+def test_reports_from_ingested_tables_match(spark, small_dir, workdir):
+    from tradescope.plans.ingest import run_ingest
+    out = os.path.join(workdir, "facts")
+    run_ingest(spark, small_dir, out)
+    stored = FactSet.from_ingested(spark, small_dir, out)
+    raw = FactSet.of(spark, small_dir)
+    def args(f):
+        return f.exits, f.setups, f.regimes, f.management, f.diagnostics
+    assert spark_rows(daily.daily_report_of(*args(stored))) == spark_rows(daily.daily_report_of(*args(raw)))

@@ -332,6 +332,27 @@ class FactSet:
         cls._shared[key] = (stamp, facts)
         return facts
 
+    @classmethod
+    def from_ingested(cls, spark: SparkSession, raw_folder: str, ingested: str) -> "FactSet":
+        """Facts read from the tables ``run_ingest`` keeps below ``ingested``
+        (the production path: ingest merges new messages nightly, reports
+        read the merged tables). ``raw_folder`` still serves the raw tables
+        reports read directly, such as the watchlist."""
+        facts = cls(spark, raw_folder)
+        read = {name: spark.read.parquet(f"{ingested}/{name}") for name in
+                ("exits", "setups", "regimes", "diagnostics", "management", "snapshots", "trade_events")}
+        exits = read["exits"].select(*S.EXIT_COLUMNS)
+        facts._memo.update({
+            "exit_messages": (exits, exits.limit(0)), "exits": exits,
+            "setups": read["setups"].select(*S.SETUP_COLUMNS),
+            "regime_messages": (read["regimes"].select(*S.REGIME_COLUMNS), exits.limit(0)),
+            "diagnostic_messages": (read["diagnostics"].select(*S.DIAGNOSTIC_COLUMNS), exits.limit(0)),
+            "management_messages": (read["management"].select(*S.MANAGEMENT_COLUMNS), exits.limit(0)),
+            "snapshot_messages": (read["snapshots"].select(*S.SNAPSHOT_COLUMNS), exits.limit(0)),
+            "trade_event_messages": (read["trade_events"].select(*S.TRADE_EVENT_COLUMNS), exits.limit(0)),
+        })
+        return facts
+
     @classmethod
     def stored_of(cls, spark: SparkSession, folder: str) -> "FactSet":
         """The validated facts of ``folder`` written once per session (below
