@@ -264,7 +264,7 @@ def review_prompts_of(facts: FactSet, checked_at, instant=None) -> DataFrame:
         F.concat(F.lit(STRATEGY_REVIEW_INSTRUCTIONS), F.to_json("document", JSON_OPTIONS),
                  F.lit("\n")).alias("prompt"))
     t = instant if instant is not None else latest_diagnostic_instant(facts.diagnostics)
-    ctx = market_context_of(facts, t)
+    ctx = market_context_of(facts, t, parts[1])
     analysis = ctx.select(
         "symbol", F.lit(None).cast("string").alias("strategy_version"),
         F.lit("MARKET_ANALYSIS").alias("review_kind"), F.lit(None).cast("long").alias("alert_id"),
@@ -279,13 +279,14 @@ def review_prompt_text(spark: SparkSession, folder: str) -> DataFrame:
     return review_prompts_of(facts, _latest_check_time(facts.exits))
 
 
-def market_context_of(facts: FactSet, instant) -> DataFrame:
+def market_context_of(facts: FactSet, instant, profiles: DataFrame | None = None) -> DataFrame:
     """Per symbol with a stored profile and a daily report: recent performance
     (last 50 trades), latest profile, latest daily report and seven-day
     execution figures, each as a JSON document."""
     exits = facts.exits
     perf = recent_performance_of(exits, 50)
-    profiles = market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes, facts.diagnostics)
+    if profiles is None:
+        profiles = market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes, facts.diagnostics)
     rest = [c for c in PROFILE_COLUMNS if c not in ("symbol", "profile_end", "test_type", "strategy_version")]
     latest_profile = (profiles.groupBy("symbol")
                       .agg(F.max(F.struct("profile_end", F.col("test_type"), F.col("strategy_version"), *rest)).alias("_p"))

@@ -31,14 +31,17 @@ from tradescope.sinks.tables import append, publish_together, published_paths, r
 PATTERN_KEY = ["report_date", "symbol"]
 
 
-def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_of=None) -> dict[str, str]:
+def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_of=None,
+                store_facts: bool = True) -> dict[str, str]:
     """Run the nightly chain into ``out``; returns the written table paths.
 
-    The validated facts and the run's symbol list are written first (below
-    ``out/facts`` and ``out/active_symbols``) and every report reads them
-    back, so validation and dedupe run once per night.
+    The validated facts (unless ``facts`` already reads stored tables, then
+    pass ``store_facts=False``) and the run's symbol list are written first
+    (below ``out/facts`` and ``out/active_symbols``) and every report reads
+    them back, so validation and dedupe run once per night.
     """
-    facts = facts.stored(f"{out}/facts")
+    if store_facts:
+        facts = facts.stored(f"{out}/facts")
     active_symbols_of(facts).write.mode("overwrite").parquet(f"{out}/active_symbols")
     active = spark.read.parquet(f"{out}/active_symbols").select("symbol").distinct()
     accepted = facts.exit_messages()[0]
@@ -95,7 +98,7 @@ def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def nightly_review_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly chain into a fresh folder below the shared checkpoint
     folder and report how many rows each output table holds."""
-    paths = run_nightly(spark, FactSet.of(spark, folder), scratch_dir(spark, "nightly"))
+    paths = run_nightly(spark, FactSet.stored_of(spark, folder), scratch_dir(spark, "nightly"), store_facts=False)
     return _table_counts(spark, paths)
 
 
