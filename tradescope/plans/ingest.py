@@ -315,6 +315,7 @@ class FactSet:
     """
 
     _shared: dict = {}
+    _SHARED_LIMIT = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -329,9 +330,17 @@ class FactSet:
         if hit is not None and hit[0] == stamp:
             return hit[1]
         facts = cls(spark, folder)
-        cls._shared[key] = (stamp, facts)
+        cls._remember(key, (stamp, facts))
         return facts
 
+    @classmethod
+    def _remember(cls, key, value) -> None:
+        """Keep at most a few folders' plans; the oldest entry goes first."""
+        cls._shared.pop(key, None)
+        cls._shared[key] = value
+        while len(cls._shared) > cls._SHARED_LIMIT:
+            cls._shared.pop(next(iter(cls._shared)))
+
     @classmethod
     def from_ingested(cls, spark: SparkSession, raw_folder: str, ingested: str) -> "FactSet":
         """Facts read from the tables ``run_ingest`` keeps below ``ingested``
@@ -369,7 +378,7 @@ class FactSet:
         if hit is not None and hit[0] == stamp:
             return hit[1]
         facts = cls.of(spark, folder).stored(scratch_dir(spark, "facts"))
-        cls._shared[key] = (stamp, facts)
+        cls._remember(key, (stamp, facts))
         return facts
 
     def _get(self, name, build):
