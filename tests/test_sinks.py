@@ -18,6 +18,11 @@ def test_replace_by_key_keeps_untouched_rows(spark, workdir):
     assert got == sorted([("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 9), ("d3", "C", 5)])
     replace_by_key(spark, update, path, ["report_date", "symbol"], "report_date")
     assert spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v")) == got
+    # A recomputed key without new rows loses its stored rows.
+    gone = spark.createDataFrame([("d1", "B")], "report_date string, symbol string")
+    replace_by_key(spark, update.limit(0), path, ["report_date", "symbol"], "report_date", cleared=gone)
+    assert spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v")) == \
+        [r for r in got if r[:2] != ("d1", "B")]
 
 
 def test_publish_together_switches_both_tables(spark, workdir):

@@ -53,16 +53,18 @@ def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_o
     keys = refresh_keys_of(accepted, c)
     reports = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics,
                               requested=keys)
-    replace_by_key(spark, reports, f"{out}/daily_reports", PATTERN_KEY, "report_date")
+    replace_by_key(spark, reports, f"{out}/daily_reports", PATTERN_KEY, "report_date", cleared=keys)
 
     # Weekly rankings and examples of the weeks those days fall in, published together.
-    weeks = keys.select("symbol", week_ending(F.col("report_date")).alias("report_date")).distinct()
-    rankings = weekly_pattern_rankings_of(exits, facts.setups, facts.regimes, facts.diagnostics) \
-        .join(weeks, PATTERN_KEY, "left_semi")
-    examples = weekly_trade_examples_of(exits, facts.setups, facts.regimes, facts.diagnostics) \
-        .join(weeks, PATTERN_KEY, "left_semi")
+    # Only the exits of touched weeks are ranked; untouched weeks keep their rows.
+    weeks = keys.select("symbol", week_ending(F.col("report_date")).alias("_week")).distinct()
+    week_exits = (exits.withColumn("_week", week_ending(F.to_date("exit_time")))
+                  .join(weeks, ["symbol", "_week"], "left_semi").drop("_week"))
+    rankings = weekly_pattern_rankings_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
+    examples = weekly_trade_examples_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, f"{out}/weekly", {"rankings": rankings, "examples": examples},
-                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY})
+                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY},
+                     cleared=weeks.withColumnRenamed("_week", "report_date"))
 
     # 31-day forward profile ending on the run date.
     profile = rolling_forward_profile_of(exits, facts.setups, facts.regimes, facts.diagnostics, d)

@@ -43,9 +43,10 @@ def refresh_keys_of(accepted: DataFrame, cutoff) -> DataFrame:
     from one day to another, so both days change)."""
     c = F.lit(cutoff).cast("timestamp") if isinstance(cutoff, (str, dt.datetime)) else cutoff
     late = accepted.filter(F.col("received_at") > c)
-    before = current_exits_from(accepted.filter(F.col("received_at") <= c))
     touched = late.select(*S.KEY4).distinct()
-    old_days = before.join(touched, S.KEY4, "left_semi").select("symbol", F.to_date("exit_time").alias("report_date"))
+    # Only the touched keys' history is folded, not every key ever posted.
+    earlier = accepted.filter(F.col("received_at") <= c).join(touched, S.KEY4, "left_semi")
+    old_days = current_exits_from(earlier).select("symbol", F.to_date("exit_time").alias("report_date"))
     new_days = late.select("symbol", F.to_date("exit_time").alias("report_date"))
     return new_days.unionByName(old_days).distinct()
 

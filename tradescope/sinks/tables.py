@@ -35,17 +35,21 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
-                   partition_by: str) -> None:
-    """Store ``rows`` at ``path`` so that each key of ``rows`` holds exactly the
+                   partition_by: str, cleared: DataFrame | None = None) -> None:
+    """Store ``rows`` at ``path`` so that each recomputed key holds exactly the
     new rows (earlier rows of that key are removed) and all other keys keep
-    their stored rows. ``partition_by`` must be one of ``keys``."""
+    their stored rows. ``cleared`` lists the recomputed keys when some of them
+    may now have no rows at all (default: the keys of ``rows``).
+    ``partition_by`` must be one of ``keys``."""
     if not _exists(spark, path):
         rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
+    replaced = (rows.select(*keys) if cleared is None
+                else cleared.select(*keys).unionByName(rows.select(*keys))).distinct()
     stored = spark.read.schema(rows.schema).parquet(path)
-    touched = rows.select(partition_by).distinct()
+    touched = replaced.select(partition_by).distinct()
     kept = (stored.join(touched, partition_by, "left_semi")
-            .join(rows.select(*keys).distinct(), keys, "left_anti"))
+            .join(replaced, keys, "left_anti"))
     merged = kept.unionByName(rows.select(*stored.columns))
     staging = scratch_dir(spark, "staging")
     merged.write.mode("overwrite").parquet(staging)
@@ -93,13 +97,15 @@ def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                     keys: dict[str, list[str]]) -> str:
+                     keys: dict[str, list[str]], cleared: DataFrame | None = None) -> str:
     """Publish several tables as one version: readers see all or none.
 
     Each table is merged with its currently published version (new rows
     replace their keys) and written under ``root/runs/<run_id>/<table>``; only
     after every table is written is the run appended to the manifest, which
-    readers consult to find the published version. Returns the run id.
+    readers consult to find the published version. ``cleared`` optionally
+    lists recomputed keys whose earlier rows go even if no new row replaces
+    them. Returns the run id.
     """
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     current = published_paths(spark, root)
@@ -108,7 +114,10 @@ def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame
         merged = rows
         if current and name in current:
             stored = spark.read.parquet(current[name])
-            merged = stored.join(rows.select(*keys[name]).distinct(), keys[name], "left_anti") \
+            replaced = rows.select(*keys[name])
+            if cleared is not None:
+                replaced = replaced.unionByName(cleared.select(*keys[name]))
+            merged = stored.join(replaced.distinct(), keys[name], "left_anti") \
                 .unionByName(rows.select(*stored.columns))
         merged.write.mode("overwrite").parquet(target)
     manifest = spark.createDataFrame(
