@@ -125,3 +125,14 @@ def drift_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def strategy_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return strategy_reviews_of(RawTables(spark, folder).review_responses)
+
+
+def store_reviews(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Append the typed drift and strategy reviews below ``out``, each
+    response once (re-running adds nothing)."""
+    from tradescope.sinks.tables import append_once
+    raw = RawTables(spark, folder).review_responses
+    paths = {"drift_reviews": f"{out}/drift_reviews", "strategy_reviews": f"{out}/strategy_reviews"}
+    for name, rows in (("drift_reviews", drift_reviews_of(raw)), ("strategy_reviews", strategy_reviews_of(raw))):
+        append_once(spark, rows, paths[name], "response_id", "symbol")
+    return paths
