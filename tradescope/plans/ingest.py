@@ -565,3 +565,56 @@ INGEST_SETUP_CHECKS_SQL = with_ctes(SETUPS_CTE) + "SELECT * FROM setups"
 INGEST_REGIME_READINGS_SQL = with_ctes(REGIMES_CTE) + "SELECT * FROM regimes"
 INGEST_EXECUTION_DIAGNOSTICS_SQL = with_ctes(DIAGNOSTICS_CTE) + "SELECT * FROM diagnostics"
 INGEST_SL_TP_CHANGES_SQL = with_ctes(MANAGEMENT_CTE) + "SELECT * FROM management"
+
+# Open/close events: DuckDB's JSON types stand in for the strict JSON typing.
+_JSON_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _json_text(field: str) -> str:
+    return f"(json_type(jbody, '$.{field}') = 'VARCHAR' AND length(jbody->>'$.{field}') > 0)"
+
+
+def _json_enum(field: str, values: list[str]) -> str:
+    quoted = ", ".join(f"'{v}'" for v in values)
+    return f"(json_type(jbody, '$.{field}') = 'VARCHAR' AND jbody->>'$.{field}' IN ({quoted}))"
+
+
+def _json_number(field: str, condition: str = "") -> str:
+    value = f"TRY_CAST(jbody->>'$.{field}' AS DOUBLE)"
+    extra = f" AND {value} {condition}" if condition else ""
+    return f"(json_type(jbody, '$.{field}') IN {_JSON_NUMBER}{extra})"
+
+
+_EVENT_TIME = ("CASE WHEN json_type(jbody, '$.eventTime') = 'VARCHAR' AND regexp_matches(jbody->>'$.eventTime', "
+               "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?Z$') "
+               "THEN TRY_CAST(rtrim(jbody->>'$.eventTime', 'Z') AS TIMESTAMP) END")
+
+INGEST_TRADE_EVENTS_SQL = f"""
+WITH parsed AS (
+  SELECT msg_id, jbody, coalesce(json_type(jbody) = 'OBJECT', false) AS is_object
+  FROM (SELECT msg_id, CASE WHEN json_valid(body) THEN body END AS jbody FROM trade_event_posts)
+),
+checked AS (
+  SELECT *,
+    is_object
+    AND {_json_number('ticket', '> 0')} AND TRY_CAST(jbody->>'$.ticket' AS DOUBLE) = floor(TRY_CAST(jbody->>'$.ticket' AS DOUBLE))
+    AND {_json_enum('eventType', S.TRADE_EVENT_TYPES)} AND {_json_text('symbol')}
+    AND {_json_enum('orderType', S.TRADE_ORDER_TYPES)}
+    AND {_json_number('lots', '> 0')} AND {_json_number('entryPrice', '> 0')}
+    AND (json_type(jbody, '$.exitPrice') IS NULL OR {_json_number('exitPrice')})
+    AND {_json_number('stopLoss', '>= 0')} AND {_json_number('takeProfit', '>= 0')}
+    AND {_json_number('profit')} AND {_json_text('reason')} AND ({_EVENT_TIME}) IS NOT NULL
+    AND {_json_enum('testType', S.TEST_TYPES)} AND {_json_text('strategyVersion')} AS fields_ok
+  FROM parsed
+)
+SELECT msg_id, CAST(TRY_CAST(jbody->>'$.ticket' AS DOUBLE) AS BIGINT) AS ticket,
+       jbody->>'$.eventType' AS event_type, jbody->>'$.symbol' AS symbol, jbody->>'$.orderType' AS order_type,
+       TRY_CAST(jbody->>'$.lots' AS DOUBLE) AS lots, TRY_CAST(jbody->>'$.entryPrice' AS DOUBLE) AS entry_price,
+       TRY_CAST(jbody->>'$.exitPrice' AS DOUBLE) AS exit_price,
+       TRY_CAST(jbody->>'$.stopLoss' AS DOUBLE) AS stop_loss, TRY_CAST(jbody->>'$.takeProfit' AS DOUBLE) AS take_profit,
+       CAST(round(TRY_CAST(jbody->>'$.profit' AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS profit,
+       jbody->>'$.reason' AS reason, {_EVENT_TIME} AS event_time,
+       jbody->>'$.testType' AS test_type, jbody->>'$.strategyVersion' AS strategy_version
+FROM checked
+WHERE fields_ok AND NOT (jbody->>'$.eventType' = 'OPEN' AND coalesce(TRY_CAST(jbody->>'$.exitPrice' AS DOUBLE) > 0, false))
+"""
