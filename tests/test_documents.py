@@ -92,3 +92,9 @@ def test_market_analysis_prompt_is_json_after_template(spark, medium_dir):
         doc = json.loads(r.prompt[len(context.MARKET_ANALYSIS_INSTRUCTIONS):])
         assert set(doc) == {"performance", "regime", "daily_report", "execution"}
         assert doc["daily_report"]["symbol"] == r.symbol
+
+
+def test_symbol_jobs_match_reference_sql(spark, medium_dir, duck_medium):
+    from tests.compare import assert_same
+    assert_same(symbols.active_symbols(spark, medium_dir), duck_medium, symbols.ACTIVE_SYMBOLS_SQL)
+    assert_same(symbols.late_exit_refresh_keys(spark, medium_dir), duck_medium, symbols.LATE_EXIT_REFRESH_KEYS_SQL)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope import schemas as S
-from tradescope.plans.ingest import FactSet, current_exits_from
+from tradescope.plans.facts_sql import CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, REGIMES_CTE, SETUPS_CTE, with_ctes
+from tradescope.plans.ingest import INGEST_TRADE_EVENTS_SQL, FactSet, current_exits_from
 
 
 def active_symbols_of(facts: FactSet) -> DataFrame:
@@ -61,3 +62,37 @@ def late_exit_refresh_keys(spark: SparkSession, folder: str, cutoff=None) -> Dat
     accepted = FactSet.stored_of(spark, folder).exit_messages()[0]
     c = cutoff if cutoff is not None else previous_run_cutoff(accepted)
     return refresh_keys_of(accepted, c)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+ACTIVE_SYMBOLS_SQL = with_ctes(CURRENT_EXITS_CTE, SETUPS_CTE, REGIMES_CTE, DIAGNOSTICS_CTE, f"""
+events AS ({INGEST_TRADE_EVENTS_SQL}),
+seen AS (
+  SELECT strategy_version, symbol FROM events
+  UNION SELECT strategy_version, symbol FROM accepted_exits
+  UNION SELECT strategy_version, symbol FROM diagnostics
+  UNION SELECT strategy_version, symbol FROM regimes
+  UNION SELECT strategy_version, symbol FROM setups
+)""") + """
+SELECT strategy_version, symbol FROM seen
+UNION
+SELECT v.strategy_version, w.symbol FROM (SELECT DISTINCT strategy_version FROM seen) v, watchlist w"""
+
+# The cutoff defaults to midnight UTC of the newest accepted arrival.
+LATE_EXIT_REFRESH_KEYS_SQL = with_ctes(CURRENT_EXITS_CTE, """
+cutoff AS (SELECT date_trunc('day', timezone('UTC', max(received_at))) AS c FROM accepted_exits),
+tagged AS (
+  SELECT a.*, timezone('UTC', a.received_at) > cutoff.c AS is_late FROM accepted_exits a, cutoff
+),
+before AS (
+  SELECT * FROM tagged WHERE NOT is_late
+  QUALIFY row_number() OVER (PARTITION BY ticket, symbol, test_type, strategy_version
+                             ORDER BY received_at DESC, msg_id DESC) = 1
+)""") + """
+SELECT DISTINCT symbol, CAST(timezone('UTC', exit_time) AS DATE) AS report_date FROM tagged WHERE is_late
+UNION
+SELECT DISTINCT b.symbol, CAST(timezone('UTC', b.exit_time) AS DATE)
+FROM before b JOIN (SELECT DISTINCT ticket, symbol, test_type, strategy_version FROM tagged WHERE is_late) l
+  ON l.ticket = b.ticket AND l.symbol = b.symbol AND l.test_type = b.test_type
+ AND l.strategy_version = b.strategy_version"""
