@@ -51,3 +51,9 @@ def test_real_export_lines_parse(spark, medium_dir):
     assert exits.count() + quarantine.count() == data_lines
     assert exits.filter(F.col("test_type") != "BACKTEST").count() == 0
     assert regimes.count() > 0
+
+
+def test_exit_import_matches_reference_sql(spark, medium_dir, duck_medium):
+    from tests.compare import assert_same
+    from tradescope.plans import backtest
+    assert_same(backtest.backtest_import_exits(spark, medium_dir), duck_medium, backtest.BACKTEST_IMPORT_EXITS_SQL)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.sources.backtest import read_layout, split_lines
+from tradescope.sources.backtest import FIELD_COUNT, read_layout, split_lines
 from tradescope.sources.tables import RawTables
 
 # Positions (0-based) of the export fields each table reads.
@@ -173,3 +173,51 @@ def import_backtest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Import every export line into the four fact tables; the result reports
     per file and table how many lines were imported or quarantined."""
     return import_summary(split_lines(RawTables(spark, folder).backtest_lines))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+# Fields are 1-based in DuckDB lists; every read field must match its text form.
+
+def _sql_read(pos: int, kind: str) -> tuple[str, str]:
+    raw = f"f[{pos + 1}]"
+    if kind == "string":
+        return raw, f"{raw} IS NOT NULL"
+    if kind in ("long", "int"):
+        sql_type = "BIGINT" if kind == "long" else "INTEGER"
+        return f"TRY_CAST({raw} AS {sql_type})", f"regexp_matches({raw}, '^[+-]?[0-9]+$') AND TRY_CAST({raw} AS {sql_type}) IS NOT NULL"
+    number = "regexp_matches({r}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')".format(r=raw)
+    if kind == "double":
+        return f"TRY_CAST({raw} AS DOUBLE)", number
+    if kind == "decimal":
+        return f"TRY_CAST({raw} AS DECIMAL(38,10))", f"{number} AND TRY_CAST({raw} AS DECIMAL(38,10)) IS NOT NULL"
+    if kind == "boolean":
+        return f"({raw} = 'true')", f"{raw} IN ('true', 'false')"
+    if kind == "timestamp":
+        value = f"try_strptime({raw}, '%Y-%m-%d %H:%M:%S')"
+        return value, f"regexp_matches({raw}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') AND {value} IS NOT NULL"
+    raise ValueError(kind)
+
+
+def _exit_import_sql() -> str:
+    reads = {name: _sql_read(pos, kind) for name, pos, kind in EXIT_LAYOUT}
+    values = ",\n         ".join(f"{v} AS {name}" for name, (v, _) in reads.items())
+    checks = " AND ".join(f"coalesce({ok}, false)" for _, ok in reads.values())
+    return f"""
+WITH lines AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ';') AS f
+  FROM backtest_lines WHERE line_no <> 1
+),
+typed AS (
+  SELECT file_name, line_no, {values},
+         len(f) = {FIELD_COUNT} AND {checks} AS readable
+  FROM lines
+)
+SELECT file_name, line_no, ticket, symbol, 'BACKTEST' AS test_type, strategy_version, direction, exit_time,
+       entry_price, exit_price, stop_loss, CAST(round(profit, 2) AS DECIMAL(18,2)) AS profit,
+       CASE WHEN entry_price <> stop_loss THEN TRY_CAST(round(profit_r, 4) AS DECIMAL(20,4)) END AS profit_r,
+       entry_price <> stop_loss AS risk_valid, exit_reason, hit_tp, hit_sl
+FROM typed
+WHERE readable AND NOT (entry_price <> stop_loss AND TRY_CAST(round(profit_r, 4) AS DECIMAL(20,4)) IS NULL)"""
+
+
+BACKTEST_IMPORT_EXITS_SQL = _exit_import_sql()
