@@ -15,6 +15,7 @@ CASES = [
     ("ingest_execution_diagnostics", ingest.INGEST_EXECUTION_DIAGNOSTICS_SQL),
     ("ingest_sl_tp_changes", ingest.INGEST_SL_TP_CHANGES_SQL),
     ("ingest_trade_events", ingest.INGEST_TRADE_EVENTS_SQL),
+    ("ingest_quote_snapshots", ingest.INGEST_QUOTE_SNAPSHOTS_SQL),
 ]
 
 

@@ -618,3 +618,24 @@ SELECT msg_id, CAST(TRY_CAST(jbody->>'$.ticket' AS DOUBLE) AS BIGINT) AS ticket,
 FROM checked
 WHERE fields_ok AND NOT (jbody->>'$.eventType' = 'OPEN' AND coalesce(TRY_CAST(jbody->>'$.exitPrice' AS DOUBLE) > 0, false))
 """
+
+# Snapshots: the readable time forms parsed by DuckDB's own casts.
+INGEST_QUOTE_SNAPSHOTS_SQL = """
+SELECT msg_id, received_at, ticket, symbol, spread, atr, trend_status, session, candle_range,
+       seconds_since_last_move, snapshot_time,
+       CASE
+         WHEN regexp_matches(snapshot_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+           THEN timezone('UTC', TRY_CAST(snapshot_time AS TIMESTAMPTZ))
+         WHEN regexp_matches(snapshot_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+           THEN TRY_CAST(snapshot_time AS TIMESTAMP)
+         WHEN regexp_matches(snapshot_time, '^[0-9]{12,14}$')
+           THEN epoch_ms(CAST(snapshot_time AS BIGINT))
+       END AS snapshot_ts,
+       test_type, strategy_version
+FROM quote_snapshots
+WHERE ticket > 0 AND length(symbol) > 0 AND spread > 0 AND NOT isnan(spread) AND atr > 0 AND NOT isnan(atr)
+  AND trend_status IN ('UP', 'DOWN', 'FLAT') AND session IN ('ASIA', 'LONDON', 'NEW_YORK', 'OFF_HOURS')
+  AND candle_range >= 0 AND NOT isnan(candle_range) AND seconds_since_last_move IS NOT NULL
+  AND snapshot_time IS NOT NULL AND test_type IN ('BACKTEST', 'FORWARD', 'LIVE', 'UNKNOWN')
+  AND length(strategy_version) > 0
+"""
