@@ -135,18 +135,22 @@ def import_diagnostics(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def backtest_import_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-test exits read by position from export lines."""
     return import_exits(split_lines(RawTables(spark, folder).backtest_lines))[0]
 
 
 def backtest_import_setups(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-test setups read by position from export lines."""
     return import_setups(split_lines(RawTables(spark, folder).backtest_lines))[0]
 
 
 def backtest_import_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-test regime readings read by position from export lines."""
     return import_regimes(split_lines(RawTables(spark, folder).backtest_lines))[0]
 
 
 def backtest_import_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-test entry diagnostics read by position from export lines."""
     return import_diagnostics(split_lines(RawTables(spark, folder).backtest_lines))[0]
 
 

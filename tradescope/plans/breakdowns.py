@@ -31,6 +31,7 @@ def recent_trades_of(exits: DataFrame, n: int = 100) -> DataFrame:
 
 
 def recent_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest 100 forward/live exits per symbol and version."""
     return recent_trades_of(FactSet.stored_of(spark, folder).exits, 100)
 
 
@@ -50,6 +51,7 @@ def recent_performance_of(exits: DataFrame, n: int = 50) -> DataFrame:
 
 
 def recent_performance_50(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance of each symbol's last 50 exits."""
     return recent_performance_of(FactSet.stored_of(spark, folder).exits, 50)
 
 
@@ -79,6 +81,7 @@ def session_breakdown_of(exits: DataFrame, setups: DataFrame) -> DataFrame:
 
 
 def session_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward/live results per setup session (matched on ticket alone)."""
     f = FactSet.stored_of(spark, folder)
     return session_breakdown_of(f.exits, f.setups)
 
@@ -100,6 +103,7 @@ def regime_breakdown_of(exits: DataFrame, regimes: DataFrame, top: int = 20) ->
 
 
 def regime_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 regime-flag combinations with the worst mean R per symbol and version."""
     f = FactSet.stored_of(spark, folder)
     return regime_breakdown_of(f.exits, f.regimes)
 
@@ -111,6 +115,7 @@ def exit_reason_breakdown_of(exits: DataFrame) -> DataFrame:
 
 
 def exit_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward/live results per exit reason."""
     return exit_reason_breakdown_of(FactSet.stored_of(spark, folder).exits)
 
 

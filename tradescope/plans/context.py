@@ -241,11 +241,13 @@ def _latest_check_time(exits: DataFrame):
 
 
 def drift_context_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested drift-review evidence per drift alert."""
     facts = FactSet.stored_of(spark, folder)
     return drift_documents_of(facts, _latest_check_time(facts.exits))
 
 
 def decision_context_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested strategy-review evidence per symbol and version."""
     return decision_documents_of(FactSet.stored_of(spark, folder))
 
 
@@ -275,6 +277,7 @@ def review_prompts_of(facts: FactSet, checked_at, instant=None) -> DataFrame:
 
 
 def review_prompt_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt text per review request: instruction template plus evidence JSON."""
     facts = FactSet.stored_of(spark, folder)
     return review_prompts_of(facts, _latest_check_time(facts.exits))
 

@@ -51,6 +51,7 @@ def drift_check_of(exits: DataFrame, short: int = 30, long: int = 60) -> DataFra
 
 
 def drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Win-rate drift over the last 30 and 60 forward/live trades per symbol and version."""
     return drift_check_of(FactSet.stored_of(spark, folder).exits)
 
 
@@ -61,6 +62,7 @@ def drift_gate_of(checks: DataFrame) -> DataFrame:
 
 
 def drift_review_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift alerts that require a strategy change."""
     return drift_gate_of(drift_check(spark, folder))
 
 

@@ -30,6 +30,7 @@ def label_diagnostics(diagnostics: DataFrame) -> DataFrame:
 
 
 def execution_reason_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each diagnostic with its execution reason."""
     return label_diagnostics(FactSet.stored_of(spark, folder).diagnostics)
 
 
@@ -81,6 +82,7 @@ def _finish_ranking(grouped: DataFrame, wins_col: str) -> DataFrame:
 
 
 def execution_reason_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Execution reasons ranked by how much they hurt each day's trades."""
     f = FactSet.stored_of(spark, folder)
     return execution_reason_ranking_of(f.exits, f.diagnostics)
 
@@ -113,6 +115,7 @@ def execution_reason_ranking_per_trade_of(exits: DataFrame, diagnostics: DataFra
 
 
 def execution_reason_ranking_per_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """Execution-reason ranking counting each trade once, by its latest diagnostic."""
     f = FactSet.stored_of(spark, folder)
     return execution_reason_ranking_per_trade_of(f.exits, f.diagnostics)
 
@@ -166,6 +169,7 @@ def execution_problem_breakdown_of(diagnostics: DataFrame, top: int = 20) -> Dat
 
 
 def execution_problem_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent forward/live diagnostic kinds per symbol and version."""
     return execution_problem_breakdown_of(FactSet.stored_of(spark, folder).diagnostics)
 
 

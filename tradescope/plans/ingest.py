@@ -487,26 +487,32 @@ def ingest_trade_exits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_setup_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated setups, ticket -1 as NULL, the first arrival per trade key."""
     return FactSet.of(spark, folder).setups
 
 
 def ingest_regime_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated regime readings, ticket -1 as NULL; every reading kept."""
     return FactSet.of(spark, folder).regimes
 
 
 def ingest_execution_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated order diagnostics, each message once."""
     return FactSet.of(spark, folder).diagnostics
 
 
 def ingest_sl_tp_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated stop-loss / take-profit changes."""
     return FactSet.of(spark, folder).management
 
 
 def ingest_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated snapshots with a timestamp read from the time text where readable."""
     return FactSet.of(spark, folder).snapshots
 
 
 def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Open/close events parsed from JSON bodies with strict JSON types."""
     return FactSet.of(spark, folder).trade_events
 
 
@@ -555,6 +561,7 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per source table and failed rule."""
     return quarantine_summary_of(FactSet.of(spark, folder).quarantine())
 
 

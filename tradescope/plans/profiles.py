@@ -138,6 +138,7 @@ def market_phase_profiles_quarterly_of(exits, setups, regimes, diagnostics) -> D
 
 
 def market_phase_profiles_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-phase profile per symbol, quarter, test type and version."""
     f = FactSet.stored_of(spark, folder)
     return market_phase_profiles_quarterly_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
@@ -178,6 +179,7 @@ def latest_profile_of(profiles: DataFrame) -> DataFrame:
 
 
 def latest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest forward/live profile per symbol and version."""
     return latest_profile_of(market_phase_profiles_quarterly(spark, folder))
 
 
@@ -205,6 +207,7 @@ def similar_profiles_of(latest: DataFrame, profiles: DataFrame, k: int = 10) ->
 
 
 def similar_backtest_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten back-test profiles nearest to each latest forward profile."""
     profiles = market_phase_profiles_quarterly(spark, folder)
     return similar_profiles_of(latest_profile_of(profiles), profiles)
 

@@ -120,10 +120,12 @@ def strategy_reviews_of(responses: DataFrame) -> DataFrame:
 
 
 def drift_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed drift reviews from raw model answers."""
     return drift_reviews_of(RawTables(spark, folder).review_responses)
 
 
 def strategy_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed strategy reviews from raw model answers."""
     return strategy_reviews_of(RawTables(spark, folder).review_responses)
 
 

@@ -34,6 +34,7 @@ def active_symbols_of(facts: FactSet) -> DataFrame:
 
 
 def active_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """(version, symbol) pairs a nightly run processes."""
     return active_symbols_of(FactSet.stored_of(spark, folder))
 
 

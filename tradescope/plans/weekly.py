@@ -125,31 +125,37 @@ def weekly_pattern_rankings_of(exits, setups, regimes, diagnostics) -> DataFrame
 
 
 def weekly_confluence_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results grouped by the six setup confluence flags, ranked."""
     f = FactSet.stored_of(spark, folder)
     return ranked(confluence_patterns(week_exits(f.exits), f.setups))
 
 
 def weekly_session_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results grouped by setup session, ranked."""
     f = FactSet.stored_of(spark, folder)
     return ranked(session_patterns(week_exits(f.exits), f.setups))
 
 
 def weekly_hour_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results grouped by setup hour, ranked."""
     f = FactSet.stored_of(spark, folder)
     return ranked(hour_patterns(week_exits(f.exits), f.setups))
 
 
 def weekly_regime_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results grouped by six regime flags, ranked."""
     f = FactSet.stored_of(spark, folder)
     return ranked(regime_patterns(week_exits(f.exits), f.regimes))
 
 
 def weekly_execution_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results grouped by execution reason, ranked."""
     f = FactSet.stored_of(spark, folder)
     return ranked(execution_patterns(week_exits(f.exits), f.diagnostics))
 
 
 def weekly_pattern_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """All five weekly pattern families together, each ranked within its family."""
     f = FactSet.stored_of(spark, folder)
     return weekly_pattern_rankings_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
@@ -184,6 +190,7 @@ def weekly_trade_examples_of(exits, setups, regimes, diagnostics, per_group: int
 
 
 def weekly_trade_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best winners and 20 worst losers of each symbol-week, enriched."""
     f = FactSet.stored_of(spark, folder)
     return weekly_trade_examples_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
