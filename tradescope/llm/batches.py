@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 ROWS_PER_SLICE = 512
+_sent_to: set[str] = set()
+
+
+def send_package(context: SparkContext) -> None:
+    """Give this package to the Python workers, once per application, so that it need not be installed on them."""
+    if context.applicationId in _sent_to:
+        return
+    package = Path(__file__).resolve().parents[1]
+    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-"), package.name)
+    context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+    _sent_to.add(context.applicationId)
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Iterator[pa.RecordBatch]:
@@ -17,8 +32,10 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Ite
             yield batch.slice(start, rows)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
     """Apply ``work`` to every small batch of ``rows``, without a shuffle."""
+    send_package(rows.sparkSession.sparkContext)
+
     def run(batches):
         for piece in slices(batches):
             yield work(piece)

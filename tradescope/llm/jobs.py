@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, simhash
+from tradescope.llm import bpe, language, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def held_out(parts: int, part: int) -> str:
+    """SQL: true for the documents kept from training, one of ``parts`` shares by a checksum of the id."""
+    return f"coalesce(crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % {parts} = {part}, false)"
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier behind the toxicity jobs; a quarter of the documents is kept from training."""
+    return toxicity.train_on_table(docs, labels.where(f"NOT {held_out(4, 2)}"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and prediction of every document; held-out ones were not trained on."""
+    docs = read(spark, folder, "documents")
+    scores = toxicity.score_documents(docs, toxicity_model(docs, read(spark, folder, "labels")))
+    return scores.selectExpr("doc_id", f"{held_out(4, 2)} AS held_out", "score",
+                             f"CAST(score >= {toxicity.THRESHOLD}D AS INT) AS predicted")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text of every document."""
     coded = bpe.encode_and_decode(read(spark, folder, "documents"), bpe.tokenizer_path())
@@ -18,6 +36,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                             "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; held-out ones were not trained on."""
+    docs = read(spark, folder, "documents")
+    found = language.identify(docs, language.train_on_table(docs.where(f"NOT {held_out(5, 0)}")))
+    return found.selectExpr("doc_id", f"{held_out(5, 0)} AS held_out", "lang_pred", "score")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
