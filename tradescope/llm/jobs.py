@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, language, simhash, toxicity
+from tradescope.llm import bpe, decontaminate, language, linededup, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,6 +16,12 @@ def held_out(parts: int, part: int) -> str:
     return f"coalesce(crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % {parts} = {part}, false)"
 
 
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without later copies of repeated line runs, and how many characters that took away."""
+    docs = read(spark, folder, "documents").selectExpr("doc_id", "text", "length(text) AS length_before")
+    return linededup.drop_repeated_lines(docs).selectExpr("doc_id", "text", "length_before - length(text) AS removed_chars")
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The classifier behind the toxicity jobs; a quarter of the documents is kept from training."""
     return toxicity.train_on_table(docs, labels.where(f"NOT {held_out(4, 2)}"))
@@ -36,6 +42,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                             "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the benchmark items they hold."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; held-out ones were not trained on."""
     docs = read(spark, folder, "documents")
