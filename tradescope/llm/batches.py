@@ -32,12 +32,13 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Ite
             yield batch.slice(start, rows)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
+def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema,
+               size: int = ROWS_PER_SLICE) -> DataFrame:
     """Apply ``work`` to every small batch of ``rows``, without a shuffle."""
     send_package(rows.sparkSession.sparkContext)
 
     def run(batches):
-        for piece in slices(batches):
+        for piece in slices(batches, size):
             yield work(piece)
     return rows.mapInArrow(run, schema)
 

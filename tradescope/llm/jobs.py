@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, decontaminate, language, linededup, simhash, toxicity
+from tradescope.llm import bpe, decontaminate, language, linededup, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,6 +47,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return topk.top_products(read(spark, folder, "embeddings"), "vec_id % 50 = 0", 5)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; held-out ones were not trained on."""
     docs = read(spark, folder, "documents")
