@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, decontaminate, language, linededup, simhash, topk, toxicity
+from tradescope.llm import bpe, decontaminate, extraction, language, licenses, linededup, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,6 +16,11 @@ def held_out(parts: int, part: int) -> str:
     return f"coalesce(crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % {parts} = {part}, false)"
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract(read(spark, folder, "pages"))
+
+
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without later copies of repeated line runs, and how many characters that took away."""
     docs = read(spark, folder, "documents").selectExpr("doc_id", "text", "length(text) AS length_before")
@@ -42,6 +47,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                             "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License names, notices and texts in every document."""
+    return licenses.scan_documents(read(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the benchmark items they hold."""
     return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
