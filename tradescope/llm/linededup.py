@@ -109,12 +109,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     and columns are kept; ``n_chars``, where there is one, follows the new text.
     Missing texts and rows without a ``doc_id`` stay as they are.
     """
-    removed = repeated_lines(docs, min_words).toDF("_doc_id", "_text_id", "_removed")
-    joined = docs.join(removed, (F.col("doc_id").cast("long") == F.col("_doc_id"))
-                       & (F.xxhash64(F.col("text").cast("string")) == F.col("_text_id")), "left")
-    changed = {"text": F.expr("IF(_removed IS NULL, text, array_join("
-                              "filter(split(text, '\\n'), (l, i) -> NOT array_contains(_removed, i)), '\\n'))")}
+    # Columns are named by their table, as the documents may have any others.
+    removed = repeated_lines(docs, min_words)
+    text = docs["text"].cast("string")
+    kept = F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains(removed["removed"], number))
+    new_text = F.when(removed["removed"].isNull(), text).otherwise(F.array_join(kept, "\n"))
+    changed = {"text": new_text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(
-            F.length(changed["text"])).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+        changed["n_chars"] = F.when(removed["removed"].isNull(), docs["n_chars"]).otherwise(
+            F.length(new_text).cast(docs.schema["n_chars"].dataType))
+    same_text = (docs["doc_id"].cast("long") == removed["doc_id"]) & (F.xxhash64(text) == removed["text_id"])
+    return docs.join(removed, same_text, "left").select(
+        *(changed[name].alias(name) if name in changed else docs[name] for name in docs.columns))
