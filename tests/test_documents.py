@@ -10,7 +10,7 @@ from tradescope.plans.ingest import FactSet, current_exits_from
 
 
 def test_active_symbols_brute_force(spark, small_dir):
-    facts = FactSet.of(spark, small_dir)
+    facts = FactSet(spark, small_dir)
     got = {(r.strategy_version, r.symbol) for r in symbols.active_symbols(spark, small_dir).collect()}
     seen = set()
     for df in (facts.trade_events, facts.exit_messages()[0], facts.diagnostics, facts.regimes, facts.setups):
@@ -21,7 +21,7 @@ def test_active_symbols_brute_force(spark, small_dir):
 
 
 def test_refresh_keys_brute_force(spark, medium_dir):
-    accepted = FactSet.of(spark, medium_dir).exit_messages()[0]
+    accepted = FactSet(spark, medium_dir).exit_messages()[0]
     cutoff = dt.datetime(2026, 11, 1)
     got = {(r.symbol, r.report_date) for r in symbols.refresh_keys_of(accepted, cutoff).collect()}
     rows = accepted.select("ticket", "symbol", "test_type", "strategy_version", "exit_time",
@@ -43,7 +43,7 @@ def test_refresh_keys_brute_force(spark, medium_dir):
 
 
 def test_drift_documents_hold_their_evidence(spark, medium_dir):
-    facts = FactSet.of(spark, medium_dir)
+    facts = FactSet(spark, medium_dir)
     docs = context.drift_documents_of(facts, dt.datetime(2027, 1, 1)).collect()
     recent = {}
     for r in recent_trades_of(facts.exits, 100).collect():
@@ -61,7 +61,7 @@ def test_drift_documents_hold_their_evidence(spark, medium_dir):
 
 
 def test_prompts_carry_the_document(spark, small_dir):
-    facts = FactSet.of(spark, small_dir)
+    facts = FactSet(spark, small_dir)
     prompts = context.review_prompts_of(facts, dt.datetime(2027, 1, 1))
     row = prompts.filter(F.col("review_kind") == "STRATEGY").first()
     assert row.prompt.startswith(context.STRATEGY_REVIEW_INSTRUCTIONS)
@@ -71,27 +71,27 @@ def test_prompts_carry_the_document(spark, small_dir):
 
 
 def test_market_context_performance_matches(spark, medium_dir):
-    facts = FactSet.of(spark, medium_dir)
+    facts = FactSet(spark, medium_dir)
     ctx = context.market_context_of(facts, dt.datetime(2026, 12, 31)).collect()
     perf = {r.symbol: r for r in recent_performance_of(facts.exits, 50).collect()}
-    assert ctx
+    assert {r.symbol for r in ctx} == {r.symbol for r in facts.exits.select("symbol").distinct().collect()}
     for r in ctx:
         p = json.loads(r.performance)
         assert p["trades"] == perf[r.symbol].trades
-        assert json.loads(r.daily_report)["symbol"] == r.symbol
+        assert all(doc is None or json.loads(doc)["symbol"] == r.symbol for doc in (r.daily_report, r.regime))
         assert set(json.loads(r.execution)) == {"avg_spread", "max_spread", "spread_spikes", "execution_errors"}
     assert spark_rows(facts.exits.select("symbol").distinct().limit(0)) == []
 
 
 def test_market_analysis_prompt_is_json_after_template(spark, medium_dir):
-    facts = FactSet.of(spark, medium_dir)
+    facts = FactSet(spark, medium_dir)
     rows = context.review_prompts_of(facts, dt.datetime(2027, 1, 1)) \
         .filter(F.col("review_kind") == "MARKET_ANALYSIS").collect()
     assert rows
     for r in rows:
         doc = json.loads(r.prompt[len(context.MARKET_ANALYSIS_INSTRUCTIONS):])
         assert set(doc) == {"performance", "regime", "daily_report", "execution"}
-        assert doc["daily_report"]["symbol"] == r.symbol
+        assert doc["daily_report"] is None or doc["daily_report"]["symbol"] == r.symbol
 
 
 def test_symbol_jobs_match_reference_sql(spark, medium_dir, duck_medium):

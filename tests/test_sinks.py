@@ -1,9 +1,10 @@
 import os
 
 from tests.compare import spark_rows
-from tradescope.plans import daily, nightly
+from tradescope.plans import daily, execution, nightly
 from tradescope.plans.ingest import FactSet
 from tradescope.sinks.tables import publish_together, published_paths, replace_by_key
+from tradescope.sources.tables import table_path
 
 SCHEMA = "report_date string, symbol string, v int"
 
@@ -39,21 +40,26 @@ def test_publish_together_switches_both_tables(spark, workdir):
     assert spark_rows(spark.read.parquet(first["a"])) == [("d1", "A", 1)]
 
 
-def test_nightly_run_writes_reports_and_is_repeatable(spark, medium_dir, workdir):
-    facts = FactSet.of(spark, medium_dir)
-    out = os.path.join(workdir, "night")
-    cutoff = "2026-12-01 00:00:00"
-    paths = nightly.run_nightly(spark, facts, out, cutoff=cutoff)
-    stored_df = spark.read.parquet(paths["daily_reports"])
-    stored = spark_rows(stored_df)
-    assert len(stored) > 0
-    full = daily.daily_report(spark, medium_dir)
-    cols = [c for c in full.columns if c != "report_date"]
-    want = spark_rows(full.join(stored_df.select("symbol", "report_date"), ["symbol", "report_date"]).select(*cols))
-    assert spark_rows(stored_df.select(*cols)) == want
-    nightly.run_nightly(spark, facts, out, cutoff=cutoff)
-    assert spark_rows(spark.read.parquet(paths["daily_reports"])) == stored
-    assert spark.read.parquet(paths["drift_alerts"]).select("alert_id").distinct().count() > 0
+def test_nightly_run_makes_up_for_missed_nights_and_is_repeatable(spark, small_dir, workdir):
+    early, out = os.path.join(workdir, "early"), os.path.join(workdir, "night")
+    for name in ("trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics", "sl_tp_changes",
+                 "trade_event_posts"):
+        raw = spark.read.parquet(table_path(small_dir, name))
+        raw.filter("received_at < '2026-10-01'").write.parquet(table_path(early, name))
+    spark.read.parquet(table_path(small_dir, "watchlist")).write.parquet(table_path(early, "watchlist"))
+    nightly.run_nightly(spark, FactSet(spark, early), out)
+    # Months later: the second run covers all days since the first.
+    paths = nightly.run_nightly(spark, FactSet(spark, small_dir), out)
+    full = daily.daily_report(spark, small_dir)
+    stored = {name: spark_rows(spark.read.parquet(paths[name]))
+              for name in ("daily_reports", "execution_rankings", "drift_alerts", "review_requests", "runs")}
+    assert spark_rows(spark.read.parquet(paths["daily_reports"]).select(*full.columns)) == spark_rows(full)
+    ranking = execution.execution_reason_ranking(spark, small_dir)
+    assert spark_rows(spark.read.parquet(paths["execution_rankings"]).select(*ranking.columns)) == spark_rows(ranking)
+    alerts = spark.read.parquet(paths["drift_alerts"])
+    assert alerts.count() == alerts.select("alert_id").distinct().count() > 0
+    nightly.run_nightly(spark, FactSet(spark, small_dir), out)
+    assert {name: spark_rows(spark.read.parquet(paths[name])) for name in stored} == stored
 
 
 def test_ingest_rerun_and_split_input_leave_the_same_tables(spark, small_dir, workdir):
@@ -64,7 +70,7 @@ def test_ingest_rerun_and_split_input_leave_the_same_tables(spark, small_dir, wo
     run_ingest(spark, small_dir, out)
     again = {n: spark_rows(spark.read.parquet(p)) for n, p in paths.items()}
     assert first == again
-    facts = FactSet.of(spark, small_dir)
+    facts = FactSet(spark, small_dir)
     stored_exits = spark.read.parquet(paths["exits"]).select(*facts.exits.columns)
     assert spark_rows(stored_exits) == spark_rows(facts.exits)
     stored_setups = spark.read.parquet(paths["setups"]).select(*facts.setups.columns)
@@ -96,7 +102,7 @@ def test_reports_from_ingested_tables_match(spark, small_dir, workdir):
     out = os.path.join(workdir, "facts")
     run_ingest(spark, small_dir, out)
     stored = FactSet.from_ingested(spark, small_dir, out)
-    raw = FactSet.of(spark, small_dir)
+    raw = FactSet(spark, small_dir)
     def args(f):
         return f.exits, f.setups, f.regimes, f.management, f.diagnostics
     assert spark_rows(daily.daily_report_of(*args(stored))) == spark_rows(daily.daily_report_of(*args(raw)))

@@ -13,34 +13,24 @@ from pyspark.sql import functions as F
 from tradescope.functions.rules import Rule, sql_string
 
 
-def error_sql(rules: list[Rule], record_rules: list[Rule] = ()) -> str:
-    """SQL for the names of the rules a row fails, in rule order.
-
-    ``record_rules`` are cross-field rules judged on a well-formed record only:
-    they are reported when every field rule passed.
-    """
-    def failed(rs):
-        checks = ", ".join(f"CASE WHEN NOT coalesce({cond}, false) THEN {sql_string(name)} END"
-                           for name, cond in rs)
-        return f"array_compact(array({checks}))"
-    if not record_rules:
-        return failed(rules)
-    return f"CASE WHEN size({failed(rules)}) > 0 THEN {failed(rules)} ELSE {failed(record_rules)} END"
+def error_sql(rules: list[Rule]) -> str:
+    """SQL for the names of the rules a row fails, in rule order."""
+    checks = ", ".join(f"CASE WHEN NOT coalesce({cond}, false) THEN {sql_string(name)} END" for name, cond in rules)
+    return f"array_compact(array({checks}))"
 
 
-def error_list(rules: list[Rule], record_rules: list[Rule] = ()) -> Column:
+def error_list(rules: list[Rule]) -> Column:
     """The failed-rule names as one compiled expression."""
-    return F.expr(error_sql(rules, record_rules))
+    return F.expr(error_sql(rules))
 
 
-def with_errors(df: DataFrame, rules: list[Rule], record_rules: list[Rule] = ()) -> DataFrame:
-    return df.withColumn("errors", error_list(rules, record_rules))
+def with_errors(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    return df.withColumn("errors", error_list(rules))
 
 
-def split_valid(df: DataFrame, rules: list[Rule],
-                record_rules: list[Rule] = ()) -> tuple[DataFrame, DataFrame]:
+def split_valid(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without ``errors``, rejected rows with ``errors``)."""
-    checked = with_errors(df, rules, record_rules)
+    checked = with_errors(df, rules)
     accepted = checked.filter(F.size("errors") == 0).drop("errors")
     rejected = checked.filter(F.size("errors") > 0)
     return accepted, rejected

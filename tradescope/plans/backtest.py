@@ -100,13 +100,16 @@ def import_exits(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     read = read_layout(parts, EXIT_LAYOUT)
     risk_valid = F.col("entry_price") != F.col("stop_loss")
     profit_r = F.round(F.col("profit_r"), 4).try_cast("decimal(20,4)")
-    read = read.withColumn("errors", F.when(risk_valid & profit_r.isNull() & (F.size("errors") == 0),
-                                            F.array(F.lit("profit_r"))).otherwise(F.col("errors")))
+    profit = F.round(F.col("profit"), 2).try_cast("decimal(18,2)")
+    # A value that its column can't hold is unreadable.
+    too_large = F.array_compact(F.array(F.when(profit.isNull(), F.lit("profit")),
+                                        F.when(risk_valid & profit_r.isNull(), F.lit("profit_r"))))
+    read = read.withColumn("errors", F.when(F.size("errors") == 0, too_large).otherwise(F.col("errors")))
     accepted, quarantine = _split(read, "backtest_exits")
     out = accepted.select(
         "file_name", "line_no", "ticket", "symbol", F.lit("BACKTEST").alias("test_type"), "strategy_version",
         "direction", "exit_time", "entry_price", "exit_price", "stop_loss",
-        F.round(F.col("profit"), 2).cast("decimal(18,2)").alias("profit"),
+        profit.alias("profit"),
         F.when(risk_valid, profit_r).alias("profit_r"), risk_valid.alias("risk_valid"),
         "exit_reason", "hit_tp", "hit_sl")
     return out, quarantine

@@ -31,7 +31,7 @@ def label_diagnostics(diagnostics: DataFrame) -> DataFrame:
 
 def execution_reason_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each diagnostic with its execution reason."""
-    return label_diagnostics(FactSet.stored_of(spark, folder).diagnostics)
+    return label_diagnostics(FactSet(spark, folder).diagnostics)
 
 
 def reason_counts(diagnostics: DataFrame) -> DataFrame:
@@ -83,17 +83,19 @@ def _finish_ranking(grouped: DataFrame, wins_col: str) -> DataFrame:
 
 def execution_reason_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Execution reasons ranked by how much they hurt each day's trades."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return execution_reason_ranking_of(f.exits, f.diagnostics)
 
 
 def latest_diagnostics(diagnostics: DataFrame) -> DataFrame:
     """Per trade key: its latest diagnostic (diagnostic_time, then msg_id) and
     how many diagnostics it has."""
-    keyed = diagnostics.filter(F.col("ticket").isNotNull())
-    latest = latest_per_key(keyed, S.KEY4, ["diagnostic_time", "msg_id"])
-    counts = keyed.groupBy(*S.KEY4).agg(F.count(F.lit(1)).alias("diagnostic_count"))
-    return latest.join(counts, S.KEY4, "inner")
+    rest = [c for c in diagnostics.columns if c not in S.KEY4]
+    order = ["diagnostic_time", "msg_id"]
+    row = F.struct(*order, *[c for c in rest if c not in order])
+    picked = (diagnostics.filter(F.col("ticket").isNotNull()).groupBy(*S.KEY4)
+              .agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("diagnostic_count")))
+    return picked.select(*S.KEY4, *[F.col("_row")[c].alias(c) for c in rest], "diagnostic_count")
 
 
 def execution_reason_ranking_per_trade_of(exits: DataFrame, diagnostics: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def execution_reason_ranking_per_trade_of(exits: DataFrame, diagnostics: DataFra
 
 def execution_reason_ranking_per_trade(spark: SparkSession, folder: str) -> DataFrame:
     """Execution-reason ranking counting each trade once, by its latest diagnostic."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return execution_reason_ranking_per_trade_of(f.exits, f.diagnostics)
 
 
@@ -147,7 +149,7 @@ def latest_diagnostic_instant(diagnostics: DataFrame):
 def execution_7day_summary(spark: SparkSession, folder: str, instant=None) -> DataFrame:
     """Seven-day execution figures per symbol. ``instant`` defaults to the
     newest diagnostic time in the data, i.e. the figures as of the last reading."""
-    diags = FactSet.stored_of(spark, folder).diagnostics
+    diags = FactSet(spark, folder).diagnostics
     t = instant if instant is not None else latest_diagnostic_instant(diags)
     return execution_summary_before(diags, t)
 
@@ -170,7 +172,7 @@ def execution_problem_breakdown_of(diagnostics: DataFrame, top: int = 20) -> Dat
 
 def execution_problem_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent forward/live diagnostic kinds per symbol and version."""
-    return execution_problem_breakdown_of(FactSet.stored_of(spark, folder).diagnostics)
+    return execution_problem_breakdown_of(FactSet(spark, folder).diagnostics)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

@@ -217,7 +217,7 @@ def upsert_exits(existing: DataFrame | None, accepted: DataFrame) -> DataFrame:
 # --- setup checks: insert-if-absent, first arrival wins ---------------------
 
 def validate_setups(checks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = split_valid(checks.select(*S.SETUP_COLUMNS), setup_rules(), setup_record_rules())
+    accepted, rejected = split_valid(checks.select(*S.SETUP_COLUMNS), setup_rules() + setup_record_rules())
     accepted = accepted.withColumn("ticket", F.nullif(F.col("ticket"), F.lit(-1).cast("long")))
     return accepted, quarantine_rows(one_per_id(rejected), "setup_checks", S.SETUP_COLUMNS)
 
@@ -231,16 +231,6 @@ def first_setups_from(accepted: DataFrame) -> DataFrame:
     return first.unionByName(untaken).select(*S.SETUP_COLUMNS)
 
 
-def insert_if_absent_setups(existing: DataFrame | None, accepted: DataFrame) -> DataFrame:
-    """Merge new setups into a stored setups table, first arrival winning.
-
-    The stored rows keep their (received_at, msg_id), so a late resend that
-    arrives with an earlier stamp still loses to nothing it should not.
-    """
-    both = accepted if existing is None else existing.select(*S.SETUP_COLUMNS).unionByName(accepted.select(*S.SETUP_COLUMNS))
-    return first_setups_from(both)
-
-
 # --- append-only facts -------------------------------------------------------
 
 def validate_regimes(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -289,96 +279,40 @@ def validate_snapshots(snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- the fact set of one folder -----------------------------------------------
 
-def _fingerprint(spark: SparkSession, folder: str) -> tuple:
-    """(path, length, modification time) of every file below ``folder``'s raw
-    tables, so reused plans are dropped as soon as any raw file changes."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return ()
-    files = fs.listFiles(path, True)
-    seen = []
-    while files.hasNext():
-        st = files.next()
-        seen.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(seen))
-
-
 class FactSet:
     """Validated facts of one raw folder, built lazily and shared within a job.
 
-    ``FactSet.of`` returns the same instance for the same session and folder
-    as long as the folder's files are unchanged, so jobs run one after another
-    share the (lazy, uncached) plans of the validated facts instead of
-    rebuilding them.
+    Only the tables that a job asks for are read. Nothing is kept between jobs;
+    a job whose many branches read the same facts stores them first (``stored``).
     """
 
-    _shared: dict = {}
-    _SHARED_LIMIT = 16
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.raw = RawTables(spark, folder)
         self._memo: dict[str, object] = {}
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "FactSet":
-        key = (id(spark), spark.sparkContext.applicationId, folder)
-        stamp = _fingerprint(spark, folder)
-        hit = cls._shared.get(key)
-        if hit is not None and hit[0] == stamp:
-            return hit[1]
-        facts = cls(spark, folder)
-        cls._remember(key, (stamp, facts))
-        return facts
-
-    @classmethod
-    def _remember(cls, key, value) -> None:
-        """Keep at most a few folders' plans; the oldest entry goes first."""
-        cls._shared.pop(key, None)
-        cls._shared[key] = value
-        while len(cls._shared) > cls._SHARED_LIMIT:
-            cls._shared.pop(next(iter(cls._shared)))
-
     @classmethod
     def from_ingested(cls, spark: SparkSession, raw_folder: str, ingested: str) -> "FactSet":
         """Facts read from the tables ``run_ingest`` keeps below ``ingested``
         (the production path: ingest merges new messages nightly, reports
         read the merged tables). ``raw_folder`` still serves the raw tables
         reports read directly, such as the watchlist."""
-        facts = cls(spark, raw_folder)
-        read = {name: spark.read.parquet(f"{ingested}/{name}") for name in
-                ("exits", "setups", "regimes", "diagnostics", "management", "snapshots", "trade_events")}
-        exits = read["exits"].select(*S.EXIT_COLUMNS)
-        facts._memo.update({
-            "exit_messages": (exits, exits.limit(0)), "exits": exits,
-            "setups": read["setups"].select(*S.SETUP_COLUMNS),
-            "regime_messages": (read["regimes"].select(*S.REGIME_COLUMNS), exits.limit(0)),
-            "diagnostic_messages": (read["diagnostics"].select(*S.DIAGNOSTIC_COLUMNS), exits.limit(0)),
-            "management_messages": (read["management"].select(*S.MANAGEMENT_COLUMNS), exits.limit(0)),
-            "snapshot_messages": (read["snapshots"].select(*S.SNAPSHOT_COLUMNS), exits.limit(0)),
-            "trade_event_messages": (read["trade_events"].select(*S.TRADE_EVENT_COLUMNS), exits.limit(0)),
-        })
-        return facts
-
-    @classmethod
-    def stored_of(cls, spark: SparkSession, folder: str) -> "FactSet":
-        """The validated facts of ``folder`` written once per session (below
-        the shared checkpoint folder) and read back by every report.
-
-        Reports then scan stored, deduplicated facts instead of re-validating
-        raw messages each time. The stored copy is replaced as soon as any raw
-        file of the folder changes.
-        """
-        from tradescope.session import scratch_dir
-        key = ("stored", id(spark), spark.sparkContext.applicationId, folder)
-        stamp = _fingerprint(spark, folder)
-        hit = cls._shared.get(key)
-        if hit is not None and hit[0] == stamp:
-            return hit[1]
-        facts = cls.of(spark, folder).stored(scratch_dir(spark, "facts"))
-        cls._remember(key, (stamp, facts))
+        facts, raw = cls(spark, raw_folder), cls(spark, raw_folder)
+
+        def stored(name: str, columns: list[str], like: DataFrame) -> DataFrame:
+            # With the schema given, folder keys such as version '1.10' stay text.
+            return spark.read.schema(like.select(*columns).schema).parquet(f"{ingested}/{name}").select(*columns)
+
+        facts._memo["exits"] = stored("exits", S.EXIT_COLUMNS, raw.exits)
+        facts._memo["setups"] = stored("setups", S.SETUP_COLUMNS, raw.setups)
+        facts._memo["exit_messages"] = (facts._memo["exits"], None)
+        for name, memo, columns, like in (
+                ("regimes", "regime_messages", S.REGIME_COLUMNS, raw.regimes),
+                ("diagnostics", "diagnostic_messages", S.DIAGNOSTIC_COLUMNS, raw.diagnostics),
+                ("management", "management_messages", S.MANAGEMENT_COLUMNS, raw.management),
+                ("snapshots", "snapshot_messages", S.SNAPSHOT_COLUMNS, raw.snapshots),
+                ("trade_events", "trade_event_messages", S.TRADE_EVENT_COLUMNS, raw.trade_events)):
+            facts._memo[memo] = (stored(name, columns, like), None)
         return facts
 
     def _get(self, name, build):
@@ -483,37 +417,37 @@ class FactSet:
 
 def ingest_trade_exits(spark: SparkSession, folder: str) -> DataFrame:
     """Current exits of the folder's posted exits (validated, last arrival per key)."""
-    return FactSet.of(spark, folder).exits
+    return FactSet(spark, folder).exits
 
 
 def ingest_setup_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Validated setups, ticket -1 as NULL, the first arrival per trade key."""
-    return FactSet.of(spark, folder).setups
+    return FactSet(spark, folder).setups
 
 
 def ingest_regime_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Validated regime readings, ticket -1 as NULL; every reading kept."""
-    return FactSet.of(spark, folder).regimes
+    return FactSet(spark, folder).regimes
 
 
 def ingest_execution_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Validated order diagnostics, each message once."""
-    return FactSet.of(spark, folder).diagnostics
+    return FactSet(spark, folder).diagnostics
 
 
 def ingest_sl_tp_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Validated stop-loss / take-profit changes."""
-    return FactSet.of(spark, folder).management
+    return FactSet(spark, folder).management
 
 
 def ingest_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Validated snapshots with a timestamp read from the time text where readable."""
-    return FactSet.of(spark, folder).snapshots
+    return FactSet(spark, folder).snapshots
 
 
 def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
     """Open/close events parsed from JSON bodies with strict JSON types."""
-    return FactSet.of(spark, folder).trade_events
+    return FactSet(spark, folder).trade_events
 
 
 def run_ingest(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
@@ -524,7 +458,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     input leaves every stored row as a single run over all input would.
     """
     from tradescope.sinks.tables import append_once, merge_by_order
-    facts = FactSet.of(spark, folder)
+    facts = FactSet(spark, folder)
     day = F.to_date
     paths = {name: f"{out}/{name}" for name in
              ("exits", "setups", "regimes", "diagnostics", "management", "snapshots", "trade_events", "quarantine")}
@@ -557,12 +491,12 @@ def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected message once: source table, msg_id, arrival, failed
     rules and the payload as received, for inspection and replay."""
-    return FactSet.of(spark, folder).quarantine()
+    return FactSet(spark, folder).quarantine()
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per source table and failed rule."""
-    return quarantine_summary_of(FactSet.of(spark, folder).quarantine())
+    return quarantine_summary_of(FactSet(spark, folder).quarantine())
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

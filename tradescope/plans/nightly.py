@@ -1,86 +1,107 @@
 """The nightly batch: refresh reports touched by new exits, publish weekly
-rankings and examples together, store the rolling forward profile, append
-drift alerts, and queue review requests (prompt texts) for the model reviewer.
+rankings and examples together, store profiles, record drift alerts, and queue
+review requests (prompt texts) for the model reviewer.
 
 Everything is one set-based pass over all symbols and versions; nothing loops
-over symbols on the driver. Results land under one output folder:
+over symbols on the driver. A run takes up where the last finished one ended, so
+a missed night is made up for, and the first run covers every day. Results land
+under one output folder:
 
-* ``daily_reports`` partitioned by report_date, replaced by (report_date, symbol);
+* ``daily_reports`` and ``execution_rankings`` by report date, replaced by (report_date, symbol);
 * ``weekly`` versions of rankings and examples with a manifest (published together);
-* ``profiles`` partitioned by profile_end, replaced by profile key;
-* ``drift_alerts`` appended, one row per checked pair with its alert id;
-* ``review_requests`` appended prompts (drift reviews of flagged alerts, strategy reviews).
+* ``profiles`` (rolling) and ``quarterly_profiles`` by profile_end, replaced by profile key;
+* ``drift_alerts`` and ``review_requests`` by run; repeating a run replaces its rows;
+* ``runs``: up to which arrival each finished run got.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.plans.context import review_prompts_of
 from tradescope.plans.daily import daily_report_of
 from tradescope.plans.drift import as_alerts, drift_check_of
+from tradescope.plans.execution import execution_reason_ranking_of
 from tradescope.plans.ingest import FactSet
-from tradescope.plans.profiles import PROFILE_KEY, latest_forward_exit_date, rolling_forward_profile_of
-from tradescope.plans.symbols import active_symbols_of, previous_run_cutoff, refresh_keys_of
+from tradescope.plans.profiles import (PROFILE_KEY, latest_forward_exit_date, market_phase_profiles_quarterly_of,
+                                       quarterly_requests, rolling_forward_profile_of)
+from tradescope.plans.symbols import active_symbols_of, refresh_keys_of
 from tradescope.plans.weekly import week_ending, weekly_pattern_rankings_of, weekly_trade_examples_of
-from tradescope.session import scratch_dir
-from tradescope.sinks.tables import append, publish_together, published_paths, replace_by_key
+from tradescope.session import materialize, scratch_dir
+from tradescope.sinks.tables import exists, publish_together, published_paths, replace_by_key, replace_run
 
 PATTERN_KEY = ["report_date", "symbol"]
 
 
-def run_nightly(spark: SparkSession, facts: FactSet, out: str, cutoff=None, as_of=None,
-                store_facts: bool = True) -> dict[str, str]:
+def last_finished_arrival(spark: SparkSession, out: str):
+    """Up to which arrival the finished runs got; the beginning of time before the first."""
+    stored = None
+    if exists(spark, f"{out}/runs"):
+        stored = spark.read.parquet(f"{out}/runs").agg(F.max("received_until")).first()[0]
+    return stored or dt.datetime(1, 1, 1)
+
+
+def run_nightly(spark: SparkSession, facts: FactSet, out: str, as_of=None) -> dict[str, str]:
     """Run the nightly chain into ``out``; returns the written table paths.
 
-    The validated facts (unless ``facts`` already reads stored tables, then
-    pass ``store_facts=False``) and the run's symbol list are written first
-    (below ``out/facts`` and ``out/active_symbols``) and every report reads
-    them back, so validation and dedupe run once per night.
+    The validated facts are stored first, in the shared checkpoint folder, and
+    every report reads them back, so validation and dedupe run once per night.
     """
-    if store_facts:
-        facts = facts.stored(f"{out}/facts")
+    facts = facts.stored(scratch_dir(spark, "nightly-facts"))
     active_symbols_of(facts).write.mode("overwrite").parquet(f"{out}/active_symbols")
-    active = spark.read.parquet(f"{out}/active_symbols").select("symbol").distinct()
-    accepted = facts.exit_messages()[0]
-    c = cutoff if cutoff is not None else previous_run_cutoff(accepted)
-    d = as_of if as_of is not None else latest_forward_exit_date(facts.exits)
-    exits = facts.exits.join(active, "symbol", "left_semi")
-
-    # Daily reports of every day touched by late or corrected exits.
-    keys = refresh_keys_of(accepted, c)
+    accepted, exits = facts.exit_messages()[0], facts.exits
+    since = last_finished_arrival(spark, out)
+    until = accepted.agg(F.max("received_at")).first()[0] or since
+    run_id = until.strftime("%Y%m%dT%H%M%S%f")
+    d = as_of if as_of is not None else latest_forward_exit_date(exits)
+
+    # Reports and execution rankings of every day touched by new or corrected exits.
+    keys = materialize(refresh_keys_of(accepted, since))
     reports = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics,
                               requested=keys)
     replace_by_key(spark, reports, f"{out}/daily_reports", PATTERN_KEY, "report_date", cleared=keys)
+    day_exits = _exits_within(exits, keys, F.to_date("exit_time"))
+    replace_by_key(spark, execution_reason_ranking_of(day_exits, facts.diagnostics), f"{out}/execution_rankings",
+                   PATTERN_KEY, "report_date", cleared=keys)
 
     # Weekly rankings and examples of the weeks those days fall in, published together.
     # Only the exits of touched weeks are ranked; untouched weeks keep their rows.
-    weeks = keys.select("symbol", week_ending(F.col("report_date")).alias("_week")).distinct()
-    week_exits = (exits.withColumn("_week", week_ending(F.to_date("exit_time")))
-                  .join(weeks, ["symbol", "_week"], "left_semi").drop("_week"))
+    weeks = keys.select("symbol", week_ending(F.col("report_date")).alias("report_date")).distinct()
+    week_exits = _exits_within(exits, weeks, week_ending(F.to_date("exit_time")))
     rankings = weekly_pattern_rankings_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, f"{out}/weekly", {"rankings": rankings, "examples": examples},
-                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY},
-                     cleared=weeks.withColumnRenamed("_week", "report_date"))
-
-    # 31-day forward profile ending on the run date.
+                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY}, cleared=weeks)
+
+    # Profiles of the touched quarters, and the 31-day forward profile ending on the run date.
+    quarters = keys.select("symbol", F.trunc("report_date", "quarter").alias("report_date")).distinct()
+    quarter_exits = _exits_within(exits, quarters, F.trunc(F.to_date("exit_time"), "quarter"))
+    replace_by_key(spark, market_phase_profiles_quarterly_of(quarter_exits, facts.setups, facts.regimes, facts.diagnostics),
+                   f"{out}/quarterly_profiles", PROFILE_KEY, "profile_end",
+                   cleared=quarterly_requests(quarter_exits).select(*PROFILE_KEY).distinct())
     profile = rolling_forward_profile_of(exits, facts.setups, facts.regimes, facts.diagnostics, d)
     replace_by_key(spark, profile, f"{out}/profiles", PROFILE_KEY, "profile_end")
 
-    # Drift alerts and the review requests for the model reviewer.
-    checked_at = exits.select(F.max("exit_time")).scalar()
-    append(as_alerts(drift_check_of(exits), checked_at), f"{out}/drift_alerts")
-    append(review_prompts_of(facts, checked_at), f"{out}/review_requests")
-    paths = {"active_symbols": f"{out}/active_symbols",
-             "daily_reports": f"{out}/daily_reports", "profiles": f"{out}/profiles",
-             "drift_alerts": f"{out}/drift_alerts", "review_requests": f"{out}/review_requests"}
+    # Drift alerts and the review requests for the model reviewer, stamped with the newest arrival.
+    replace_run(as_alerts(drift_check_of(exits), until), f"{out}/drift_alerts", run_id)
+    replace_run(review_prompts_of(facts, until), f"{out}/review_requests", run_id)
+    replace_run(spark.createDataFrame([(until,)], "received_until timestamp"), f"{out}/runs", run_id)
+    paths = {name: f"{out}/{name}" for name in ("active_symbols", "daily_reports", "execution_rankings", "profiles",
+                                                "quarterly_profiles", "drift_alerts", "review_requests", "runs")}
     paths.update({f"weekly_{k}": v for k, v in (published_paths(spark, f"{out}/weekly") or {}).items()})
     return paths
 
 
+def _exits_within(exits: DataFrame, keys: DataFrame, period: Column) -> DataFrame:
+    """Exits whose symbol and period are among ``keys`` (symbol, report_date)."""
+    return (exits.withColumn("_period", period)
+            .join(keys.selectExpr("symbol", "report_date AS _period"), ["symbol", "_period"], "left_semi").drop("_period"))
+
+
 def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in sorted(paths.items()):
@@ -100,7 +121,7 @@ def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def nightly_review_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly chain into a fresh folder below the shared checkpoint
     folder and report how many rows each output table holds."""
-    paths = run_nightly(spark, FactSet.stored_of(spark, folder), scratch_dir(spark, "nightly"), store_facts=False)
+    paths = run_nightly(spark, FactSet(spark, folder), scratch_dir(spark, "nightly"))
     return _table_counts(spark, paths)
 
 
@@ -108,7 +129,7 @@ def weekly_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all weekly rankings and examples as one version and report,
     per table and (symbol, week), the rows that readers now see."""
     root = scratch_dir(spark, "weekly")
-    facts = FactSet.stored_of(spark, folder)
+    facts = FactSet(spark, folder).stored(scratch_dir(spark, "facts"), ("exits", "setups", "regimes", "diagnostics"))
     rankings = weekly_pattern_rankings_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, root, {"rankings": rankings, "examples": examples},

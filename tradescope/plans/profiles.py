@@ -83,7 +83,7 @@ def build_profiles(requested: DataFrame, setups: DataFrame, regimes: DataFrame,
     rows = s * r * d
     p = F.col("profit")
     weighted = star.select(
-        *PROFILE_KEY, "ticket", p.alias("profit"),
+        *PROFILE_KEY, p.alias("profit"),
         rows.alias("_rows"),
         (p * rows).alias("_p"), (F.col("profit_r") * rows).alias("_pr"),
         *[(_z(f"_{name}") * s * d).alias(f"_{name}") for name, _ in RATIO_FLAGS],
@@ -96,8 +96,7 @@ def build_profiles(requested: DataFrame, setups: DataFrame, regimes: DataFrame,
     sums = ["_rows", *[f"_{n}" for n, _ in RATIO_FLAGS], "_atr_sum", "_atr_n", "_ma_sum", "_ma_n",
             "_vol_sum", "_vol_n", "_spread_sum", "_spread_n", "_slip_sum", "_slip_n", "_p", "_pr"]
     grouped = (weighted.groupBy(*PROFILE_KEY)
-               .agg(F.count_distinct("ticket").alias("_trades"),
-                    F.count_distinct(F.when(F.col("profit") > 0, F.col("ticket"))).alias("_win_tickets"),
+               .agg(F.count(F.lit(1)).alias("_trades"),
                     *[F.sum(c).alias(c) for c in sums],
                     F.sum(F.when(F.col("_p") > 0, F.col("_p"))).alias("_gw"),
                     F.sum(F.when(F.col("_p") < 0, F.col("_p"))).alias("_gl"),
@@ -115,7 +114,7 @@ def build_profiles(requested: DataFrame, setups: DataFrame, regimes: DataFrame,
         _avg_or_zero(F.col("_vol_sum"), F.col("_vol_n")).alias("avg_volume_ratio"),
         _avg_or_zero(F.col("_spread_sum"), F.col("_spread_n")).alias("avg_spread"),
         _avg_or_zero(F.col("_slip_sum"), F.col("_slip_n")).alias("avg_slippage"),
-        M.percent("_win_tickets", "_trades").alias("winrate"),
+        M.percent("_nw", "_trades").alias("winrate"),
         M.profit_factor("_gw", "_gl", F.col("_nw") > 0, F.col("_nl") > 0).alias("profit_factor"),
         F.col("_p").cast("decimal(28,2)").alias("total_profit"),
         M.mean("_p", "_rows").alias("avg_profit"),
@@ -139,7 +138,7 @@ def market_phase_profiles_quarterly_of(exits, setups, regimes, diagnostics) -> D
 
 def market_phase_profiles_quarterly(spark: SparkSession, folder: str) -> DataFrame:
     """Market-phase profile per symbol, quarter, test type and version."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return market_phase_profiles_quarterly_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
 
@@ -162,7 +161,7 @@ def rolling_forward_profile_of(exits, setups, regimes, diagnostics, as_of) -> Da
 
 def rolling_forward_profile(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """31-day forward profile ending ``as_of`` (default: the newest forward exit date)."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     d = as_of if as_of is not None else latest_forward_exit_date(f.exits)
     return rolling_forward_profile_of(f.exits, f.setups, f.regimes, f.diagnostics, d)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope.functions.json import one_object_sql
 from tradescope.sources.tables import RawTables
 
 # Defaults and fallback texts of a drift review.
@@ -58,9 +59,9 @@ def _parsed(responses: DataFrame, kind: str, fields: dict[str, str]) -> DataFram
     ``inline`` keeps later expressions from re-parsing it)."""
     reads = ", ".join(f"'{name}', {expr}" for name, expr in fields.items())
     return (responses.filter(F.col("review_kind") == kind)
-            .select("*", F.expr("try_parse_json(body)").alias("_v"))
+            .select("*", F.expr(one_object_sql("body")).alias("_v"))
             .select("*", F.expr("inline(array(named_struct('parsed', "
-                                "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false), " + reads + ")))")))
+                                "_v IS NOT NULL, " + reads + ")))")))
 
 
 def drift_reviews_of(responses: DataFrame) -> DataFrame:

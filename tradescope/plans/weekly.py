@@ -51,8 +51,9 @@ def pattern_text(pairs: list[tuple[str, str]]) -> Column:
     return F.concat(*parts)
 
 
-def _weighted(joined: DataFrame, analysis_type: str, name: Column, distinct_tickets: bool = False) -> DataFrame:
-    """Figures per (symbol, week, pattern) over rows weighted by ``_w``."""
+def _weighted(joined: DataFrame, patterns: dict[str, Column], distinct_tickets: bool = False) -> DataFrame:
+    """Figures per (symbol, week, pattern) over rows weighted by ``_w``, for
+    each family of ``patterns``; all families come from the one joined input."""
     p, r, w = F.col("profit"), F.col("profit_r"), F.col("_w")
     if distinct_tickets:
         counts = [F.count_distinct("ticket").alias("_trades"),
@@ -62,11 +63,13 @@ def _weighted(joined: DataFrame, analysis_type: str, name: Column, distinct_tick
         counts = [F.sum(w).alias("_trades"),
                   F.coalesce(F.sum(F.when(p > 0, w)), F.lit(0)).alias("_winners"),
                   F.coalesce(F.sum(F.when(p < 0, w)), F.lit(0)).alias("_losers")]
-    grouped = (joined.withColumn("pattern_name", name)
-               .groupBy(*WEEK_KEY, "pattern_name")
+    named = F.array(*[F.struct(F.lit(family).alias("analysis_type"), name.alias("pattern_name"))
+                      for family, name in patterns.items()])
+    grouped = (joined.select("*", F.inline(named))
+               .groupBy(*WEEK_KEY, "analysis_type", "pattern_name")
                .agg(*counts, F.sum(w).alias("_rows"), F.sum(p * w).alias("_sum"), F.sum(r * w).alias("_sum_r")))
     return grouped.select(
-        *WEEK_KEY, F.lit(analysis_type).alias("analysis_type"), "pattern_name",
+        *WEEK_KEY, "analysis_type", "pattern_name",
         F.lit(None).cast("string").alias("pattern_value"),
         F.col("_trades").cast("int").alias("trades"),
         F.col("_winners").cast("int").alias("winners"),
@@ -83,80 +86,71 @@ def ranked(patterns: DataFrame) -> DataFrame:
     return patterns.withColumn("rank", F.rank().over(w)).select(*PATTERN_COLUMNS)
 
 
-def _with_setups(weeks: DataFrame, setups: DataFrame) -> DataFrame:
-    side = setups.filter(F.col("ticket").isNotNull()).select(
-        *S.KEY4, "session", "hour", *[c for _, c in CONFLUENCE_FLAGS])
-    return weeks.join(side, S.KEY4, "inner").withColumn("_w", F.lit(1))
-
-
-def confluence_patterns(weeks: DataFrame, setups: DataFrame) -> DataFrame:
-    return _weighted(_with_setups(weeks, setups), "CONFLUENCE_COMBO", pattern_text(CONFLUENCE_FLAGS))
+SETUP_PATTERNS = ("CONFLUENCE_COMBO", "SESSION", "HOUR")
 
 
-def session_patterns(weeks: DataFrame, setups: DataFrame) -> DataFrame:
-    return _weighted(_with_setups(weeks, setups), "SESSION", F.col("session"))
-
-
-def hour_patterns(weeks: DataFrame, setups: DataFrame) -> DataFrame:
-    return _weighted(_with_setups(weeks, setups), "HOUR", F.col("hour").cast("string"))
+def setup_patterns(weeks: DataFrame, setups: DataFrame, *families: str) -> DataFrame:
+    """The given families among SETUP_PATTERNS, all from one join of trades with their setups."""
+    names = {"CONFLUENCE_COMBO": pattern_text(CONFLUENCE_FLAGS), "SESSION": F.col("session"),
+             "HOUR": F.col("hour").cast("string")}
+    side = setups.filter(F.col("ticket").isNotNull()).select(
+        *S.KEY4, "session", "hour", *[c for _, c in CONFLUENCE_FLAGS])
+    joined = weeks.join(side, S.KEY4, "inner").withColumn("_w", F.lit(1))
+    return _weighted(joined, {family: names[family] for family in families})
 
 
 def regime_patterns(weeks: DataFrame, regimes: DataFrame) -> DataFrame:
     flags = [c for _, c in REGIME_FLAGS]
     combos = (regimes.filter(F.col("ticket").isNotNull())
               .groupBy(*S.KEY4, *flags).agg(F.count(F.lit(1)).alias("_w")))
-    return _weighted(weeks.join(combos, S.KEY4, "inner"), "REGIME", pattern_text(REGIME_FLAGS))
+    return _weighted(weeks.join(combos, S.KEY4, "inner"), {"REGIME": pattern_text(REGIME_FLAGS)})
 
 
 def execution_patterns(weeks: DataFrame, diagnostics: DataFrame) -> DataFrame:
     joined = weeks.join(reason_counts(diagnostics), S.KEY4, "inner")
-    return _weighted(joined, "EXECUTION", F.col("execution_reason"), distinct_tickets=True)
+    return _weighted(joined, {"EXECUTION": F.col("execution_reason")}, distinct_tickets=True)
 
 
 def weekly_pattern_rankings_of(exits, setups, regimes, diagnostics) -> DataFrame:
     weeks = week_exits(exits)
-    families = [confluence_patterns(weeks, setups), session_patterns(weeks, setups),
-                hour_patterns(weeks, setups), regime_patterns(weeks, regimes),
-                execution_patterns(weeks, diagnostics)]
-    out = families[0]
-    for fam in families[1:]:
-        out = out.unionByName(fam)
-    return ranked(out)
+    return ranked(setup_patterns(weeks, setups, *SETUP_PATTERNS)
+                  .unionByName(regime_patterns(weeks, regimes))
+                  .unionByName(execution_patterns(weeks, diagnostics)))
 
 
 def weekly_confluence_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly results grouped by the six setup confluence flags, ranked."""
-    f = FactSet.stored_of(spark, folder)
-    return ranked(confluence_patterns(week_exits(f.exits), f.setups))
+    f = FactSet(spark, folder)
+    return ranked(setup_patterns(week_exits(f.exits), f.setups, "CONFLUENCE_COMBO"))
 
 
 def weekly_session_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly results grouped by setup session, ranked."""
-    f = FactSet.stored_of(spark, folder)
-    return ranked(session_patterns(week_exits(f.exits), f.setups))
+    f = FactSet(spark, folder)
+    return ranked(setup_patterns(week_exits(f.exits), f.setups, "SESSION"))
 
 
 def weekly_hour_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly results grouped by setup hour, ranked."""
-    f = FactSet.stored_of(spark, folder)
-    return ranked(hour_patterns(week_exits(f.exits), f.setups))
+    f = FactSet(spark, folder)
+    return ranked(setup_patterns(week_exits(f.exits), f.setups, "HOUR"))
 
 
 def weekly_regime_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly results grouped by six regime flags, ranked."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return ranked(regime_patterns(week_exits(f.exits), f.regimes))
 
 
 def weekly_execution_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly results grouped by execution reason, ranked."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return ranked(execution_patterns(week_exits(f.exits), f.diagnostics))
 
 
 def weekly_pattern_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """All five weekly pattern families together, each ranked within its family."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return weekly_pattern_rankings_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
 
@@ -191,7 +185,7 @@ def weekly_trade_examples_of(exits, setups, regimes, diagnostics, per_group: int
 
 def weekly_trade_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best winners and 20 worst losers of each symbol-week, enriched."""
-    f = FactSet.stored_of(spark, folder)
+    f = FactSet(spark, folder)
     return weekly_trade_examples_of(f.exits, f.setups, f.regimes, f.diagnostics)
 
 

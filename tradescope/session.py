@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A posted object may name a field twice; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state (one row per trade key) lives in RocksDB on local disk, not
     # in executor memory, and is checkpointed as a changelog.
     "spark.sql.streaming.stateStore.providerClass":
@@ -48,13 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when
-    that setting is unset (local runs and tests) a fresh folder is made and set.
+    that setting is unset in a local session a fresh folder is made and set; on a
+    cluster a folder of one machine would lose the other machines' data.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="tradescope-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

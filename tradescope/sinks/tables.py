@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradescope.session import scratch_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     their stored rows. ``cleared`` lists the recomputed keys when some of them
     may now have no rows at all (default: the keys of ``rows``).
     ``partition_by`` must be one of ``keys``."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
     replaced = (rows.select(*keys) if cleared is None
@@ -70,7 +70,7 @@ def merge_by_order(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     """
     from tradescope.operators.dedupe import earliest_per_key, latest_per_key
     pick = latest_per_key if keep == "last" else earliest_per_key
-    if not _exists(spark, path):
+    if not exists(spark, path):
         pick(rows, keys, order).write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
     stored = spark.read.schema(rows.schema).parquet(path)
@@ -89,11 +89,10 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, id_column: str,
     merge_by_order(spark, rows, path, [id_column], [id_column], partition_by, keep="first")
 
 
-def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def replace_run(rows: DataFrame, path: str, run_id: str) -> None:
+    """Store ``rows`` as the output of one run; repeating the run replaces them."""
+    (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
 def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -130,7 +129,7 @@ def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame
 
 def published_paths(spark: SparkSession, root: str) -> dict[str, str] | None:
     """Paths of the latest published version (None when nothing is published)."""
-    if not _exists(spark, f"{root}/manifest"):
+    if not exists(spark, f"{root}/manifest"):
         return None
     manifest = spark.read.parquet(f"{root}/manifest")
     latest = manifest.groupBy().agg(F.max(F.struct("published_at", "run_id")).alias("m"))

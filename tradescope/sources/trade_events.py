@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescope import schemas as S
+from tradescope.functions.json import one_object_sql
 from tradescope.functions.rules import sql_string
 from tradescope.operators.validate import error_list, quarantine_rows
 
 # ISO-8601 date-time in UTC ('Z'), seconds and fractions optional.
 ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z$"
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
+# What the stored types hold: a bigint ticket, a profit of 16 digits before the point.
+LARGEST_TICKET = (1 << 63) - 1
+PROFIT_LIMIT = 10 ** 16 - 1
 
 # Body fields: JSON name, snake-case name, and the SQL type its value is read as.
 FIELDS = [
@@ -44,7 +46,7 @@ _NUMBER_TYPE_SQL = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
 
 def _read_fields_sql() -> str:
     """One struct holding, per body field, its JSON type name and typed value."""
-    parts = ["'_object', coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)"]
+    parts = ["'_object', _v IS NOT NULL"]
     for json_name, snake, sql_type in FIELDS:
         parts.append(f"'_t_{snake}', schema_of_variant(variant_get(_v, '$.{json_name}'))")
         parts.append(f"'{snake}', try_variant_get(_v, '$.{json_name}', '{sql_type}')")
@@ -75,7 +77,7 @@ def _iso_time_sql() -> str:
 def _field_rules() -> list[tuple[str, str]]:
     """(rule name, SQL condition that holds when the field is valid)."""
     return [
-        ("ticket", f"({_is_number('ticket')} AND ticket > 0 AND ticket = floor(ticket))"),
+        ("ticket", f"({_is_number('ticket')} AND ticket > 0 AND ticket = floor(ticket) AND ticket <= {LARGEST_TICKET})"),
         ("event_type", _is_enum("event_type", S.TRADE_EVENT_TYPES)),
         ("symbol", _is_text("symbol")),
         ("order_type", _is_enum("order_type", S.TRADE_ORDER_TYPES)),
@@ -84,7 +86,7 @@ def _field_rules() -> list[tuple[str, str]]:
         ("exit_price", f"(_t_exit_price IS NULL OR {_is_number('exit_price')})"),
         ("stop_loss", f"({_is_number('stop_loss')} AND stop_loss >= 0)"),
         ("take_profit", f"({_is_number('take_profit')} AND take_profit >= 0)"),
-        ("profit", _is_number("profit")),
+        ("profit", f"({_is_number('profit')} AND abs(profit) < {PROFIT_LIMIT})"),
         ("reason", _is_text("reason")),
         ("event_time", f"({_iso_time_sql()}) IS NOT NULL"),
         ("test_type", _is_enum("test_type", S.TEST_TYPES)),
@@ -99,14 +101,14 @@ def validate_trade_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     column (through a one-row ``inline`` so that the later filters are not
     rewritten into repeated parses), and the rules are evaluated on those.
     """
-    parsed = (posts.select("msg_id", "received_at", "body", F.expr("try_parse_json(body)").alias("_v"))
+    parsed = (posts.select("msg_id", "received_at", "body", F.expr(one_object_sql("body")).alias("_v"))
               .select("msg_id", "received_at", "body", F.expr(_read_fields_sql())))
     open_rule = [("OPEN_TRADE_HAS_EXIT_PRICE",
                   "NOT (_t_event_type = 'STRING' AND event_type = 'OPEN' AND coalesce(exit_price > 0, false))")]
     checked = parsed.withColumn(
         "errors",
         F.when(~F.col("_object"), F.array(F.lit("JSON_PARSE_ERROR")))
-        .otherwise(error_list(_field_rules(), open_rule)))
+        .otherwise(error_list(_field_rules() + open_rule)))
     accepted = checked.filter(F.size("errors") == 0).select(
         "msg_id", F.expr("CAST(ticket AS BIGINT)").alias("ticket"), "event_type", "symbol", "order_type",
         "lots", "entry_price", "exit_price", "stop_loss", "take_profit",

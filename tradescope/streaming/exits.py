@@ -30,6 +30,7 @@ from tradescope.operators.dedupe import latest_per_key
 from tradescope.operators.validate import with_errors
 from tradescope.plans.drift import drift_check_of
 from tradescope.plans.ingest import exit_rules
+from tradescope.sinks.tables import exists
 
 RAW_EXIT_SCHEMA = ("msg_id bigint, received_at timestamp, ticket bigint, symbol string, direction string, "
                    "exit_time timestamp, exit_price double, profit decimal(18,2), profit_r decimal(20,4), "
@@ -125,7 +126,7 @@ def alert_level_changes(spark: SparkSession, out: str, batch_id: int) -> None:
                .select(*pairs).distinct())
     levels = drift_check_of(current_exits_view(changes).join(touched, pairs, "left_semi"))
     stored = spark.read.schema(LEVEL_SCHEMA).parquet(f"{out}/drift_levels") \
-        if _has_rows(spark, f"{out}/drift_levels") else spark.createDataFrame([], LEVEL_SCHEMA)
+        if exists(spark, f"{out}/drift_levels") else spark.createDataFrame([], LEVEL_SCHEMA)
     previous = (latest_per_key(stored.filter(F.col("batch_id") < batch_id), pairs, ["batch_id"])
                 .select(*pairs, F.col("drift_level").alias("_previous_level")))
     changed = (levels.join(previous, pairs, "left")
@@ -136,12 +137,6 @@ def alert_level_changes(spark: SparkSession, out: str, batch_id: int) -> None:
     _write_partition(changed.withColumnRenamed("_previous_level", "previous_level"), f"{out}/drift_alerts", batch_id)
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _write_batch(out: str, alert_on_level_change: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, f"{out}/changes", batch_id)
