@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import assert_same, spark_rows
 from tradescope.plans import ingest
-from tradescope.plans.ingest import FactSet, current_exits_from, upsert_exits, validate_exits
+from tradescope.plans.ingest import FactSet, current_exits_from, upsert_exits, validate_exits, validate_setups
+from tradescope.sources.trade_events import validate_trade_events
 
 CASES = [
     ("ingest_trade_exits", ingest.INGEST_TRADE_EXITS_SQL),
@@ -102,3 +103,26 @@ def test_snapshot_time_forms(spark):
     df = spark.createDataFrame([(k,) for k in cases], "snapshot_time string")
     got = {r.snapshot_time: r.ts for r in df.select("snapshot_time", snapshot_instant().alias("ts")).collect()}
     assert got == cases
+
+
+def test_bad_event_bodies_go_to_quarantine_and_good_ones_stay(spark):
+    # Bodies made up for the test.
+    body = ('{"ticket": %s, "eventType": "CLOSE", "symbol": "A", "orderType": "BUY", "lots": 1, "entryPrice": 1.5, '
+            '"stopLoss": 1, "takeProfit": 2, "profit": %s, "reason": "x", "eventTime": "2026-05-01T10:00:00Z", '
+            '"testType": "LIVE", "strategyVersion": "1.10"}')
+    good = body % (7, 12.5)
+    bodies = [good, good + " xyz", good + "," + good, f"[{good}]", good + "] [", body % (8, "1e17"), body % (9, "1e30"),
+              body % ("1e20", 1), good.replace('"lots": 1,', '"lots": 1, "lots": 2,')]
+    posts = spark.createDataFrame([(i, dt.datetime(2026, 5, 1), b) for i, b in enumerate(bodies)],
+                                  "msg_id long, received_at timestamp, body string")
+    accepted, rejected = validate_trade_events(posts)
+    assert {r.msg_id: r.lots for r in accepted.collect()} == {0: 1.0, 8: 2.0}
+    assert {r.msg_id: r.errors for r in rejected.collect()} == {
+        **{i: ["JSON_PARSE_ERROR"] for i in range(1, 5)}, 5: ["profit"], 6: ["profit"], 7: ["ticket"]}
+
+
+def test_a_record_is_listed_under_every_rule_it_fails(spark, small_dir):
+    checks = FactSet(spark, small_dir).raw.setup_checks.filter("NOT setup_allowed").limit(1)
+    broken = checks.selectExpr(*[{"hour": "24 AS hour", "reject_reason": "'' AS reject_reason"}.get(c, c) for c in checks.columns])
+    errors = validate_setups(broken)[1].first().errors
+    assert {"hour", "REJECTED_SETUP_NEEDS_REJECT_REASON"} <= set(errors)

@@ -13,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope import schemas as S
+from tradescope.functions import metrics as M
+from tradescope.operators.dedupe import latest_per_key
+from tradescope.plans.ingest import FactSet
+from tradescope.session import scratch_dir
+from tradescope.sinks.tables import replace_by_key
 from tradescope.sources.backtest import FIELD_COUNT, read_layout, split_lines
 from tradescope.sources.tables import RawTables
 
@@ -157,29 +163,73 @@ def backtest_import_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return import_diagnostics(split_lines(RawTables(spark, folder).backtest_lines))[0]
 
 
-def import_summary(parts: DataFrame) -> DataFrame:
-    """Per export file and target table: data lines, imported rows, quarantined lines."""
-    results = []
-    for table, importer in [("exits", import_exits), ("setups", import_setups),
-                            ("regime_readings", import_regimes), ("diagnostics", import_diagnostics)]:
-        accepted, quarantine = importer(parts)
-        results.append(accepted.select("file_name", F.lit(table).alias("target_table"),
-                                       F.lit(1).alias("_ok"), F.lit(0).alias("_bad")))
-        results.append(quarantine.select("file_name", F.lit(table).alias("target_table"),
-                                         F.lit(0).alias("_ok"), F.lit(1).alias("_bad")))
-    union = results[0]
-    for r in results[1:]:
-        union = union.unionByName(r)
-    return (union.groupBy("file_name", "target_table")
-            .agg(F.count(F.lit(1)).cast("int").alias("data_lines"),
-                 F.sum("_ok").cast("int").alias("imported_rows"),
-                 F.sum("_bad").cast("int").alias("quarantined_lines")))
+IMPORTS = {"exits": import_exits, "setups": import_setups, "regime_readings": import_regimes,
+           "diagnostics": import_diagnostics}
+LINE_KEY = ["file_name", "line_no"]
+
+
+def store_backtest_files(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Import export lines into the four fact tables and a quarantine below ``out``.
+
+    Rows are kept by file and line, so importing a file again replaces its rows by
+    the same ones. Returns the stored tables.
+    """
+    parts = split_lines(lines)
+    known = parts.select(*LINE_KEY)
+    tables, rejected = {}, None
+    for name, importer in IMPORTS.items():
+        tables[name], bad = importer(parts)
+        bad = bad.withColumn("target_table", F.lit(name))
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    tables["quarantine"] = rejected
+    stored = {}
+    for name, rows in tables.items():
+        replace_by_key(spark, rows, f"{out}/{name}", LINE_KEY, "file_name", cleared=known)
+        stored[name] = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+    return stored
 
 
 def import_backtest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Import every export line into the four fact tables; the result reports
-    per file and table how many lines were imported or quarantined."""
-    return import_summary(split_lines(RawTables(spark, folder).backtest_lines))
+    """Import every export line into the four fact tables, in a new folder below
+    the shared checkpoint folder; the result tells, per file and table, how many
+    lines are stored there and how many went to quarantine."""
+    stored = store_backtest_files(spark, RawTables(spark, folder).backtest_lines, scratch_dir(spark, "backtest"))
+    counted = stored["quarantine"].select("file_name", "target_table", F.lit(0).alias("_ok"))
+    for name in IMPORTS:
+        counted = counted.unionByName(stored[name].select("file_name", F.lit(name).alias("target_table"), F.lit(1).alias("_ok")))
+    return (counted.groupBy("file_name", "target_table")
+            .agg(F.count(F.lit(1)).cast("int").alias("data_lines"), F.sum("_ok").cast("int").alias("imported_rows"),
+                 F.count_if(F.col("_ok") == 0).cast("int").alias("quarantined_lines")))
+
+
+def _side_results(trades: DataFrame, side: str) -> DataFrame:
+    """Figures of one side per symbol and version, its columns named after it."""
+    p = F.col("profit")
+    added = trades.groupBy("symbol", "strategy_version").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(p > 0).alias("_won"), F.count_if(p < 0).alias("_lost"),
+        F.sum("profit_r").alias("_r"), F.count("profit_r").alias("_n_r"),
+        F.sum(F.when(p > 0, p)).alias("_gain"), F.sum(F.when(p < 0, p)).alias("_loss"))
+    return added.select(
+        "symbol", "strategy_version", F.col("_n").cast("int").alias(f"{side}_trades"),
+        M.percent("_won", "_n").alias(f"{side}_winrate"),
+        F.when(F.col("_n_r") > 0, M.mean("_r", "_n_r")).alias(f"{side}_avg_profit_r"),
+        M.profit_factor("_gain", "_loss", F.col("_won") > 0, F.col("_lost") > 0).alias(f"{side}_profit_factor"))
+
+
+def backtest_forward_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What the imported back-tests promised and what forward and live trading
+    delivered, per symbol and version."""
+    facts = FactSet(spark, folder)
+    stored = store_backtest_files(spark, facts.raw.backtest_lines, scratch_dir(spark, "backtest"))
+    # A trade on several lines counts through the last one.
+    tested = latest_per_key(stored["exits"].select("ticket", "symbol", "strategy_version", *LINE_KEY, "profit", "profit_r"),
+                            ["ticket", "symbol", "strategy_version"], LINE_KEY)
+    traded = facts.exits.filter(F.col("test_type").isin(S.FORWARD_TYPES))
+    both = _side_results(tested, "backtest").join(_side_results(traded, "forward"), ["symbol", "strategy_version"], "full")
+    return both.select(
+        "symbol", "strategy_version", *[F.coalesce(c, F.lit(0)).alias(c) if c.endswith("_trades") else F.col(c)
+                                        for c in both.columns[2:]],
+        (F.col("forward_winrate") - F.col("backtest_winrate")).cast("decimal(5,2)").alias("winrate_change"))
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------

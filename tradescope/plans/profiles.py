@@ -22,6 +22,8 @@ from tradescope.functions.labels import phase_label
 from tradescope.plans.facts_sql import (
     CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, REGIMES_CTE, SETUPS_CTE, winrate_sql, with_ctes)
 from tradescope.plans.ingest import FactSet
+from tradescope.plans.requests import validate_profile_requests
+from tradescope.sinks.tables import replace_by_key
 
 PROFILE_KEY = ["symbol", "profile_start", "profile_end", "test_type", "strategy_version"]
 PROFILE_COLUMNS = [
@@ -166,6 +168,33 @@ def rolling_forward_profile(spark: SparkSession, folder: str, as_of=None) -> Dat
     return rolling_forward_profile_of(f.exits, f.setups, f.regimes, f.diagnostics, d)
 
 
+def requested_phase_profiles(spark: SparkSession, folder: str, requests: DataFrame | None = None) -> DataFrame:
+    """Profiles of requested symbols, periods, test types and versions.
+
+    ``requests`` has the five key columns, dates as yyyy-MM-dd text; invalid
+    ones give no row (``validate_profile_requests`` lists them). Without
+    requests, every strategy run is profiled over its whole history.
+    """
+    f = FactSet(spark, folder)
+    exits = f.exits.filter(F.col("test_type").isin("BACKTEST", "FORWARD", "LIVE"))
+    run = ["symbol", "test_type", "strategy_version"]
+    if requests is None:
+        date = F.to_date("exit_time")
+        wanted = exits.groupBy(*run).agg(F.min(date).alias("profile_start"), F.max(date).alias("profile_end"))
+    else:
+        wanted = validate_profile_requests(requests)[0].select(*PROFILE_KEY).distinct()
+    asked = exits.join(wanted, run).filter(F.to_date("exit_time").between(F.col("profile_start"), F.col("profile_end")))
+    return build_profiles(asked, f.setups, f.regimes, f.diagnostics)
+
+
+def store_requested_profiles(spark: SparkSession, folder: str, requests: DataFrame, path: str) -> DataFrame:
+    """Upsert the requested profiles into the table at ``path``; returns the rejected requests with their errors."""
+    valid, rejected = validate_profile_requests(requests)
+    replace_by_key(spark, requested_phase_profiles(spark, folder, requests), path, PROFILE_KEY, "profile_end",
+                   cleared=valid.select(*PROFILE_KEY))
+    return rejected
+
+
 def latest_profile_of(profiles: DataFrame) -> DataFrame:
     """Per (symbol, version): the forward/live profile with the latest end;
     on equal ends a forward profile wins over a live one."""

@@ -17,8 +17,6 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # A posted object may name a field twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state (one row per trade key) lives in RocksDB on local disk, not
     # in executor memory, and is checkpointed as a changelog.
     "spark.sql.streaming.stateStore.providerClass":

@@ -101,6 +101,8 @@ def validate_trade_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     column (through a one-row ``inline`` so that the later filters are not
     rewritten into repeated parses), and the rules are evaluated on those.
     """
+    # A field named twice is valid JSON; the last value counts.
+    posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = (posts.select("msg_id", "received_at", "body", F.expr(one_object_sql("body")).alias("_v"))
               .select("msg_id", "received_at", "body", F.expr(_read_fields_sql())))
     open_rule = [("OPEN_TRADE_HAS_EXIT_PRICE",
