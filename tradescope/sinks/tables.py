@@ -27,8 +27,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller created in the same run."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
@@ -55,7 +55,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def merge_by_order(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str],
@@ -81,7 +81,7 @@ def merge_by_order(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def append_once(spark: SparkSession, rows: DataFrame, path: str, id_column: str, partition_by: str) -> None:
