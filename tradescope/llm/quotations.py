@@ -92,11 +92,12 @@ def conversations(messages: DataFrame) -> DataFrame:
     after the one it answers. ``reply_to`` is null for the first one.
     """
     linked = materialize(link_replies(messages))
-    # Each pass doubles how far back a message has looked.
-    seen = linked.selectExpr("message_id", "coalesce(reply_to, message_id) AS top", "IF(reply_to IS NULL, 0L, 1L) AS depth")
-    total, before = seen.agg(F.sum("depth")).first()[0], None
-    while total != before:
-        above = seen.selectExpr("message_id AS top", "top AS higher", "depth AS more")
-        seen = materialize(seen.join(above, "top").selectExpr("message_id", "higher AS top", "depth + more AS depth"))
-        total, before = seen.agg(F.sum("depth")).first()[0], total
+    # Each pass doubles how far back a message has looked; those that have found the first one are done.
+    seen = linked.selectExpr("message_id", "coalesce(reply_to, message_id) AS top", "IF(reply_to IS NULL, 0L, 1L) AS depth",
+                             "reply_to IS NOT NULL AS looking")
+    while seen.filter("looking").limit(1).count():
+        above = seen.selectExpr("message_id AS top", "top AS higher", "depth AS more", "looking AS further")
+        moved = seen.filter("looking").join(above, "top").selectExpr(
+            "message_id", "higher AS top", "depth + more AS depth", "further AS looking")
+        seen = materialize(moved.unionByName(seen.filter("NOT looking")))
     return linked.join(seen, "message_id").selectExpr("top AS conversation_id", "depth", "message_id", "reply_to", "text")
