@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradescope.llm import bpe, decontaminate, jobs, linededup, simhash, toxicity
 from tradescope.session import scratch_dir
+from tradescope.sinks.tables import remove_own
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,10 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; intermediate tables go to the shared checkpoint folder."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a folder; each stage's table in the shared checkpoint folder is removed once the next one is written."""
+    docs, before = jobs.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         written = scratch_dir(spark, name)
         stage(spark, docs, sf_dir).write.parquet(written)
         docs = spark.read.parquet(written)
+        if before:
+            remove_own(spark, before)
+        before = written
     return docs

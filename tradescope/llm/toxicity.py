@@ -44,7 +44,7 @@ def _windows(text: str) -> list[bytes]:
 def _length_under(content: bytes):
     """A function that gives the compressed form of a window under one dictionary."""
     settings = zstandard.ZstdCompressionParameters(
-        window_log=16, hash_log=14, chain_log=14, search_log=3, min_match=6, strategy=zstandard.STRATEGY_DFAST,
+        window_log=16, hash_log=17, chain_log=17, search_log=3, min_match=6, strategy=zstandard.STRATEGY_DFAST,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -130,7 +130,8 @@ def train(texts: list[str], toxic: list[bool], toxic_share: float) -> ToxicityMo
     told = set(wording.decode("utf-8", "ignore").split())
     rare = [word for word in dict.fromkeys(_fresh_words(learn_good)) if len(word) > 5 and word not in told]
     filler = b"".join(f"{BORDER}{word}".encode("utf-8", "replace") for word in rare)[:len(wording)]
-    model = ToxicityModel(filler + shared, wording + shared, np.zeros(n_features))
+    # What comes last in a dictionary is matched first.
+    model = ToxicityModel(shared + filler, shared + wording, np.zeros(n_features))
     rows = np.array([model.features(t) for kind in (bad, good) for t in kind[::3]])
     counts = [len(bad[::3]), len(good[::3])]
     labels = np.repeat([1.0, 0.0], counts)
