@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 from tradescope.plans import daily, execution, nightly
 from tradescope.plans.ingest import FactSet
@@ -70,17 +72,13 @@ def test_ingest_rerun_and_split_input_leave_the_same_tables(spark, small_dir, wo
     run_ingest(spark, small_dir, out)
     again = {n: spark_rows(spark.read.parquet(p)) for n, p in paths.items()}
     assert first == again
-    facts = FactSet(spark, small_dir)
-    stored_exits = spark.read.parquet(paths["exits"]).select(*facts.exits.columns)
-    assert spark_rows(stored_exits) == spark_rows(facts.exits)
-    stored_setups = spark.read.parquet(paths["setups"]).select(*facts.setups.columns)
-    assert spark_rows(stored_setups) == spark_rows(facts.setups)
-    assert spark.read.parquet(paths["diagnostics"]).count() == facts.diagnostics.count()
+    facts, stored = FactSet(spark, small_dir), FactSet.from_ingested(spark, small_dir, out)
+    assert spark_rows(stored.exits) == spark_rows(facts.exits)
+    assert spark_rows(stored.setups) == spark_rows(facts.setups)
+    assert stored.diagnostics.count() == facts.diagnostics.count()
 
 
 def test_ingest_in_two_deliveries_equals_one(spark, small_dir, workdir):
-    from pyspark.sql import functions as F
-
     from tradescope.plans.ingest import run_ingest
     from tradescope.sources.tables import table_path
     messages = ["trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics",
@@ -91,7 +89,11 @@ def test_ingest_in_two_deliveries_equals_one(spark, small_dir, workdir):
         raw.filter(F.col("received_at") < "2026-09-01").write.parquet(table_path(early, name))
     split_out, whole_out = os.path.join(workdir, "split"), os.path.join(workdir, "whole")
     run_ingest(spark, early, split_out)
+    before = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(split_out)
+              for f in files if f.endswith(".parquet")}
     paths = run_ingest(spark, small_dir, split_out)
+    # What was stored stays as it was; the second delivery only adds files.
+    assert before and all(os.stat(file).st_mtime_ns == time for file, time in before.items())
     whole = run_ingest(spark, small_dir, whole_out)
     for name in paths:
         assert spark_rows(spark.read.parquet(paths[name])) == spark_rows(spark.read.parquet(whole[name])), name
@@ -106,3 +108,15 @@ def test_reports_from_ingested_tables_match(spark, small_dir, workdir):
     def args(f):
         return f.exits, f.setups, f.regimes, f.management, f.diagnostics
     assert spark_rows(daily.daily_report_of(*args(stored))) == spark_rows(daily.daily_report_of(*args(raw)))
+
+
+def test_a_version_that_looks_like_a_number_stays_text(spark, small_dir, workdir):
+    from tradescope.plans.ingest import run_ingest
+    posts = spark.read.parquet(table_path(small_dir, "trade_exit_posts"))
+    raw, out = os.path.join(workdir, "raw"), os.path.join(workdir, "facts")
+    for name in ("setup_checks", "regime_readings", "execution_diagnostics", "sl_tp_changes", "trade_event_posts", "quote_snapshots"):
+        spark.read.parquet(table_path(small_dir, name)).limit(5).write.parquet(table_path(raw, name))
+    posts.withColumn("strategy_version", F.lit("1.10")).write.parquet(table_path(raw, "trade_exit_posts"))
+    run_ingest(spark, raw, out)
+    versions = FactSet.from_ingested(spark, raw, out).exits.select("strategy_version").distinct().collect()
+    assert [r.strategy_version for r in versions] == ["1.10"]

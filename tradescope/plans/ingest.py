@@ -298,21 +298,11 @@ class FactSet:
         read the merged tables). ``raw_folder`` still serves the raw tables
         reports read directly, such as the watchlist."""
         facts, raw = cls(spark, raw_folder), cls(spark, raw_folder)
-
-        def stored(name: str, columns: list[str], like: DataFrame) -> DataFrame:
-            # With the schema given, folder keys such as version '1.10' stay text.
-            return spark.read.schema(like.select(*columns).schema).parquet(f"{ingested}/{name}").select(*columns)
-
-        facts._memo["exits"] = stored("exits", S.EXIT_COLUMNS, raw.exits)
-        facts._memo["setups"] = stored("setups", S.SETUP_COLUMNS, raw.setups)
-        facts._memo["exit_messages"] = (facts._memo["exits"], None)
-        for name, memo, columns, like in (
-                ("regimes", "regime_messages", S.REGIME_COLUMNS, raw.regimes),
-                ("diagnostics", "diagnostic_messages", S.DIAGNOSTIC_COLUMNS, raw.diagnostics),
-                ("management", "management_messages", S.MANAGEMENT_COLUMNS, raw.management),
-                ("snapshots", "snapshot_messages", S.SNAPSHOT_COLUMNS, raw.snapshots),
-                ("trade_events", "trade_event_messages", S.TRADE_EVENT_COLUMNS, raw.trade_events)):
-            facts._memo[memo] = (stored(name, columns, like), None)
+        for name, source in (("exits", "exit_messages"), ("setups", "setup_messages"), ("regimes", "regime_messages"),
+                             ("diagnostics", "diagnostic_messages"), ("management", "management_messages"),
+                             ("snapshots", "snapshot_messages"), ("trade_events", "trade_event_messages")):
+            like = getattr(raw, source)()[0]
+            facts._memo[source] = (spark.read.schema(like.schema).parquet(f"{ingested}/{name}"), None)
         return facts
 
     def _get(self, name, build):
@@ -451,32 +441,33 @@ def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Validate the raw messages of ``folder`` and merge them into the fact
-    tables below ``out``: exits upserted on the trade key (last arrival wins),
-    setups inserted if absent (first arrival wins), every other fact and the
-    quarantine appended once per message. Re-running on the same or a grown
-    input leaves every stored row as a single run over all input would.
+    """Validate the new raw messages of ``folder`` and add them to the tables below ``out``.
+
+    Accepted messages and the quarantine are stored once each, by date, and
+    stored files are never rewritten. Only messages that neither table holds are
+    validated, so a run follows the new data, and one that failed halfway is
+    simply repeated. Which exit of a trade is current, and which setup came
+    first, is settled on reading (``FactSet.from_ingested``).
     """
-    from tradescope.sinks.tables import append_once, merge_by_order
-    facts = FactSet(spark, folder)
-    day = F.to_date
-    paths = {name: f"{out}/{name}" for name in
-             ("exits", "setups", "regimes", "diagnostics", "management", "snapshots", "trade_events", "quarantine")}
-    exits = facts.exit_messages()[0].select(*S.EXIT_COLUMNS).withColumn("received_date", day("received_at"))
-    # Exits are partitioned by symbol so a trade key never moves between partitions.
-    merge_by_order(spark, current_exits_from(exits.drop("received_date")), paths["exits"], S.KEY4, ARRIVAL,
-                   "symbol", keep="last")
-    setups = facts.setups.withColumn("_key", F.when(F.col("ticket").isNotNull(), F.to_json(F.struct(*S.KEY4)))
-                                     .otherwise(F.concat(F.lit("msg:"), F.col("msg_id").cast("string"))))
-    merge_by_order(spark, setups, paths["setups"], ["_key"], ARRIVAL, "strategy_version", keep="first")
-    for name, rows in (("regimes", facts.regimes), ("diagnostics", facts.diagnostics),
-                       ("management", facts.management), ("snapshots", facts.snapshots)):
-        append_once(spark, rows.withColumn("received_date", day("received_at")), paths[name], "msg_id",
-                    "received_date")
-    events = facts.trade_events.withColumn("event_date", day("event_time"))
-    append_once(spark, events, paths["trade_events"], "msg_id", "event_date")
-    quarantine = facts.quarantine().withColumn("_key", F.concat_ws(":", "source", F.col("msg_id").cast("string")))
-    append_once(spark, quarantine, paths["quarantine"], "_key", "source")
+    from tradescope.sinks.tables import append_once, exists
+    from tradescope.sources.trade_events import validate_trade_events
+    raw = RawTables(spark, folder)
+    sources = {"exits": ("trade_exit_posts", validate_exits), "setups": ("setup_checks", validate_setups),
+               "regimes": ("regime_readings", validate_regimes), "diagnostics": ("execution_diagnostics", validate_diagnostics),
+               "management": ("sl_tp_changes", validate_management), "snapshots": ("quote_snapshots", validate_snapshots),
+               "trade_events": ("trade_event_posts", validate_trade_events)}
+    paths = {name: f"{out}/{name}" for name in (*sources, "quarantine")}
+    for name, (table, validate) in sources.items():
+        posts = getattr(raw, table)
+        rejects = f"{paths['quarantine']}/source={table}"
+        for path in (paths[name], rejects):
+            if exists(spark, path):
+                posts = posts.join(spark.read.schema("msg_id bigint").parquet(path), "msg_id", "left_anti")
+        accepted, rejected = validate(posts)
+        day = "event_time" if name == "trade_events" else "received_at"
+        append_once(spark, accepted.withColumn("date", F.to_date(day)), paths[name], "msg_id", "date")
+        append_once(spark, rejected.drop("source").withColumn("date", F.to_date("received_at")),
+                    rejects, "msg_id", "date")
     return paths
 
 

@@ -58,35 +58,13 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     remove_own(spark, staging)
 
 
-def merge_by_order(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str],
-                   partition_by: str, keep: str = "last") -> None:
-    """Upsert (``keep='last'``) or insert-if-absent (``keep='first'``) on ``keys``.
-
-    Stored and new rows of the touched partitions are merged by picking, per
-    key, the row with the largest (or smallest) ``order`` tuple. Because the
-    stored rows keep their own order columns, the merge is idempotent and
-    independent of the order batches arrive in: applying the same rows twice,
-    or two batches in either order, leaves the same table.
-    """
-    from tradescope.operators.dedupe import earliest_per_key, latest_per_key
-    pick = latest_per_key if keep == "last" else earliest_per_key
-    if not exists(spark, path):
-        pick(rows, keys, order).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-        return
-    stored = spark.read.schema(rows.schema).parquet(path)
-    touched = rows.select(partition_by).distinct()
-    merged = pick(stored.join(touched, partition_by, "left_semi").unionByName(rows.select(*stored.columns)),
-                  keys, order)
-    staging = scratch_dir(spark, "staging")
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
-    remove_own(spark, staging)
-
-
 def append_once(spark: SparkSession, rows: DataFrame, path: str, id_column: str, partition_by: str) -> None:
-    """Append rows whose ``id_column`` is not stored yet (each message once)."""
-    merge_by_order(spark, rows, path, [id_column], [id_column], partition_by, keep="first")
+    """Append the rows whose ``id_column`` is not stored yet. Stored files stay
+    as they are, and repeating the call, also after a failed one, adds nothing twice."""
+    fresh = rows.dropDuplicates([id_column])
+    if exists(spark, path):
+        fresh = fresh.join(spark.read.schema(rows.schema).parquet(path).select(id_column), id_column, "left_anti")
+    fresh.select(*rows.columns).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def replace_run(rows: DataFrame, path: str, run_id: str) -> None:
