@@ -42,25 +42,25 @@ def test_publish_together_switches_both_tables(spark, workdir):
     assert spark_rows(spark.read.parquet(first["a"])) == [("d1", "A", 1)]
 
 
-def test_nightly_run_makes_up_for_missed_nights_and_is_repeatable(spark, small_dir, workdir):
+def test_nightly_run_makes_up_for_missed_nights_and_is_repeatable(spark, medium_dir, workdir):
     early, out = os.path.join(workdir, "early"), os.path.join(workdir, "night")
     for name in ("trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics", "sl_tp_changes",
                  "trade_event_posts"):
-        raw = spark.read.parquet(table_path(small_dir, name))
+        raw = spark.read.parquet(table_path(medium_dir, name))
         raw.filter("received_at < '2026-10-01'").write.parquet(table_path(early, name))
-    spark.read.parquet(table_path(small_dir, "watchlist")).write.parquet(table_path(early, "watchlist"))
+    spark.read.parquet(table_path(medium_dir, "watchlist")).write.parquet(table_path(early, "watchlist"))
     nightly.run_nightly(spark, FactSet(spark, early), out)
     # Months later: the second run covers all days since the first.
-    paths = nightly.run_nightly(spark, FactSet(spark, small_dir), out)
-    full = daily.daily_report(spark, small_dir)
+    paths = nightly.run_nightly(spark, FactSet(spark, medium_dir), out)
+    full = daily.daily_report(spark, medium_dir)
     stored = {name: spark_rows(spark.read.parquet(paths[name]))
               for name in ("daily_reports", "execution_rankings", "drift_alerts", "review_requests", "runs")}
     assert spark_rows(spark.read.parquet(paths["daily_reports"]).select(*full.columns)) == spark_rows(full)
-    ranking = execution.execution_reason_ranking(spark, small_dir)
+    ranking = execution.execution_reason_ranking(spark, medium_dir)
     assert spark_rows(spark.read.parquet(paths["execution_rankings"]).select(*ranking.columns)) == spark_rows(ranking)
     alerts = spark.read.parquet(paths["drift_alerts"])
     assert alerts.count() == alerts.select("alert_id").distinct().count() > 0
-    nightly.run_nightly(spark, FactSet(spark, small_dir), out)
+    nightly.run_nightly(spark, FactSet(spark, medium_dir), out)
     assert {name: spark_rows(spark.read.parquet(paths[name])) for name in stored} == stored
 
 

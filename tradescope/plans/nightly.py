@@ -22,8 +22,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope import schemas as S
 from tradescope.plans.context import review_prompts_of
-from tradescope.plans.daily import daily_report_of
+from tradescope.plans.daily import MGMT_KEY, daily_report_of
 from tradescope.plans.drift import as_alerts, drift_check_of
 from tradescope.plans.execution import execution_reason_ranking_of
 from tradescope.plans.ingest import FactSet
@@ -59,8 +60,8 @@ def run_nightly(spark: SparkSession, facts: FactSet, out: str, as_of=None) -> di
     run_id = until.strftime("%Y%m%dT%H%M%S%f")
     d = as_of if as_of is not None else latest_forward_exit_date(exits)
 
-    # Reports and execution rankings of every day touched by new or corrected exits.
-    keys = materialize(refresh_keys_of(accepted, since))
+    # Reports and execution rankings of every day that new, late or corrected messages touch.
+    keys = materialize(refresh_keys_of(accepted, since).unionByName(_days_with_late_facts(facts, since)).distinct())
     reports = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics,
                               requested=keys)
     replace_by_key(spark, reports, f"{out}/daily_reports", PATTERN_KEY, "report_date", cleared=keys)
@@ -96,6 +97,19 @@ def run_nightly(spark: SparkSession, facts: FactSet, out: str, as_of=None) -> di
     return paths
 
 
+def _days_with_late_facts(facts: FactSet, since: dt.datetime) -> DataFrame:
+    """(symbol, report_date) of exits to which another fact arrived after ``since``, and of late diagnostics themselves."""
+    arrived = F.col("received_at") > F.lit(since)
+    late = [source.filter(arrived & F.col("ticket").isNotNull()).select(*S.KEY4)
+            for source in (facts.setups, facts.regimes, facts.diagnostics)]
+    trades = late[0].unionByName(late[1]).unionByName(late[2]).distinct()
+    moved = facts.management.filter(arrived).select(*MGMT_KEY).distinct()
+    day = F.to_date("exit_time").alias("report_date")
+    return (facts.exits.join(trades, S.KEY4, "left_semi").select("symbol", day)
+            .unionByName(facts.exits.join(moved, MGMT_KEY, "left_semi").select("symbol", day))
+            .unionByName(facts.diagnostics.filter(arrived).select("symbol", F.to_date("diagnostic_time").alias("report_date"))))
+
+
 def _exits_within(exits: DataFrame, keys: DataFrame, period: Column) -> DataFrame:
     """Exits whose symbol and period are among ``keys`` (symbol, report_date)."""
     return (exits.withColumn("_period", period)
