@@ -13,6 +13,10 @@ A stretch starts at every word of a text. Items are grouped by length, and each
 group has its own tables, with places spread over a walk through half an item. So
 one walk from each word serves stretches of every length, and a stretch can also
 meet an item at any word of its first half: changes near the start do no harm.
+
+A walk would leave items of few words and run on into the text around them. These
+are cut into one piece more than words may be changed, so that each copy holds a
+piece unchanged, and stretches that begin with the words of a piece are candidates.
 """
 
 from __future__ import annotations
@@ -30,19 +34,26 @@ from tradescope.llm.batches import map_slices, texts_of
 
 # An item counts as found at this share of changed words or less.
 MAX_CHANGED = 0.2
-# Shorter items are common phrases and say nothing about a leak.
-MIN_ITEM_WORDS = 8
 TABLES, SAMPLED_PLACES, SEED = 8, 4, 7
+# Items with fewer words than the shortest walk are found by their pieces.
 SHORTEST_WALK, LONGEST_WALK = 16, 128
 # Items that are sent to the workers at once; more are searched for in several passes.
 ITEMS_PER_PASS = 50_000
 WORDS_AT_ONCE = 1 << 15
 
 _words = re.compile(rb"[0-9a-z\x80-\xff]+").findall
+# Scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, Japanese, Chinese), and punctuation beyond ASCII.
+_unspaced = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])|[\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def word_codes(text: str) -> np.ndarray:
-    """A random-looking 64-bit code for each word; case and punctuation don't count."""
+    """A random-looking 64-bit code for each word; case and punctuation don't count.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    if not text.isascii():
+        text = _unspaced.sub(r" \1 ", text)
     words = _words(text.lower().encode("utf-8", "replace"))
     codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) + np.uint64(SEED)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -52,13 +63,20 @@ def word_codes(text: str) -> np.ndarray:
 
 def _walk_length(words: int) -> int:
     """Steps of the walk for a group of items: it moves half a word a step on average."""
-    return min(LONGEST_WALK, max(SHORTEST_WALK, 1 << (words.bit_length() - 1)))
+    return min(LONGEST_WALK, 1 << (words.bit_length() - 1))
+
+
+def _pieces(words: int) -> list[tuple[int, int]]:
+    """First word and length of the pieces of a short item; a copy with few enough changes has one of them unchanged."""
+    count = int(MAX_CHANGED * words) + 1
+    cuts = [words * number // count for number in range(count + 1)]
+    return [(first, end - first) for first, end in zip(cuts, cuts[1:])]
 
 
 class Sampler:
-    """Which places of the walk each table samples, for each walk length in use."""
+    """Which places of the walk each table samples, for each walk length in use; then a table for each length of pieces."""
 
-    def __init__(self, walks: set[int]):
+    def __init__(self, walks: set[int], pieces: set[int]):
         random = np.random.default_rng(SEED)
         self.tables: list[int] = []
         self.at_step: dict[int, list[int]] = {}
@@ -69,19 +87,25 @@ class Sampler:
                 for step in random.integers(part, size=SAMPLED_PLACES) + part * np.arange(SAMPLED_PLACES):
                     self.at_step.setdefault(int(step), []).append(len(self.tables))
                 self.tables.append(walk)
+        self.pieces = {length: len(self.tables) + number for number, length in enumerate(sorted(pieces))}
 
     def keys(self, codes: np.ndarray, starts: int) -> np.ndarray:
         """A key per table and stretch, for stretches from each of the first ``starts`` words on.
 
         ``codes`` must reach LONGEST_WALK words further.
         """
-        keys = np.zeros((len(self.tables), starts), np.uint64)
+        keys = np.zeros((len(self.tables) + len(self.pieces), starts), np.uint64)
         pointer = np.arange(starts)
         for step in range(max(self.at_step, default=-1) + 1):
             written = codes[pointer]
             for table in self.at_step.get(step, ()):
                 keys[table] += written
             pointer += ((written >> np.uint64(step % 64)) & np.uint64(1)).view(np.int64)
+        piece = np.zeros(starts, np.uint64)
+        for length in range(1, max(self.pieces, default=0) + 1):
+            piece = piece * np.uint64(0x9E3779B97F4A7C15) + codes[length - 1:length - 1 + starts]
+            if length in self.pieces:
+                keys[self.pieces[length]] = piece
         return keys
 
 
@@ -110,13 +134,21 @@ class ItemIndex:
 
     def __post_init__(self):
         self.codes = [word_codes(text) for _, text in self.items]
-        self.sampler = Sampler({_walk_length(len(codes)) for codes in self.codes})
-        tables = [[] for _ in self.sampler.tables]
+        lengths = {len(codes) for codes in self.codes}
+        self.sampler = Sampler({_walk_length(words) for words in lengths if words >= SHORTEST_WALK},
+                               {length for words in lengths if words < SHORTEST_WALK for _, length in _pieces(words)})
+        tables = [[] for _ in range(len(self.sampler.tables) + len(self.sampler.pieces))]
         for place, codes in enumerate(self.codes):
-            walk = _walk_length(len(codes))
             padded = np.concatenate([codes, np.zeros(LONGEST_WALK, np.uint64)])
+            if len(codes) < SHORTEST_WALK:
+                keys = self.sampler.keys(padded, len(codes))
+                for entry, length in _pieces(len(codes)):
+                    table = self.sampler.pieces[length]
+                    tables[table].append((int(keys[table, entry]), (place, entry)))
+                continue
+            walk = _walk_length(len(codes))
             keys = self.sampler.keys(padded, max(1, len(codes) - walk // 2 + 1))
-            for table, row in enumerate(keys.tolist()):
+            for table, row in enumerate(keys[:len(self.sampler.tables)].tolist()):
                 if self.sampler.tables[table] == walk:
                     tables[table].extend((key, (place, entry)) for entry, key in enumerate(row))
         self.by_key: list[dict[int, list[tuple[int, int]]]] = []
@@ -170,7 +202,7 @@ def _indexes(benchmark: DataFrame) -> list:
     found = []
     for number in range(passes):
         rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {passes}) = {number}")).collect()
-        usable = sorted((row.item_id, row.text) for row in rows if len(word_codes(row.text)) >= MIN_ITEM_WORDS)
+        usable = sorted((row.item_id, row.text) for row in rows if len(word_codes(row.text)))
         found.append(context.broadcast(ItemIndex(usable)))
     return found
 
@@ -180,7 +212,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` tells where in the document's words the item begins, about, and
     ``changed_words`` the exact edit distance of its best copy. Missing and empty
-    texts hold nothing; items of fewer than MIN_ITEM_WORDS words are not searched for.
+    texts hold nothing; items without a word are not searched for. Copies of items
+    under SHORTEST_WALK words, and unchanged copies of all others, are always found.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, first_word long, changed_words long"
