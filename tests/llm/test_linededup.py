@@ -49,3 +49,12 @@ def test_repeated_rows_missing_ids_and_lengths(spark):
     assert sorted((r.doc_id or 0, r.text, r.n_chars) for r in rows.collect()) == [
         (0, passage, 1), (1, passage, 60), (1, passage, 60), (2, "end", 3)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_words_are_counted_whatever_separates_them(spark):
+    table = "\n".join("\t".join(prose(10 * row + cell, 1) for cell in range(6)) for row in range(10))
+    # A sentence made up for the test: 17 characters a line.
+    chinese = "\n".join(f"第{n}章说的是山上的老人和他的小船" for n in "一二三四")
+    texts = {1: table, 2: f"{prose(1, 9)}\n" + table.replace("\n", "\t\r\n") + "\r", 3: chinese, 4: f"　{chinese}\nend", 5: "\t\n　\nend"}
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == texts | {2: prose(1, 9), 4: "end"}

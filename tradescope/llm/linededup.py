@@ -21,18 +21,23 @@ from pyspark.sql import functions as F
 from tradescope.session import materialize
 
 MIN_WORDS = 50
+WHITE_SPACE = " \t\r\f\v\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
+# Scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, Japanese, Chinese); each character counts as a word.
+UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 # A text is known by its document and content, so that rows repeating a doc_id don't mix.
 TEXT = ["doc_id", "text_id"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every non-blank line: its number, its place among the non-blank lines, its 96-bit identity and its words."""
-    split = "filter(transform(split(text, '\\n'), (l, i) -> struct(i AS line_no, trim(l) AS line)), x -> x.line <> '')"
+    split = ("filter(transform(split(text, '\\n'), (l, i) -> struct(i AS line_no, "
+             f"trim(BOTH '{WHITE_SPACE}' FROM l) AS line)), x -> x.line <> '')")
     return (docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
             .where("doc_id IS NOT NULL AND text <> ''")
             .selectExpr("doc_id", "xxhash64(text) AS text_id", f"posexplode({split}) AS (place, x)")
             .selectExpr("doc_id", "text_id", "place", "x.line_no", "xxhash64(x.line) AS line_a", "hash(x.line) AS line_b",
-                        "length(x.line) - length(replace(x.line, ' ', '')) + 1 AS words"))
+                        f"regexp_count(x.line, '[{UNSPACED}]|[^{WHITE_SPACE}{UNSPACED}]+') AS words"))
 
 
 def _ranked(keys: DataFrame, *by: str) -> DataFrame:
