@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, decontaminate, extraction, language, licenses, linededup, simhash, topk, toxicity
+from tradescope.llm import bpe, decontaminate, extraction, language, licenses, linededup, quality, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +73,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and prediction of every document; labels of held-out ones were not trained on."""
+    docs = read(spark, folder, "documents")
+    model = quality.train_on_table(docs, read(spark, folder, "labels").where(f"NOT {held_out(5, 0)}"))
+    return quality.score_documents(docs, model).selectExpr(
+        "doc_id", f"{held_out(5, 0)} AS held_out", "score", f"CAST(score >= {quality.THRESHOLD}D AS INT) AS predicted")
