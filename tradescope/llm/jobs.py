@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradescope.llm import bpe, decontaminate, extraction, language, licenses, linededup, quality, simhash, topk, toxicity
+from tradescope.llm import bpe, decontaminate, extraction, language, licenses, linededup, quality, ranking, simhash, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +81,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train_on_table(docs, read(spark, folder, "labels").where(f"NOT {held_out(5, 0)}"))
     return quality.score_documents(docs, model).selectExpr(
         "doc_id", f"{held_out(5, 0)} AS held_out", "score", f"CAST(score >= {quality.THRESHOLD}D AS INT) AS predicted")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.top_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
