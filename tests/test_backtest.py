@@ -1,7 +1,13 @@
+import os
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
+from tests.compare import spark_rows
+from tradescope.plans import backtest
 from tradescope.plans.backtest import import_exits, import_regimes, import_setups
-from tradescope.sources.backtest import split_lines
+from tradescope.sources.backtest import export_lines, split_lines
+from tradescope.sources.tables import table_path
 
 # A made-up export line in the 69-field positional layout.
 FIELDS = ["12", "AAAUSD", "FORWARD", "v1.0", "BUY", "2026-04-14 06:18:15", "2026-04-14 06:59:05",
@@ -55,5 +61,34 @@ def test_real_export_lines_parse(spark, medium_dir):
 
 def test_exit_import_matches_reference_sql(spark, medium_dir, duck_medium):
     from tests.compare import assert_same
-    from tradescope.plans import backtest
     assert_same(backtest.backtest_import_exits(spark, medium_dir), duck_medium, backtest.BACKTEST_IMPORT_EXITS_SQL)
+
+
+def test_export_folder_gives_the_same_tables_however_files_are_split(spark, medium_dir, workdir):
+    lines = spark.read.parquet(table_path(medium_dir, "backtest_lines")).select("file_name", "line_no", "line").collect()
+    texts = defaultdict(list)
+    for row in sorted(lines):
+        texts[row.file_name].append(row.line)
+    # Made-up additions: an empty file, one with a header only, and blank lines between the data.
+    one = next(iter(texts))
+    texts |= {"no lines.csv": [], "header 100%20 + é#.csv": ["ticket;symbol\r"], "blanks.csv": ["x", "", texts[one][1], "a\rb", texts[one][1]]}
+    os.makedirs(f"{workdir}/exports")
+    for name, content in texts.items():
+        with open(f"{workdir}/exports/{name}", "w", newline="") as file:
+            file.write("".join(f"{line}\n" for line in content))
+    numbered = {(name, place, line) for name, content in texts.items() for place, line in enumerate(content, 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        assert {tuple(row) for row in export_lines(spark, f"{workdir}/exports").collect()} == numbered
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for _ in range(2):
+        log = backtest.import_export_folder(spark, f"{workdir}/exports", f"{workdir}/tables").collect()
+    found = {row.file_name: row for row in log}
+    assert len(log) == len(texts) == len(found)
+    assert all(found[name].data_lines == max(0, len(content) - 1) for name, content in texts.items())
+    assert found["no lines.csv"][1:] == (0, 0, 0, None, None, 0)
+    assert (found["blanks.csv"].imported, found["blanks.csv"].rejected) == (2, 2)
+    stored = backtest.store_backtest_files(spark, _lines(spark, list(numbered)), f"{workdir}/tables")
+    assert spark_rows(stored["exits"]) == spark_rows(import_exits(split_lines(_lines(spark, list(numbered))))[0])

@@ -126,3 +126,16 @@ def test_a_record_is_listed_under_every_rule_it_fails(spark, small_dir):
     broken = checks.selectExpr(*[{"hour": "24 AS hour", "reject_reason": "'' AS reject_reason"}.get(c, c) for c in checks.columns])
     errors = validate_setups(broken)[1].first().errors
     assert {"hour", "REJECTED_SETUP_NEEDS_REJECT_REASON"} <= set(errors)
+
+
+def test_only_refused_setups_need_a_reason(spark, small_dir):
+    checks = FactSet(spark, small_dir).raw.setup_checks.filter("ticket > 0 AND setup_allowed").limit(1)
+
+    def errors(allowed, reason):
+        changed = {"setup_allowed": f"{allowed} AS setup_allowed", "reject_reason": f"{reason} AS reject_reason"}
+        return validate_setups(checks.selectExpr(*[changed.get(c, c) for c in checks.columns]))[1].selectExpr("explode(errors)").collect()
+
+    rule = "REJECTED_SETUP_NEEDS_REJECT_REASON"
+    assert (rule,) in errors("false", "''") and (rule,) in errors("false", "CAST(NULL AS STRING)")
+    assert [row[0] for row in errors("CAST(NULL AS BOOLEAN)", "''")] == ["setup_allowed"]
+    assert errors("true", "''") == []

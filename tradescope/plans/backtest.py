@@ -10,6 +10,8 @@ whatever the export's own column says.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from tradescope.functions import metrics as M
 from tradescope.operators.dedupe import latest_per_key
 from tradescope.plans.ingest import FactSet
 from tradescope.session import scratch_dir
-from tradescope.sinks.tables import replace_by_key
-from tradescope.sources.backtest import FIELD_COUNT, read_layout, split_lines
+from tradescope.sinks.tables import new_run_id
+from tradescope.sources.backtest import FIELD_COUNT, export_files, export_lines, read_layout, split_lines
 from tradescope.sources.tables import RawTables
 
 # Positions (0-based) of the export fields each table reads.
@@ -168,25 +170,56 @@ IMPORTS = {"exits": import_exits, "setups": import_setups, "regime_readings": im
 LINE_KEY = ["file_name", "line_no"]
 
 
-def store_backtest_files(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, DataFrame]:
+def store_backtest_files(spark: SparkSession, lines: DataFrame, out: str, files: DataFrame | None = None) -> dict[str, DataFrame]:
     """Import export lines into the four fact tables and a quarantine below ``out``.
 
-    Rows are kept by file and line, so importing a file again replaces its rows by
-    the same ones. Returns the stored tables.
+    An import only adds files, under an id of its own, and counts once its log is
+    written, which comes last: readers see all or nothing of it. A file imported again
+    is read from its newest import. ``files`` lists the imported files (default: those
+    with lines). Returns the stored tables, among them the log ``imports``.
     """
     parts = split_lines(lines)
-    known = parts.select(*LINE_KEY)
-    tables, rejected = {}, None
+    tables, rejected = {}, []
     for name, importer in IMPORTS.items():
         tables[name], bad = importer(parts)
-        bad = bad.withColumn("target_table", F.lit(name))
-        rejected = bad if rejected is None else rejected.unionByName(bad)
-    tables["quarantine"] = rejected
-    stored = {}
+        rejected.append(bad.withColumn("target_table", F.lit(name)))
+    tables["quarantine"] = reduce(DataFrame.unionByName, rejected)
+    import_id = new_run_id()
+    written = {}
     for name, rows in tables.items():
-        replace_by_key(spark, rows, f"{out}/{name}", LINE_KEY, "file_name", cleared=known)
-        stored[name] = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
-    return stored
+        path = f"{out}/{name}/import_id={import_id}"
+        rows.write.parquet(path)
+        written[name] = spark.read.schema(rows.schema).parquet(path)
+    files = files or lines.select("file_name").distinct()
+    tables["imports"] = _import_log(files, written["exits"], written["quarantine"])
+    tables["imports"].write.parquet(f"{out}/imports/import_id={import_id}")
+
+    stored = {name: spark.read.schema(f"{_ddl(rows)}, import_id string").parquet(f"{out}/{name}") for name, rows in tables.items()}
+    newest = stored["imports"].groupBy("file_name").agg(F.max("import_id").alias("import_id"))
+    return {name: rows.join(newest, ["file_name", "import_id"]).select(tables[name].columns) for name, rows in stored.items()}
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
+
+
+def _import_log(files: DataFrame, exits: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One row a file: how many lines gave an exit or none, when the first and last trade closed, and what all earned."""
+    imported = exits.groupBy("file_name").agg(
+        F.count("*").alias("n"), F.min("exit_time").alias("first_exit"), F.max("exit_time").alias("last_exit"),
+        F.sum("profit").alias("total_profit"))
+    rejected = quarantine.where("target_table = 'exits'").groupBy("file_name").agg(F.count("*").alias("bad"))
+    return files.join(imported, "file_name", "left").join(rejected, "file_name", "left").selectExpr(
+        "file_name", "CAST(coalesce(n, 0) + coalesce(bad, 0) AS INT) AS data_lines", "CAST(coalesce(n, 0) AS INT) AS imported",
+        "CAST(coalesce(bad, 0) AS INT) AS rejected", "first_exit", "last_exit",
+        "CAST(coalesce(total_profit, 0) AS DECIMAL(28, 2)) AS total_profit")
+
+
+def import_export_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Import all export files of ``folder`` into the tables below ``out``; returns the log of these files."""
+    files = export_files(spark, folder)
+    stored = store_backtest_files(spark, export_lines(spark, folder), out, files)
+    return stored["imports"].join(files, "file_name", "left_semi")
 
 
 def import_backtest_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ def setup_rules() -> list:
 def setup_record_rules() -> list:
     """Judged once the fields are well formed: a refused setup must say why."""
     return [
-        R.cross("REJECTED_SETUP_NEEDS_REJECT_REASON", "(setup_allowed OR length(reject_reason) > 0)"),
+        R.cross("REJECTED_SETUP_NEEDS_REJECT_REASON", "(coalesce(setup_allowed, true) OR length(reject_reason) > 0)"),
     ]
 
 

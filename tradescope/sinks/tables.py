@@ -34,6 +34,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def new_run_id() -> str:
+    """A new id; later ones sort behind earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                    partition_by: str, cleared: DataFrame | None = None) -> None:
     """Store ``rows`` at ``path`` so that each recomputed key holds exactly the
@@ -84,7 +89,7 @@ def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame
     lists recomputed keys whose earlier rows go even if no new row replaces
     them. Returns the run id.
     """
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = new_run_id()
     current = published_paths(spark, root)
     for name, rows in tables.items():
         target = f"{root}/runs/{run_id}/{name}"

@@ -9,10 +9,13 @@ times), so a value that does not match is reported instead of guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.operators.once import derive_once
+from tradescope.session import materialize
 
 FIELD_COUNT = 69
 
@@ -24,6 +27,29 @@ TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` of every file in ``folder``, also of empty ones, which a scan leaves out."""
+    paths = spark.read.text(folder).inputFiles()
+    return spark.createDataFrame([(unquote(path.rsplit("/", 1)[1]),) for path in paths], "file_name string")
+
+
+def export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all export files in ``folder``: ``file_name``, ``line_no`` (from 1) and ``line``.
+
+    Only a line feed ends a line. A large file is read in several splits, so each
+    split numbers its own lines, and the splits before it add theirs. What was read
+    is stored first, as another reading might divide the files in another way.
+    """
+    read = materialize(spark.read.text(folder, lineSep="\n").selectExpr(
+        # Spark gives the name as in a URI, but with a plus sign as it is.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place", "value AS line"))
+    splits = read.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    splits = splits.selectExpr("file_name", "split", """first - coalesce(sum(size) OVER (
+        PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before""")
+    return read.join(splits, ["file_name", "split"]).selectExpr(
+        "file_name", "CAST(place - before + 1 AS INT) AS line_no", "line")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines (header skipped) with their fields split once per row."""
     data = lines.filter(F.col("line_no") != 1)
@@ -32,7 +58,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def field(pos: int) -> Column:
-    return F.element_at(F.col("_fields"), pos + 1)
+    return F.try_element_at(F.col("_fields"), F.lit(pos + 1))
 
 
 def read_value(pos: int, kind: str) -> tuple[Column, Column]:
