@@ -1,9 +1,11 @@
+import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tradescope.plans import daily, execution, nightly
+from tradescope.plans import context, daily, execution, nightly
 from tradescope.plans.ingest import FactSet
 from tradescope.sinks.tables import publish_together, published_paths, replace_by_key
 from tradescope.sources.tables import table_path
@@ -13,19 +15,23 @@ SCHEMA = "report_date string, symbol string, v int"
 
 def test_replace_by_key_keeps_untouched_rows(spark, workdir):
     path = os.path.join(workdir, "t")
-    first = spark.createDataFrame([("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 1), ("d2", "A", 2)], SCHEMA)
+    d1, d2, d3, d4 = (dt.date(2026, month, day) for month, day in ((1, 5), (1, 6), (2, 1), (3, 1)))
+    schema = "report_date date, symbol string, v int"
+
+    def stored():
+        return spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v"))
+
+    first = spark.createDataFrame([(d1, "A", 1), (d1, "B", 1), (d2, "A", 1), (d2, "A", 2), (d4, "A", 3)], schema)
     replace_by_key(spark, first, path, ["report_date", "symbol"], "report_date")
-    update = spark.createDataFrame([("d2", "A", 9), ("d3", "C", 5)], SCHEMA)
-    replace_by_key(spark, update, path, ["report_date", "symbol"], "report_date")
-    got = spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v"))
-    assert got == sorted([("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 9), ("d3", "C", 5)])
-    replace_by_key(spark, update, path, ["report_date", "symbol"], "report_date")
-    assert spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v")) == got
-    # A recomputed key without new rows loses its stored rows.
-    gone = spark.createDataFrame([("d1", "B")], "report_date string, symbol string")
+    update = spark.createDataFrame([(d2, "A", 9), (d3, "C", 5)], schema)
+    for _ in range(2):
+        replace_by_key(spark, update, path, ["report_date", "symbol"], "report_date")
+        got = stored()
+        assert got == sorted([(d1, "A", 1), (d1, "B", 1), (d2, "A", 9), (d3, "C", 5), (d4, "A", 3)])
+    # A recomputed key without new rows loses its stored rows, also the last ones of a month.
+    gone = spark.createDataFrame([(d1, "B"), (d4, "A")], "report_date date, symbol string")
     replace_by_key(spark, update.limit(0), path, ["report_date", "symbol"], "report_date", cleared=gone)
-    assert spark_rows(spark.read.parquet(path).select("report_date", "symbol", "v")) == \
-        [r for r in got if r[:2] != ("d1", "B")]
+    assert stored() == [r for r in got if r[:2] not in ((d1, "B"), (d4, "A"))]
 
 
 def test_publish_together_switches_both_tables(spark, workdir):
@@ -42,26 +48,43 @@ def test_publish_together_switches_both_tables(spark, workdir):
     assert spark_rows(spark.read.parquet(first["a"])) == [("d1", "A", 1)]
 
 
-def test_nightly_run_makes_up_for_missed_nights_and_is_repeatable(spark, medium_dir, workdir):
-    early, out = os.path.join(workdir, "early"), os.path.join(workdir, "night")
-    for name in ("trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics", "sl_tp_changes",
-                 "trade_event_posts"):
-        raw = spark.read.parquet(table_path(medium_dir, name))
-        raw.filter("received_at < '2026-10-01'").write.parquet(table_path(early, name))
-    spark.read.parquet(table_path(medium_dir, "watchlist")).write.parquet(table_path(early, "watchlist"))
-    nightly.run_nightly(spark, FactSet(spark, early), out)
-    # Months later: the second run covers all days since the first.
-    paths = nightly.run_nightly(spark, FactSet(spark, medium_dir), out)
-    full = daily.daily_report(spark, medium_dir)
-    stored = {name: spark_rows(spark.read.parquet(paths[name]))
-              for name in ("daily_reports", "execution_rankings", "drift_alerts", "review_requests", "runs")}
+def test_nightly_run_follows_deliveries_and_is_repeatable(spark, small_dir, workdir):
+    landing, facts, out = (os.path.join(workdir, name) for name in ("landing", "facts", "night"))
+    messages = ("trade_exit_posts", "setup_checks", "regime_readings", "execution_diagnostics", "sl_tp_changes",
+                "trade_event_posts", "quote_snapshots")
+
+    def deliver(condition):
+        for name in messages:
+            spark.read.parquet(table_path(small_dir, name)).filter(condition).coalesce(1).write.mode("append").parquet(
+                table_path(landing, name))
+        nightly.run_nightly(spark, landing, facts, out)
+
+    spark.read.parquet(table_path(small_dir, "watchlist")).write.parquet(table_path(landing, "watchlist"))
+    # A tenth of the old messages lands only months later, with the stamps they always had.
+    deliver("received_at < '2026-10-01' AND msg_id % 10 > 0")
+    deliver("received_at >= '2026-10-01' OR msg_id % 10 = 0")
+    paths = nightly.run_nightly(spark, landing, facts, out)
+    full = daily.daily_report(spark, small_dir)
     assert spark_rows(spark.read.parquet(paths["daily_reports"]).select(*full.columns)) == spark_rows(full)
-    ranking = execution.execution_reason_ranking(spark, medium_dir)
+    ranking = execution.execution_reason_ranking(spark, small_dir)
     assert spark_rows(spark.read.parquet(paths["execution_rankings"]).select(*ranking.columns)) == spark_rows(ranking)
+    current = FactSet(spark, small_dir).exits
+    assert spark_rows(spark.read.parquet(f"{out}/current_exits").select(*current.columns)) == spark_rows(current)
     alerts = spark.read.parquet(paths["drift_alerts"])
     assert alerts.count() == alerts.select("alert_id").distinct().count() > 0
-    nightly.run_nightly(spark, FactSet(spark, medium_dir), out)
-    assert {name: spark_rows(spark.read.parquet(paths[name])) for name in stored} == stored
+    runs = spark.read.parquet(paths["runs"]).select("ingest_run")
+    assert spark_rows(runs) == [(1,), (2,)]
+    # Prompts from stored profiles and reports are those built from all facts.
+    fresh = FactSet(spark, small_dir)
+    until = fresh.exit_messages()[0].agg(F.max("received_at")).first()[0]
+    prompts = spark.read.parquet(paths["review_requests"]).where("run_id = 'run-00000002'").drop("run_id")
+    built = context.review_prompts_of(fresh, until).select(prompts.columns)
+
+    def rounded(rows):
+        # Sums of doubles differ in their last digits with the order of the rows.
+        return sorted(re.sub(r"-?\d+\.\d+", lambda number: f"{float(number[0]):.8g}", repr(tuple(row))) for row in rows.collect())
+
+    assert rounded(prompts) == rounded(built)
 
 
 def test_ingest_rerun_and_split_input_leave_the_same_tables(spark, small_dir, workdir):
@@ -96,7 +119,7 @@ def test_ingest_in_two_deliveries_equals_one(spark, small_dir, workdir):
     assert before and all(os.stat(file).st_mtime_ns == time for file, time in before.items())
     whole = run_ingest(spark, small_dir, whole_out)
     for name in paths:
-        assert spark_rows(spark.read.parquet(paths[name])) == spark_rows(spark.read.parquet(whole[name])), name
+        assert spark_rows(spark.read.parquet(paths[name]).drop("run")) == spark_rows(spark.read.parquet(whole[name]).drop("run")), name
 
 
 def test_reports_from_ingested_tables_match(spark, small_dir, workdir):

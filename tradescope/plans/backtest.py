@@ -20,7 +20,7 @@ from tradescope.functions import metrics as M
 from tradescope.operators.dedupe import latest_per_key
 from tradescope.plans.ingest import FactSet
 from tradescope.session import scratch_dir
-from tradescope.sinks.tables import new_run_id
+from tradescope.sinks.tables import new_run_id, table_ddl
 from tradescope.sources.backtest import FIELD_COUNT, export_files, export_lines, read_layout, split_lines
 from tradescope.sources.tables import RawTables
 
@@ -194,15 +194,11 @@ def store_backtest_files(spark: SparkSession, lines: DataFrame, out: str, files:
     tables["imports"] = _import_log(files, written["exits"], written["quarantine"])
     tables["imports"].write.parquet(f"{out}/imports/import_id={import_id}")
 
-    stored = {name: spark.read.schema(f"{_ddl(rows)}, import_id string").parquet(f"{out}/{name}") for name, rows in tables.items()}
+    stored = {name: spark.read.schema(f"{table_ddl(rows)}, import_id string").parquet(f"{out}/{name}") for name, rows in tables.items()}
     newest = stored["imports"].groupBy("file_name").agg(F.max("import_id").alias("import_id"))
     return {name: rows.join(newest, ["file_name", "import_id"]).select(tables[name].columns) for name, rows in stored.items()}
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
-
-
 def _import_log(files: DataFrame, exits: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row a file: how many lines gave an exit or none, when the first and last trade closed, and what all earned."""
     imported = exits.groupBy("file_name").agg(

@@ -112,13 +112,13 @@ def _with(base: DataFrame, part: DataFrame, keys: list[str], name: str, empty_ar
     return joined
 
 
-def _evidence_parts(facts: FactSet):
-    """Exits and the profile tables both documents use. Profiles are one row
-    per (symbol, quarter, test type, version), so they are materialised once
-    and shared by every branch instead of being recomputed per branch."""
+def _evidence_parts(facts: FactSet, profiles: DataFrame | None = None):
+    """Exits and the profile tables both documents use. Stored quarterly ``profiles``
+    are taken as they are; else they are built once and shared by every branch."""
     exits = facts.exits
-    profiles = materialize(market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes,
-                                                              facts.diagnostics))
+    if profiles is None:
+        profiles = materialize(market_phase_profiles_quarterly_of(exits, facts.setups, facts.regimes,
+                                                                  facts.diagnostics))
     latest = latest_profile_of(profiles)
     neighbours = similar_profiles_of(latest, profiles)
     return exits, profiles, latest, neighbours
@@ -213,12 +213,14 @@ def decision_context_document(spark: SparkSession, folder: str) -> DataFrame:
     return decision_documents_of(_shared_facts(spark, folder))
 
 
-def review_prompts_of(facts: FactSet, checked_at, instant=None) -> DataFrame:
+def review_prompts_of(facts: FactSet, checked_at, instant=None, profiles: DataFrame | None = None,
+                      reports: DataFrame | None = None) -> DataFrame:
     """The prompt text per review request: drift reviews for alerts that
     require a change, strategy reviews for every (symbol, version), and a
     market analysis per symbol from its market context (seven-day execution
-    figures as of ``instant``, default the newest diagnostic)."""
-    parts = _evidence_parts(facts)
+    figures as of ``instant``, default the newest diagnostic). Stored quarterly
+    ``profiles`` and daily ``reports`` are read instead of built."""
+    parts = _evidence_parts(facts, profiles)
     drift = drift_documents_of(facts, checked_at, parts).filter(F.col("document.driftAlert.change_required"))
     drift = drift.select(*PAIR, F.lit("DRIFT").alias("review_kind"), "alert_id",
                          F.concat(F.lit(DRIFT_REVIEW_INSTRUCTIONS), F.to_json("document", JSON_OPTIONS),
@@ -228,7 +230,7 @@ def review_prompts_of(facts: FactSet, checked_at, instant=None) -> DataFrame:
         F.concat(F.lit(STRATEGY_REVIEW_INSTRUCTIONS), F.to_json("document", JSON_OPTIONS),
                  F.lit("\n")).alias("prompt"))
     t = instant if instant is not None else latest_diagnostic_instant(facts.diagnostics)
-    ctx = market_context_of(facts, t, parts[1])
+    ctx = market_context_of(facts, t, parts[1], reports)
     analysis = ctx.select(
         "symbol", F.lit(None).cast("string").alias("strategy_version"),
         F.lit("MARKET_ANALYSIS").alias("review_kind"), F.lit(None).cast("long").alias("alert_id"),
@@ -244,7 +246,7 @@ def review_prompt_text(spark: SparkSession, folder: str) -> DataFrame:
     return review_prompts_of(facts, _latest_check_time(facts.exits))
 
 
-def market_context_of(facts: FactSet, instant, profiles: DataFrame | None = None) -> DataFrame:
+def market_context_of(facts: FactSet, instant, profiles: DataFrame | None = None, reports: DataFrame | None = None) -> DataFrame:
     """Per symbol with exits: recent performance (last 50 trades), latest
     profile, latest daily report and seven-day execution figures, each as a
     JSON document; null where a symbol has no profile or report yet."""
@@ -256,8 +258,9 @@ def market_context_of(facts: FactSet, instant, profiles: DataFrame | None = None
     latest_profile = (profiles.groupBy("symbol")
                       .agg(F.max(F.struct("profile_end", F.col("test_type"), F.col("strategy_version"), *rest)).alias("_p"))
                       .select("symbol", F.col("_p").alias("_p")))
-    report = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics)
-    latest_report = (report.groupBy("symbol")
+    if reports is None:
+        reports = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics)
+    latest_report = (reports.groupBy("symbol")
                      .agg(F.max(F.struct(*[c for c in REPORT_COLUMNS if c != "symbol"])).alias("_r")))
     execution = execution_summary_before(facts.diagnostics, instant)
     joined = (perf.join(latest_profile, "symbol", "left").join(latest_report, "symbol", "left")

@@ -14,6 +14,8 @@ Storage semantics per fact table:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from tradescope.operators.dedupe import earliest_per_key, latest_per_key, one_pe
 from tradescope.operators.validate import quarantine_rows, split_valid
 from tradescope.plans.facts_sql import (
     CURRENT_EXITS_CTE, DIAGNOSTICS_CTE, MANAGEMENT_CTE, REGIMES_CTE, SETUPS_CTE, with_ctes)
-from tradescope.sources.tables import RawTables
+from tradescope.sinks.tables import exists
+from tradescope.sources.tables import RawTables, table_path
 
 ARRIVAL = ["received_at", "msg_id"]
 
@@ -305,6 +308,12 @@ class FactSet:
             facts._memo[source] = (spark.read.schema(like.schema).parquet(f"{ingested}/{name}"), None)
         return facts
 
+    def with_exits(self, current: DataFrame) -> "FactSet":
+        """The same facts, with the current exits read from a table that keeps them."""
+        copy = FactSet(self.spark, self.raw.folder)
+        copy._memo = self._memo | {"exits": current}
+        return copy
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -441,36 +450,97 @@ def ingest_trade_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Validate the new raw messages of ``folder`` and add them to the tables below ``out``.
+    """Validate the messages in new files of ``folder`` and add them to the tables below ``out``.
+
+    Accepted messages and the quarantine are stored once each, in a folder for each
+    run, and stored files are never rewritten. Which exit of a trade is current, and which
+    setup came first, is settled on reading (``FactSet.from_ingested``).
 
-    Accepted messages and the quarantine are stored once each, by date, and
-    stored files are never rewritten. Only messages that neither table holds are
-    validated, so a run follows the new data, and one that failed halfway is
-    simply repeated. Which exit of a trade is current, and which setup came
-    first, is settled on reading (``FactSet.from_ingested``).
+    Every run that finds new files gets the next number. ``touched`` keeps by run the
+    (symbol, report_date) whose reports its messages change, whatever time stamps these
+    carry, and ``deliveries`` the files that were read. The latter is written last, so
+    a run that failed halfway is repeated with the same files and adds nothing twice.
     """
-    from tradescope.sinks.tables import append_once, exists
     from tradescope.sources.trade_events import validate_trade_events
-    raw = RawTables(spark, folder)
     sources = {"exits": ("trade_exit_posts", validate_exits), "setups": ("setup_checks", validate_setups),
                "regimes": ("regime_readings", validate_regimes), "diagnostics": ("execution_diagnostics", validate_diagnostics),
                "management": ("sl_tp_changes", validate_management), "snapshots": ("quote_snapshots", validate_snapshots),
                "trade_events": ("trade_event_posts", validate_trade_events)}
     paths = {name: f"{out}/{name}" for name in (*sources, "quarantine")}
+    run, delivered, arrived = last_ingest_run(spark, out) + 1, [], {}
     for name, (table, validate) in sources.items():
-        posts = getattr(raw, table)
-        rejects = f"{paths['quarantine']}/source={table}"
-        for path in (paths[name], rejects):
-            if exists(spark, path):
-                posts = posts.join(spark.read.schema("msg_id bigint").parquet(path), "msg_id", "left_anti")
-        accepted, rejected = validate(posts)
-        day = "event_time" if name == "trade_events" else "received_at"
-        append_once(spark, accepted.withColumn("date", F.to_date(day)), paths[name], "msg_id", "date")
-        append_once(spark, rejected.drop("source").withColumn("date", F.to_date("received_at")),
-                    rejects, "msg_id", "date")
+        files = _new_files(spark, table_path(folder, table), out)
+        if not files:
+            continue
+        delivered += files
+        accepted, rejected = validate(spark.read.parquet(*[file.path for file in files]))
+        arrived[name] = accepted
+        _store_new(spark, accepted, paths[name], run, "event_time" if name == "trade_events" else "received_at")
+        _store_new(spark, rejected.drop("source"), f"{paths['quarantine']}/source={table}", run, "received_at")
+    if delivered:
+        exits = FactSet.from_ingested(spark, folder, out).exit_messages()[0]
+        _touched_days(exits, arrived).write.mode("overwrite").parquet(f"{out}/touched/run={run}")
+        spark.createDataFrame(delivered, FILE).coalesce(1).write.mode("overwrite").parquet(f"{out}/deliveries/run={run}")
     return paths
 
 
+def _store_new(spark: SparkSession, messages: DataFrame, path: str, run: int, time: str) -> None:
+    """Store the messages that no earlier run has stored.
+
+    Copies of a message carry the same ``time``, so only stored messages from the
+    same stretch of time are searched for them; files are sorted by it.
+    """
+    fresh = one_per_id(messages)
+    if run > 1 and exists(spark, path):
+        first, last = messages.agg(F.min(time), F.max(time)).first()
+        stored = spark.read.schema(f"msg_id long, {time} timestamp, run int").parquet(path).where(F.col("run") < run)
+        if first is not None:
+            fresh = fresh.join(stored.where(F.col(time).between(first, last)).select("msg_id"), "msg_id", "left_anti")
+    fresh.select(messages.columns).sortWithinPartitions(time).write.mode("overwrite").parquet(f"{path}/run={run}")
+
+
+FILE = "path string, modificationTime timestamp, length long"
+
+
+def last_ingest_run(spark: SparkSession, out: str) -> int:
+    """Number of the last finished ingest run into ``out``; 0 before the first."""
+    if not exists(spark, f"{out}/deliveries"):
+        return 0
+    return spark.read.schema(f"{FILE}, run int").parquet(f"{out}/deliveries").agg(F.max("run")).first()[0] or 0
+
+
+def touched_since(spark: SparkSession, out: str, run: int) -> DataFrame:
+    """(symbol, report_date) whose reports changed through the finished ingest runs after number ``run``."""
+    touched = spark.read.schema("symbol string, report_date date, run int").parquet(f"{out}/touched")
+    return touched.where(F.col("run").between(run + 1, last_ingest_run(spark, out))).select("symbol", "report_date").distinct()
+
+
+def _new_files(spark: SparkSession, path: str, out: str) -> list:
+    """Files at ``path`` that no finished run has read; a file that was replaced is new again."""
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    if exists(spark, f"{out}/deliveries"):
+        files = files.join(spark.read.schema(FILE).parquet(f"{out}/deliveries"), files.columns, "left_anti")
+    return files.collect()
+
+
+def _touched_days(exits: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
+    """Days on which a trade with new messages ever closed, and the days of new diagnostics.
+
+    A correction can move a trade to another day, so each day that any message of the
+    trade names counts.
+    """
+    day = F.to_date("exit_time").alias("report_date")
+    keyed = [rows.where("ticket IS NOT NULL").select(*S.KEY4) for name, rows in arrived.items()
+             if name in ("exits", "setups", "regimes", "diagnostics")]
+    days = [exits.join(keys.distinct(), S.KEY4, "left_semi").select("symbol", day) for keys in keyed]
+    if "management" in arrived:
+        trades = [key for key in S.KEY4 if key != "symbol"]
+        days.append(exits.join(arrived["management"].select(*trades).distinct(), trades, "left_semi").select("symbol", day))
+    if "diagnostics" in arrived:
+        days.append(arrived["diagnostics"].select("symbol", F.to_date("diagnostic_time").alias("report_date")))
+    return reduce(DataFrame.unionByName, days, exits.limit(0).select("symbol", day)).distinct()
+
+
 def quarantine_summary_of(quarantine: DataFrame) -> DataFrame:
     """Rejected messages per (source, failed rule); a message failing several
     rules counts once under each."""

@@ -3,15 +3,16 @@ rankings and examples together, store profiles, record drift alerts, and queue
 review requests (prompt texts) for the model reviewer.
 
 Everything is one set-based pass over all symbols and versions; nothing loops
-over symbols on the driver. A run takes up where the last finished one ended, so
-a missed night is made up for, and the first run covers every day. Results land
-under one output folder:
+over symbols on the driver. A run takes up at the ingest run where the last finished
+one ended, so late messages and missed nights are made up for, and the first run
+covers every day. Results land under one output folder:
 
-* ``daily_reports`` and ``execution_rankings`` by report date, replaced by (report_date, symbol);
+* ``current_exits`` by month: the state of every trade's exit, kept up to date;
+* ``daily_reports`` and ``execution_rankings`` by month, replaced by (report_date, symbol);
 * ``weekly`` versions of rankings and examples with a manifest (published together);
-* ``profiles`` (rolling) and ``quarterly_profiles`` by profile_end, replaced by profile key;
+* ``profiles`` (rolling) and ``quarterly_profiles`` by month, replaced by profile key;
 * ``drift_alerts`` and ``review_requests`` by run; repeating a run replaces its rows;
-* ``runs``: up to which arrival each finished run got.
+* ``runs``: up to which ingest run each finished run got.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 
 from tradescope import schemas as S
 from tradescope.plans.context import review_prompts_of
-from tradescope.plans.daily import MGMT_KEY, daily_report_of
+from tradescope.plans.daily import daily_report_of
 from tradescope.plans.drift import as_alerts, drift_check_of
 from tradescope.plans.execution import execution_reason_ranking_of
-from tradescope.plans.ingest import FactSet
+from tradescope.plans.ingest import FactSet, current_exits_from, last_ingest_run, run_ingest, touched_since
 from tradescope.plans.profiles import (PROFILE_KEY, latest_forward_exit_date, market_phase_profiles_quarterly_of,
                                        quarterly_requests, rolling_forward_profile_of)
-from tradescope.plans.symbols import active_symbols_of, refresh_keys_of
+from tradescope.plans.symbols import active_symbols_of
 from tradescope.plans.weekly import week_ending, weekly_pattern_rankings_of, weekly_trade_examples_of
 from tradescope.session import materialize, scratch_dir
 from tradescope.sinks.tables import exists, publish_together, published_paths, replace_by_key, replace_run
@@ -38,30 +39,45 @@ from tradescope.sinks.tables import exists, publish_together, published_paths, r
 PATTERN_KEY = ["report_date", "symbol"]
 
 
-def last_finished_arrival(spark: SparkSession, out: str):
-    """Up to which arrival the finished runs got; the beginning of time before the first."""
-    stored = None
-    if exists(spark, f"{out}/runs"):
-        stored = spark.read.parquet(f"{out}/runs").agg(F.max("received_until")).first()[0]
-    return stored or dt.datetime(1, 1, 1)
+def last_nightly_run(spark: SparkSession, out: str) -> int:
+    """Up to which ingest run the finished nightly runs got; 0 before the first."""
+    if not exists(spark, f"{out}/runs"):
+        return 0
+    return spark.read.parquet(f"{out}/runs").agg(F.max("ingest_run")).first()[0] or 0
 
 
-def run_nightly(spark: SparkSession, facts: FactSet, out: str, as_of=None) -> dict[str, str]:
-    """Run the nightly chain into ``out``; returns the written table paths.
+def refresh_current_exits(spark: SparkSession, messages: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """Bring the stored current exits of the days in ``keys`` (symbol, report_date) up to date; returns all of them.
 
-    The validated facts are stored first, in the shared checkpoint folder, and
-    every report reads them back, so validation and dedupe run once per night.
+    Only the trades that have a message on these days are settled anew.
     """
-    facts = facts.stored(scratch_dir(spark, "nightly-facts"))
+    dated = messages.withColumn("report_date", F.to_date("exit_time"))
+    trades = dated.join(keys, PATTERN_KEY, "left_semi").select(*S.KEY4).distinct()
+    current = current_exits_from(messages.join(trades, S.KEY4, "left_semi")).withColumn("report_date", F.to_date("exit_time"))
+    current = current.join(keys, PATTERN_KEY, "left_semi")
+    replace_by_key(spark, current, path, PATTERN_KEY, "report_date", cleared=keys)
+    return spark.read.schema(current.schema).parquet(path).drop("report_date")
+
+
+def run_nightly(spark: SparkSession, folder: str, ingested: str, out: str, as_of=None) -> dict[str, str]:
+    """Ingest the new files of ``folder`` into ``ingested`` and run the nightly chain into ``out``.
+
+    Reports are refreshed for the days that the ingest runs since the last nightly run
+    touched. Facts are read from the ingested tables. Returns the written table paths.
+    """
+    run_ingest(spark, folder, ingested)
+    facts = FactSet.from_ingested(spark, folder, ingested)
+    last = last_ingest_run(spark, ingested)
+    run_id = f"run-{last:08d}"
+    keys = materialize(touched_since(spark, ingested, last_nightly_run(spark, out)))
+    accepted = facts.exit_messages()[0]
+    facts = facts.with_exits(refresh_current_exits(spark, accepted, keys, f"{out}/current_exits"))
+    exits = facts.exits
     active_symbols_of(facts).write.mode("overwrite").parquet(f"{out}/active_symbols")
-    accepted, exits = facts.exit_messages()[0], facts.exits
-    since = last_finished_arrival(spark, out)
-    until = accepted.agg(F.max("received_at")).first()[0] or since
-    run_id = until.strftime("%Y%m%dT%H%M%S%f")
+    until = accepted.agg(F.max("received_at")).first()[0] or dt.datetime(1, 1, 1)
     d = as_of if as_of is not None else latest_forward_exit_date(exits)
 
-    # Reports and execution rankings of every day that new, late or corrected messages touch.
-    keys = materialize(refresh_keys_of(accepted, since).unionByName(_days_with_late_facts(facts, since)).distinct())
+    # Reports and execution rankings of every touched day.
     reports = daily_report_of(exits, facts.setups, facts.regimes, facts.management, facts.diagnostics,
                               requested=keys)
     replace_by_key(spark, reports, f"{out}/daily_reports", PATTERN_KEY, "report_date", cleared=keys)
@@ -89,25 +105,22 @@ def run_nightly(spark: SparkSession, facts: FactSet, out: str, as_of=None) -> di
 
     # Drift alerts and the review requests for the model reviewer, stamped with the newest arrival.
     replace_run(as_alerts(drift_check_of(exits), until), f"{out}/drift_alerts", run_id)
-    replace_run(review_prompts_of(facts, until), f"{out}/review_requests", run_id)
-    replace_run(spark.createDataFrame([(until,)], "received_until timestamp"), f"{out}/runs", run_id)
+    prompts = review_prompts_of(facts, until, profiles=_stored(spark, f"{out}/quarterly_profiles"),
+                                reports=_stored(spark, f"{out}/daily_reports"))
+    replace_run(prompts, f"{out}/review_requests", run_id)
+    replace_run(spark.createDataFrame([(last, until)], "ingest_run int, received_until timestamp"), f"{out}/runs", run_id)
     paths = {name: f"{out}/{name}" for name in ("active_symbols", "daily_reports", "execution_rankings", "profiles",
                                                 "quarterly_profiles", "drift_alerts", "review_requests", "runs")}
     paths.update({f"weekly_{k}": v for k, v in (published_paths(spark, f"{out}/weekly") or {}).items()})
     return paths
 
 
-def _days_with_late_facts(facts: FactSet, since: dt.datetime) -> DataFrame:
-    """(symbol, report_date) of exits to which another fact arrived after ``since``, and of late diagnostics themselves."""
-    arrived = F.col("received_at") > F.lit(since)
-    late = [source.filter(arrived & F.col("ticket").isNotNull()).select(*S.KEY4)
-            for source in (facts.setups, facts.regimes, facts.diagnostics)]
-    trades = late[0].unionByName(late[1]).unionByName(late[2]).distinct()
-    moved = facts.management.filter(arrived).select(*MGMT_KEY).distinct()
-    day = F.to_date("exit_time").alias("report_date")
-    return (facts.exits.join(trades, S.KEY4, "left_semi").select("symbol", day)
-            .unionByName(facts.exits.join(moved, MGMT_KEY, "left_semi").select("symbol", day))
-            .unionByName(facts.diagnostics.filter(arrived).select("symbol", F.to_date("diagnostic_time").alias("report_date"))))
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table; None when nothing was ever written to it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _exits_within(exits: DataFrame, keys: DataFrame, period: Column) -> DataFrame:
@@ -119,10 +132,8 @@ def _exits_within(exits: DataFrame, keys: DataFrame, period: Column) -> DataFram
 def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in sorted(paths.items()):
-        try:
-            stored = spark.read.parquet(path)
-        except AnalysisException:
-            # Nothing was written yet (no rows for this table in this run).
+        stored = _stored(spark, path)
+        if stored is None:
             stored = spark.createDataFrame([], "x int")
         parts.append(stored.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
@@ -135,7 +146,7 @@ def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def nightly_review_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly chain into a fresh folder below the shared checkpoint
     folder and report how many rows each output table holds."""
-    paths = run_nightly(spark, FactSet(spark, folder), scratch_dir(spark, "nightly"))
+    paths = run_nightly(spark, folder, scratch_dir(spark, "ingested"), scratch_dir(spark, "nightly"))
     return _table_counts(spark, paths)
 
 

@@ -40,36 +40,56 @@ def new_run_id() -> str:
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
-                   partition_by: str, cleared: DataFrame | None = None) -> None:
+                   dated_by: str, cleared: DataFrame | None = None) -> None:
     """Store ``rows`` at ``path`` so that each recomputed key holds exactly the
     new rows (earlier rows of that key are removed) and all other keys keep
     their stored rows. ``cleared`` lists the recomputed keys when some of them
     may now have no rows at all (default: the keys of ``rows``).
-    ``partition_by`` must be one of ``keys``."""
+    ``dated_by`` must be a date among ``keys``; the table is divided by its ``month``."""
+    month = F.date_format(dated_by, "yyyy-MM").alias("month")
     if not exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        _gathered(rows.select("*", month), "month").write.mode("overwrite").partitionBy("month").parquet(path)
         return
     replaced = (rows.select(*keys) if cleared is None
                 else cleared.select(*keys).unionByName(rows.select(*keys))).distinct()
-    stored = spark.read.schema(rows.schema).parquet(path)
-    touched = replaced.select(partition_by).distinct()
-    kept = (stored.join(touched, partition_by, "left_semi")
-            .join(replaced, keys, "left_anti"))
-    merged = kept.unionByName(rows.select(*stored.columns))
+    months = [row[0] for row in replaced.select(month).distinct().collect()]
+    stored = spark.read.schema(f"{table_ddl(rows)}, month string").parquet(path).where(F.col("month").isin(months))
+    merged = stored.join(replaced, keys, "left_anti").unionByName(rows.select("*", month))
     staging = scratch_dir(spark, "staging")
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    (_gathered(spark.read.parquet(staging), "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    # A month without rows is not among the written ones, so it is emptied by itself.
+    left = {row.month for row in spark.read.parquet(staging).select("month").distinct().collect()}
+    for emptied in set(months) - left:
+        rows.limit(0).write.mode("overwrite").parquet(f"{path}/month={emptied}")
     remove_own(spark, staging)
 
 
+def table_ddl(rows: DataFrame) -> str:
+    """The columns of ``rows`` as text, to which others can be added."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+
+
 def append_once(spark: SparkSession, rows: DataFrame, path: str, id_column: str, partition_by: str) -> None:
     """Append the rows whose ``id_column`` is not stored yet. Stored files stay
-    as they are, and repeating the call, also after a failed one, adds nothing twice."""
+    as they are, and repeating the call, also after a failed one, adds nothing twice.
+
+    Copies of a row must have the same ``partition_by``: only the partitions of the
+    new rows are searched for them.
+    """
     fresh = rows.dropDuplicates([id_column])
     if exists(spark, path):
-        fresh = fresh.join(spark.read.schema(rows.schema).parquet(path).select(id_column), id_column, "left_anti")
-    fresh.select(*rows.columns).write.mode("append").partitionBy(partition_by).parquet(path)
+        places = [row[0] for row in rows.select(partition_by).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = stored.where(F.col(partition_by).isin(places) | F.col(partition_by).isNull())
+        fresh = fresh.join(stored.select(id_column), id_column, "left_anti")
+    _gathered(fresh.select(*rows.columns), partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of one partition brought together, so that few files arise; large partitions stay divided."""
+    return rows.hint("rebalance", partition_by)
 
 
 def replace_run(rows: DataFrame, path: str, run_id: str) -> None:
