@@ -14,6 +14,12 @@ from tradescope.llm import extraction
     ("<main><h1>Title</h1><p>Text of some length.</p><form><p>Name</p></form></main><aside><p>Other things here.</p></aside>",
      "Title\nText of some length."),
     ("<article><p>Text that goes on.</p></article><div id='comments'><p>I don't agree with this at all.</p></div>", "Text that goes on."),
+    ("<nav><a href=/>Home</a></nav><article><h1>Plan</h1><p>The plan was shown to all members today.</p>"
+     "<p><a href=/x>The minister said that the plan would start in March.</a></p><svg/><p>Nobody in the room had asked about it.</p>"
+     "<ul><li><a href=/y>First report of the year</a></li><li><a href=/z>Second report of the year</a></li></ul></article>"
+     "<aside><ul><li><a href=/>Other news</a></li></ul></aside>",
+     "Plan\nThe plan was shown to all members today.\nThe minister said that the plan would start in March.\n"
+     "Nobody in the room had asked about it.\nFirst report of the year\nSecond report of the year"),
     ("", ""), ("<nav>", ""),
 ])
 def test_main_text(page, text):

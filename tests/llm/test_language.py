@@ -32,3 +32,11 @@ def test_without_labels_nothing_is_determined(spark):
     model = language.train_on_table(docs)
     assert [r.lang_pred for r in language.identify(docs, model).collect()] == ["und"]
     assert language.identify(docs.limit(0), model).count() == 0
+
+
+def test_long_texts_teach_their_language_and_signs_are_no_letters(spark):
+    rows = [(i, prose(i, 30, "abcde"), "one") for i in range(20)] + [(i, prose(i, 10_000, "vwxyz"), "two") for i in range(20, 24)]
+    docs = spark.createDataFrame(rows + [(23, "vwxyz", "two")], "doc_id long, text string, lang string")
+    model = language.train_on_table(docs)
+    assert model.languages == ["one", "two"] and model.predict("xyz vwx")[0] == "two"
+    assert [model.predict(text)[0] for text in ("½ ¾", "①", "²", "a²")] == ["und", "und", "und", "one"]

@@ -71,3 +71,12 @@ def test_first_copies_stay_with_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 8]
     assert simhash.keep_first_copies(documents(spark, {})).count() == 0
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a), (1, a), (1, a), (5, b), (5, a), (6, c), (7, c), (7, b), (None, b), (9, None), (9, "")]
+    kept = simhash.keep_first_copies(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(found, key=repr) == sorted([(1, a), (5, b), (6, c), (None, b), (9, None)], key=repr)

@@ -30,3 +30,10 @@ def test_matches_brute_force_with_ties_and_unusable_vectors(spark, size):
     found = top_products(spark.createDataFrame(rows, SCHEMA), "vec_id % 10 = 0", 5).collect()
     assert {tuple(r) for r in found} == brute_force(rows, 10, 5)
     assert len(found) == len({tuple(r) for r in found})
+
+
+def test_large_components_are_exact(spark):
+    chance = random.Random(4)
+    rows = [(i, [chance.choice([2_000_000.0, -1_900_000.5, 0.25, chance.uniform(-1, 1)]) for _ in range(6)], 1, "x") for i in range(300)]
+    table = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    assert {tuple(r) for r in top_products(table, "vec_id % 10 = 0", 5).collect()} == brute_force(rows, 10, 5)

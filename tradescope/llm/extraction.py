@@ -36,7 +36,7 @@ ENDED_BY = {tag: row | ({"td", "th"} if tag == "tr" else set()) for row in ENDS_
 VOID = frozenset({"hr"})
 
 _parts = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^<>]*>"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(?P<hidden>{HIDDEN})\b.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^<>]*>"
     # Quoted values may hold a >; where quotes don't pair up, the next > ends the tag.
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*+)(?P<more>(?:[^"'<>]|"[^"<]*"|'[^'<]*')*+|[^<>]*)>|(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescope.llm.batches import map_slices, texts_of
+from tradescope.llm.samples import sample_ids
 
 UNDETERMINED = "und"
 # Bounds of the labelled sample that is brought to the driver for training, per language.
@@ -27,7 +28,12 @@ GRAM_LENGTHS = (5, 4, 3, 2, 1)
 # Unseen words that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
 
-words_of = re.compile(r"[^\W\d_]+").findall
+# Signs such as ½ or ② count as parts of words but aren't letters.
+_parts_of = re.compile(r"[^\W\d_]+").findall
+
+
+def words_of(text: str) -> list[str]:
+    return [part for part in _parts_of(text) if part.isalpha() or any(map(str.isalpha, part))]
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -103,14 +109,14 @@ class LanguageModel:
 
 
 def train_on_table(docs: DataFrame) -> LanguageModel:
-    """Train on the texts that carry a ``lang``: of each language at most SAMPLE_TEXTS, chosen by a hash."""
+    """Train on the texts that carry a ``lang``: of each language at most SAMPLE_TEXTS documents, chosen by a hash.
+
+    Of a text longer than LONGEST_SAMPLE_TEXT characters that many are learned from; an id counts once.
+    """
     labelled = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(lang AS STRING) AS lang",
-                               "CAST(text AS STRING) AS text").where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    labelled = labelled.where(F.length("text").between(1, LONGEST_SAMPLE_TEXT))
-    chosen = labelled.select("doc_id", "lang").selectExpr(
-        "doc_id", "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id), doc_id) AS place"
-    ).where(f"place <= {SAMPLE_TEXTS}").select("doc_id").distinct()
-    rows = labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text").collect()
+                               f"left(CAST(text AS STRING), {LONGEST_SAMPLE_TEXT}) AS text").where("length(text) > 0")
+    chosen = sample_ids(labelled, "lang", SAMPLE_TEXTS)
+    rows = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
     rows.sort()
     return LanguageModel([row.text for row in rows], [row.lang for row in rows])
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tradescope.llm.batches import map_slices, texts_of
 from tradescope.llm.components import connected_components
@@ -96,27 +97,47 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
             .select("x", "y").distinct())
 
 
+def _groups(prints: DataFrame) -> DataFrame:
+    """For every ``fingerprint`` its ``group_print``, the same for all that a chain of links reaches, and the group's smallest ``doc_id``."""
+    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = connected_components(near_fingerprints(firsts.select("fingerprint")).toDF("a", "b"))
+    groups = firsts.join(linked, F.col("fingerprint") == F.col("node"), "left").selectExpr(
+        "fingerprint", "first_id", "coalesce(component, fingerprint) AS group_print")
+    smallest = groups.groupBy("group_print").agg(F.min("first_id").alias("component_id"))
+    return groups.join(smallest, "group_print").select("fingerprint", "group_print", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
     Empty and missing texts have fingerprint zero and link like any other. Copies
-    share a fingerprint and are compared once, through their smallest ``doc_id``.
-    A row without a ``doc_id`` is kept and gets its group's component.
+    share a fingerprint and are compared once. A row without a ``doc_id`` is kept and
+    gets its group's component; rows with one ``doc_id`` are documents of their own.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    pairs = near_fingerprints(firsts.select("fingerprint"))
-    links = (pairs.join(firsts.toDF("x", "a"), "x").join(firsts.toDF("y", "b"), "y").select("a", "b"))
-    groups = firsts.join(connected_components(links), F.col("first_id") == F.col("node"), "left").selectExpr(
-        "fingerprint", "coalesce(component, first_id) AS component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest ``doc_id`` stays.
 
-    All columns are kept; rows without a ``doc_id`` stay as they are.
+    All columns are kept; rows without a ``doc_id`` stay as they are. Of a group whose
+    smallest ``doc_id`` stands on several rows, exactly one of these stays.
     """
-    copies = near_duplicate_groups(docs, shingle_words).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    prints = materialize(fingerprints(docs, shingle_words))
+    groups = materialize(_groups(prints))
+    repeated = materialize(prints.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    copies = prints.join(groups, "fingerprint").where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(copies.union(repeated), "doc_id", "left_anti").select(docs.columns)
+
+    # Rows that share an id are told apart by their own fingerprints.
+    def with_print(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("_print", pa.array([fingerprint(text, shingle_words) for text in texts_of(batch)], pa.int64()))
+
+    several = docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    several = map_slices(several, with_print, StructType([*docs.schema.fields, StructField("_print", LongType())]))
+    own = groups.toDF("_print", "_group", "_first").where("_first IS NOT NULL")
+    several = several.join(own, "_print").where("doc_id = _first").selectExpr(
+        "*", "row_number() OVER (PARTITION BY _group ORDER BY _print, text) AS _place").where("_place = 1")
+    return kept.union(several.select(docs.columns))

@@ -27,8 +27,8 @@ from tradescope.session import materialize
 
 # Vectors from which routing vectors are chosen and first bounds are found; rows of a page; queries sent at once.
 SAMPLE, ROUTES, PAGE_ROWS, QUERIES_AT_ONCE = 2000, 48, 256, 4096
-# Components must stay below this for products to be exact.
-LARGEST_COMPONENT = 1 << 20
+# Squared lengths must stay below this, so that every product fits in 64 bits.
+LARGEST_SQUARE = float(1 << 62)
 PAGE_SCHEMA = ("route int, centre binary, radius double, from_route double, vec_ids binary, vectors binary, "
                "from_centre binary")
 
@@ -36,10 +36,12 @@ PAGE_SCHEMA = ("route int, centre binary, radius double, from_route double, vec_
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``v``, the components as floor(scale * x), of all usable vectors.
 
-    Vectors that are missing or hold a missing, non-finite or enormous component take no part.
+    Vectors that are missing or hold a missing or non-finite component take no part, nor do
+    those so long that a product with them needs more than 64 bits.
     """
     return (vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS x")
-            .where(f"vec_id IS NOT NULL AND x IS NOT NULL AND forall(x, c -> c IS NOT NULL AND abs(c) < {LARGEST_COMPONENT}D)")
+            .where(f"""vec_id IS NOT NULL AND x IS NOT NULL AND forall(x, c -> c IS NOT NULL)
+                   AND aggregate(x, 0D, (s, c) -> s + pow(abs({scale}D * c) + 1, 2)) < {LARGEST_SQUARE}D""")
             .selectExpr("vec_id", f"transform(x, c -> CAST(floor({scale} * c) AS BIGINT)) AS v"))
 
 
@@ -129,7 +131,7 @@ class Search:
 
     def reach(self) -> np.ndarray:
         """The distance beyond which no vector can be among the best, with room for rounding."""
-        return np.sqrt(np.maximum(self.base - 2 * self.least, 0)) * (1 + 1e-9) + 1e-3
+        return np.sqrt(np.maximum(self.base - 2 * self.least, 0)) * (1 + 1e-9) + 1e-3 + np.sqrt(1e-14 * self.space.square)
 
     def visit(self, pages: list[dict]) -> None:
         """Search some pages, each query taking them in order of their smallest possible distance."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescope.llm.batches import map_slices, texts_of
+from tradescope.llm.samples import sample_ids
 
 THRESHOLD = 0.3
 WINDOW_WORDS, WINDOW_STEP = 3, 2
@@ -156,20 +157,18 @@ def train_on_table(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on a sample of the labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). At most
-    TOXIC_SAMPLE and ORDINARY_SAMPLE rows, chosen by a hash, are trained on;
-    their number bounds what is broadcast and what comes to the driver.
+    TOXIC_SAMPLE and ORDINARY_SAMPLE documents, chosen by a hash, are trained on, each
+    id once; of a text longer than LONGEST_SAMPLE_TEXT characters that many count. This
+    bounds what is broadcast and what comes to the driver.
     """
-    known = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(toxic AS INT) AS toxic").where(
-        "doc_id IS NOT NULL AND toxic IN (0, 1)")
+    known = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(toxic AS INT) AS toxic").where("toxic IN (0, 1)")
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-
-    def sample(kind: int, size: int) -> DataFrame:
-        return known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-
-    chosen = sample(1, TOXIC_SAMPLE).union(sample(0, ORDINARY_SAMPLE))
-    rows = (docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
-            .where(F.length("text").between(1, LONGEST_SAMPLE_TEXT)).join(F.broadcast(chosen), "doc_id").collect())
-    rows.sort(key=lambda row: (row.doc_id, row.text))
+    chosen = sample_ids(known.where("toxic = 1"), "toxic", TOXIC_SAMPLE).union(
+        sample_ids(known.where("toxic = 0"), "toxic", ORDINARY_SAMPLE))
+    rows = (docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"left(CAST(text AS STRING), {LONGEST_SAMPLE_TEXT}) AS text")
+            .where("length(text) > 0").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).collect())
+    rows.sort(key=lambda row: row.doc_id)
     return train([row.text for row in rows], [row.toxic == 1 for row in rows], share)
 
 
