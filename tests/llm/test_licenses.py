@@ -38,7 +38,13 @@ def test_license_text_with_other_software_name(spark):
             "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
             "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
             "the Software is furnished to do so, subject to the following conditions: The above copyright notice and this "
-            "permission notice shall be included in all copies or substantial portions of the Software.")
+            "permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS "
+            "PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES "
+            "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+            "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+            "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
     templates = licenses.TEMPLATES.read_text(encoding="utf-8")
     assert licenses.scan(text, templates)[5] == "mit"
     assert licenses.scan(text.replace("without limitation", "with limitation"), templates)[5] == ""
+    assert licenses.scan(text.replace("WITHOUT WARRANTY", "WITH FULL WARRANTY"), templates)[5] == ""
+    assert licenses.scan(text[:text.index("THE SOFTWARE IS")], templates)[5] == ""
