@@ -7,7 +7,7 @@ from tradescope.llm.linededup import drop_repeated_lines
 
 
 def without_later_copies(texts, min_words):
-    """By definition: every run of lines that stands at two places, compared place by place."""
+    """By definition: a line goes if a long enough run through it stood before, and ended before the line."""
     lines = [(i, n, line.strip(" ")) for i, text in texts.items() if text
              for n, line in enumerate(text.split("\n")) if line.strip(" ")]
     removed = set()
@@ -18,8 +18,8 @@ def without_later_copies(texts, min_words):
                    and lines[earlier + size][0] == lines[earlier][0] and lines[later + size][2] == lines[earlier + size][2]):
                 words += lines[later + size][2].count(" ") + 1
                 size += 1
-            if words >= min_words:
-                removed |= {line[:2] for line in lines[later:later + size]}
+                if words >= min_words:
+                    removed |= {line[:2] for line in lines[max(later, earlier + size):later + size]}
     return {i: text and "\n".join(line for n, line in enumerate(text.split("\n")) if (i, n) not in removed)
             for i, text in texts.items()}
 
@@ -40,6 +40,13 @@ def test_long_passages_go_and_short_common_lines_stay(spark):
     assert rows == {1: texts[1], 2: f"{prose(8, 30)}\n{common}", 3: common, 4: ""}
 
 
+def test_the_first_of_overlapping_copies_stays_whole(spark):
+    line, verse = prose(1, 10), "\n".join(prose(i, 10) for i in range(2, 5))
+    texts = {1: "\n".join([line] * 10), 2: "\n".join([verse] * 4), 3: "\n".join([line] * 4)}
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {1: "\n".join([line] * 5), 2: "\n".join(f"{verse}\n{verse}".split("\n")[:5]), 3: texts[3]}
+
+
 def test_repeated_rows_missing_ids_and_lengths(spark):
     passage = prose(5, 60)
     docs = spark.createDataFrame([(1, passage, 60), (1, passage, 60), (None, passage, 1), (2, passage + "\nend", 9)],

@@ -70,9 +70,10 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def _later_copies(stretches: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
-    """Stretches of ``length`` to twice as many lines that occurred before.
+    """First and last line of later copies of stretches of ``length`` to twice as many lines.
 
     Two overlapping blocks of ``length`` lines cover such a stretch, so their ranks name its interval.
+    Where a copy overlaps the first one, it begins behind it, so that the first one stays whole.
     """
     wanted = stretches.where(F.col("n_lines").between(length, 2 * length - 1)).withColumn(
         "last_block", F.col("place") + F.col("n_lines") - length)
@@ -80,8 +81,10 @@ def _later_copies(stretches: DataFrame, suffixes: DataFrame, length: int) -> Dat
              .join(suffixes.selectExpr(*TEXT, "place AS last_block", "rank AS second"), [*TEXT, "last_block"]))
     interval = ["n_lines", "first", "second"]
     earliest = named.groupBy(*interval).agg(F.min(F.struct(*TEXT, "place")).alias("earliest"), F.count("*").alias("copies"))
+    behind_first = """CASE WHEN doc_id = earliest.doc_id AND text_id = earliest.text_id
+        THEN greatest(place, earliest.place + n_lines) ELSE place END AS place"""
     return (named.join(earliest.where("copies > 1"), interval)
-            .where(F.struct(*TEXT, "place") != F.col("earliest")).select(*TEXT, "place", "n_lines"))
+            .selectExpr(*TEXT, behind_first, "place + n_lines - 1 AS last").where("place <= last"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -100,8 +103,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             suffixes = _doubled(suffixes, length)
         length *= 2
     if copies is None:
-        copies = stretches
-    places = copies.selectExpr(*TEXT, "explode(sequence(place, place + n_lines - 1)) AS place").distinct()
+        copies = stretches.selectExpr(*TEXT, "place", "place AS last")
+    places = copies.selectExpr(*TEXT, "explode(sequence(place, last)) AS place").distinct()
     return places.join(numbers, [*TEXT, "place"]).groupBy(*TEXT).agg(F.collect_list("line_no").alias("removed"))
 
 
@@ -110,9 +113,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     A run is a series of lines, blank ones aside, with ``min_words`` words or more
     that occurs twice or more, in any documents. Its copy in the smallest
-    ``doc_id`` stays. A text that repeats others entirely becomes empty. All rows
+    ``doc_id`` stays; of copies that overlap, as in a line repeated many times, the
+    first stays whole. A text that repeats others entirely becomes empty. All rows
     and columns are kept; ``n_chars``, where there is one, follows the new text.
-    Missing texts and rows without a ``doc_id`` stay as they are.
+    Missing texts and rows without a ``doc_id`` stay as they are. Equal rows, with
+    one ``doc_id`` and text, count as one text and are all treated alike.
     """
     # Columns are named by their table, as the documents may have any others.
     removed = repeated_lines(docs, min_words)
