@@ -12,11 +12,9 @@ overwrite semantics, so a batch re-run after a failure replaces its own
 output and nothing is applied twice; the checkpoint holds offsets and state,
 so a restart resumes where the last committed batch ended.
 
-Read views over the emitted rows give the final tables: the current exits
-(newest emitted row per trade key), daily and weekly P&L over those current
-exits (so a correction moves a trade to its new day and late messages land
-in their own day), and the drift check over them (last 60 by exit time, never
-by arrival).
+Each emitted exit carries the exit that was current before the batch, so daily
+profit and drift are kept up to date from the changes alone (``running``). Read
+views over the emitted rows give the current exits and the quarantine.
 """
 
 from __future__ import annotations
@@ -28,33 +26,44 @@ from tradescope import schemas as S
 from tradescope.functions import metrics as M
 from tradescope.operators.dedupe import latest_per_key
 from tradescope.operators.validate import with_errors
-from tradescope.plans.drift import drift_check_of
 from tradescope.plans.ingest import exit_rules
 from tradescope.sinks.tables import exists
+from tradescope.streaming import running
 
 RAW_EXIT_SCHEMA = ("msg_id bigint, received_at timestamp, ticket bigint, symbol string, direction string, "
                    "exit_time timestamp, exit_price double, profit decimal(18,2), profit_r decimal(20,4), "
                    "exit_reason string, hit_tp boolean, hit_sl boolean, closed_by_exit_logic boolean, "
                    "closed_by_opposite_bos boolean, test_type string, strategy_version string")
 
-CHANGE_SCHEMA = "key string, kind string, " + RAW_EXIT_SCHEMA + ", errors array<string>"
+CHANGE_SCHEMA = "key string, kind string, " + RAW_EXIT_SCHEMA + (
+    ", errors array<string>, before struct<exit_time: timestamp, profit: decimal(18,2)>")
 
 RAW_COLUMNS = [c.split()[0] for c in RAW_EXIT_SCHEMA.split(", ")]
 
 
 def exit_changes(messages: DataFrame) -> DataFrame:
-    """Per key touched: its current row (a streaming or batch aggregation)."""
+    """Per key touched: its current row (a streaming or batch aggregation).
+
+    ``before`` is the exit of the trade that was current before this batch. To know
+    it, the state holds time, profit and batch of every delivery of a trade, a few
+    small values. A batch is told by its time stamp, which a repeated batch keeps.
+    """
     checked = with_errors(messages.select(*RAW_COLUMNS), exit_rules())
     ok = F.size("errors") == 0
     keyed = checked.select(
         F.when(ok, F.to_json(F.struct(*S.KEY4))).otherwise(F.concat(F.lit("msg:"), F.col("msg_id").cast("string")))
         .alias("key"),
         F.when(ok, F.lit("CURRENT")).otherwise(F.lit("REJECTED")).alias("kind"),
-        *RAW_COLUMNS, "errors")
+        *RAW_COLUMNS, "errors", F.current_timestamp().alias("landed_at"))
     order = ["received_at", "msg_id"]
-    rest = [c for c in keyed.columns if c not in order and c != "key"]
-    latest = keyed.groupBy("key").agg(F.expr(f"max(struct({', '.join(order + rest)})) AS _row"))
-    return latest.selectExpr("key", "_row.kind", *[f"_row.{c}" for c in RAW_COLUMNS], "_row.errors")
+    rest = [c for c in keyed.columns if c not in [*order, "key", "landed_at"]]
+    delivery = F.struct(*order, "landed_at", "exit_time", "profit")
+    latest = keyed.groupBy("key").agg(F.expr(f"max(struct({', '.join(order + rest)})) AS _row"),
+                                      F.collect_set(F.when(F.col("kind") == "CURRENT", delivery)).alias("_deliveries"))
+    before = F.array_max(F.filter("_deliveries", lambda d: d.landed_at != F.current_timestamp()))
+    return (latest.withColumn("_before", before)
+            .selectExpr("key", "_row.kind", *[f"_row.{c}" for c in RAW_COLUMNS], "_row.errors",
+                        "IF(_before IS NULL, NULL, struct(_before.exit_time, _before.profit)) AS before"))
 
 
 # --- read views over the emitted rows ---------------------------------------------
@@ -75,33 +84,17 @@ def quarantine_view(changes: DataFrame) -> DataFrame:
         F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"))
 
 
-def daily_pnl_view(changes: DataFrame) -> DataFrame:
-    current = current_exits_view(changes).withColumn("report_date", F.to_date("exit_time"))
-    g = (current.groupBy("symbol", "report_date")
-         .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("profit") > 0).alias("_w"),
-              F.sum("profit").alias("_p")))
-    return g.select("symbol", "report_date", F.col("_n").cast("int").alias("trades"),
-                    F.col("_w").cast("int").alias("winning_trades"),
-                    F.col("_p").cast("decimal(28,2)").alias("total_profit"))
-
-
-def weekly_pnl_view(changes: DataFrame, days: int = 7) -> DataFrame:
-    """Trailing ``days``-day windows ending each date: an exit of date d counts
-    for window ends d .. d + days - 1 (a bounded fan-out of ``days`` rows)."""
-    current = current_exits_view(changes).withColumn("d", F.to_date("exit_time"))
-    spread = current.withColumn("window_end", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1))))
+def weekly_pnl(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day windows ending each date, from daily totals: a day d
+    counts for window ends d .. d + days - 1 (a bounded fan-out of ``days`` rows)."""
+    spread = daily.withColumn("window_end", F.explode(F.sequence("report_date", F.date_add("report_date", days - 1))))
     g = (spread.groupBy("symbol", "window_end")
-         .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("profit") > 0).alias("_w"),
-              F.sum("profit").alias("_p")))
+         .agg(F.sum("trades").alias("_n"), F.sum("winning_trades").alias("_w"), F.sum("total_profit").alias("_p")))
     return g.select("symbol", "window_end", F.col("_n").cast("int").alias("trades"),
                     F.col("_p").cast("decimal(28,2)").alias("total_profit"),
                     M.percent("_w", "_n").alias("winrate"))
 
 
-def drift_view(changes: DataFrame) -> DataFrame:
-    return drift_check_of(current_exits_view(changes))
-
-
 # --- running the stream -------------------------------------------------------------
 
 def _write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -114,46 +107,36 @@ LEVEL_SCHEMA = ("symbol string, strategy_version string, trades_30 int, winrate_
                 "reason string, batch_id int")
 
 
-def alert_level_changes(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Re-evaluate drift for the (symbol, version) pairs touched by one batch
-    and record an alert for every pair whose level differs from its last
-    recorded level. Levels and alerts go to the batch's own partition, so a
-    re-run of the batch replaces them."""
-    changes = read_changes(spark, out).filter(F.col("batch_id") <= batch_id)
-    pairs = ["symbol", "strategy_version"]
-    touched = (changes.filter((F.col("batch_id") == batch_id) & (F.col("kind") == "CURRENT")
-                              & F.col("test_type").isin(S.FORWARD_TYPES))
-               .select(*pairs).distinct())
-    levels = drift_check_of(current_exits_view(changes).join(touched, pairs, "left_semi"))
-    stored = spark.read.schema(LEVEL_SCHEMA).parquet(f"{out}/drift_levels") \
-        if exists(spark, f"{out}/drift_levels") else spark.createDataFrame([], LEVEL_SCHEMA)
-    previous = (latest_per_key(stored.filter(F.col("batch_id") < batch_id), pairs, ["batch_id"])
-                .select(*pairs, F.col("drift_level").alias("_previous_level")))
-    changed = (levels.join(previous, pairs, "left")
-               .filter(F.col("_previous_level").isNull() | (F.col("_previous_level") != F.col("drift_level")))
-               .select(F.xxhash64("symbol", "strategy_version", F.lit(batch_id)).alias("alert_id"),
-                       *levels.columns, "_previous_level"))
+def update_reports(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Bring daily profit and drift up to date with one stored batch, and record
+    an alert for every pair whose drift level it changed. Levels and alerts go
+    to the batch's own partition, so a re-run of the batch replaces them."""
+    stored = f"{out}/changes/batch_id={batch_id}"
+    if not exists(spark, stored):
+        return
+    changed = spark.read.schema(CHANGE_SCHEMA).parquet(stored).where("kind = 'CURRENT'")
+    running.update_daily_profit(changed, out, batch_id)
+    current = current_exits_view(read_changes(spark, out).where(F.col("batch_id") <= batch_id))
+    before, levels = running.update_recent_trades(changed, current, out, batch_id)
     _write_partition(levels, f"{out}/drift_levels", batch_id)
-    _write_partition(changed.withColumnRenamed("_previous_level", "previous_level"), f"{out}/drift_alerts", batch_id)
+    pairs = ["symbol", "strategy_version"]
+    levels = read_levels(spark, out).where(F.col("batch_id") == batch_id).drop("batch_id")
+    alerts = (levels.join(before.select(*pairs, F.col("drift_level").alias("previous_level")), pairs, "left")
+              .where("NOT drift_level <=> previous_level")
+              .select(F.xxhash64(*pairs, F.lit(batch_id)).alias("alert_id"), *levels.columns, "previous_level"))
+    _write_partition(alerts, f"{out}/drift_alerts", batch_id)
 
 
-def _write_batch(out: str, alert_on_level_change: bool):
+def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, f"{out}/changes", batch_id)
-        if alert_on_level_change:
-            alert_level_changes(batch.sparkSession, out, batch_id)
+        update_reports(batch.sparkSession, out, batch_id)
     return write
 
 
-def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True,
-                      alert_on_level_change: bool = False):
-    """Start the exit ingest stream from a streaming source of raw exit messages.
-
-    With ``alert_on_level_change`` every batch also re-evaluates the drift of
-    the pairs it touched and records alerts for changed levels.
-    """
-    writer = (exit_changes(source).writeStream.outputMode("update")
-              .foreachBatch(_write_batch(out, alert_on_level_change))
+def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True):
+    """Start the exit ingest stream from a streaming source of raw exit messages."""
+    writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
