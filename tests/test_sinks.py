@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tradescope.plans import context, daily, execution, nightly
 from tradescope.plans.ingest import FactSet
-from tradescope.sinks.tables import publish_together, published_paths, replace_by_key
+from tradescope.sinks.tables import publish_together, published_tables, replace_by_key
 from tradescope.sources.tables import table_path
 
 SCHEMA = "report_date string, symbol string, v int"
@@ -34,18 +34,29 @@ def test_replace_by_key_keeps_untouched_rows(spark, workdir):
     assert stored() == [r for r in got if r[:2] not in ((d1, "B"), (d4, "A"))]
 
 
-def test_publish_together_switches_both_tables(spark, workdir):
-    root = os.path.join(workdir, "pub")
-    a = spark.createDataFrame([("d1", "A", 1)], SCHEMA)
-    b = spark.createDataFrame([("d1", "A", 2)], SCHEMA)
-    publish_together(spark, root, {"a": a, "b": b}, {"a": ["report_date", "symbol"], "b": ["report_date", "symbol"]})
-    first = published_paths(spark, root)
-    a2 = spark.createDataFrame([("d1", "A", 3), ("d2", "B", 4)], SCHEMA)
-    publish_together(spark, root, {"a": a2, "b": b}, {"a": ["report_date", "symbol"], "b": ["report_date", "symbol"]})
-    second = published_paths(spark, root)
-    assert first != second and set(second) == {"a", "b"}
-    assert spark_rows(spark.read.parquet(second["a"])) == sorted([("d1", "A", 3), ("d2", "B", 4)])
-    assert spark_rows(spark.read.parquet(first["a"])) == [("d1", "A", 1)]
+def test_publish_together_switches_both_tables_and_writes_only_touched_dates(spark, workdir):
+    root, keys = os.path.join(workdir, "pub"), ["report_date", "symbol"]
+
+    def publish(a, b, cleared=None):
+        tables = {name: spark.createDataFrame(rows, SCHEMA) for name, rows in (("a", a), ("b", b))}
+        run = publish_together(spark, root, tables, keys, "report_date",
+                               cleared and spark.createDataFrame(cleared, "report_date string, symbol string"))
+        written = {name: sorted(f for f in os.listdir(os.path.join(root, "runs", run, name)) if "=" in f) for name in tables}
+        return written, {name: spark_rows(rows) for name, rows in published_tables(spark, root).items()}
+
+    assert published_tables(spark, root) == {}
+    written, tables = publish([("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 1)], [])
+    assert tables == {"a": [("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 1)], "b": []}
+    first = published_tables(spark, root)
+    written, tables = publish([("d1", "A", 3), ("d3", "B", 4)], [("d1", "A", 2)])
+    assert written == {"a": ["date=d1", "date=d3"], "b": ["date=d1"]}
+    assert tables == {"a": [("d1", "A", 3), ("d1", "B", 1), ("d2", "A", 1), ("d3", "B", 4)], "b": [("d1", "A", 2)]}
+    # Who still reads the earlier version sees it unchanged.
+    assert spark_rows(first["a"]) == [("d1", "A", 1), ("d1", "B", 1), ("d2", "A", 1)]
+    # Recomputed keys without new rows lose their rows, also the last ones of a date.
+    written, tables = publish([], [], cleared=[("d1", "A"), ("d2", "A")])
+    assert written == {"a": ["date=d1"], "b": []}
+    assert tables == {"a": [("d1", "B", 1), ("d3", "B", 4)], "b": []}
 
 
 def test_nightly_run_follows_deliveries_and_is_repeatable(spark, small_dir, workdir):

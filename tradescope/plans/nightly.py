@@ -9,7 +9,8 @@ covers every day. Results land under one output folder:
 
 * ``current_exits`` by month: the state of every trade's exit, kept up to date;
 * ``daily_reports`` and ``execution_rankings`` by month, replaced by (report_date, symbol);
-* ``weekly`` versions of rankings and examples with a manifest (published together);
+* ``weekly`` versions of rankings and examples with a manifest (published together,
+  each version writing only the weeks it changes);
 * ``profiles`` (rolling) and ``quarterly_profiles`` by month, replaced by profile key;
 * ``drift_alerts`` and ``review_requests`` by run; repeating a run replaces its rows;
 * ``runs``: up to which ingest run each finished run got.
@@ -34,7 +35,7 @@ from tradescope.plans.profiles import (PROFILE_KEY, latest_forward_exit_date, ma
 from tradescope.plans.symbols import active_symbols_of
 from tradescope.plans.weekly import week_ending, weekly_pattern_rankings_of, weekly_trade_examples_of
 from tradescope.session import materialize, scratch_dir
-from tradescope.sinks.tables import exists, publish_together, published_paths, replace_by_key, replace_run
+from tradescope.sinks.tables import exists, publish_together, published_tables, replace_by_key, replace_run
 
 PATTERN_KEY = ["report_date", "symbol"]
 
@@ -63,7 +64,8 @@ def run_nightly(spark: SparkSession, folder: str, ingested: str, out: str, as_of
     """Ingest the new files of ``folder`` into ``ingested`` and run the nightly chain into ``out``.
 
     Reports are refreshed for the days that the ingest runs since the last nightly run
-    touched. Facts are read from the ingested tables. Returns the written table paths.
+    touched. Facts are read from the ingested tables. Returns the paths of the written
+    tables, apart from the weekly ones, which ``published_tables`` reads.
     """
     run_ingest(spark, folder, ingested)
     facts = FactSet.from_ingested(spark, folder, ingested)
@@ -92,7 +94,7 @@ def run_nightly(spark: SparkSession, folder: str, ingested: str, out: str, as_of
     rankings = weekly_pattern_rankings_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(week_exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, f"{out}/weekly", {"rankings": rankings, "examples": examples},
-                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY}, cleared=weeks)
+                     PATTERN_KEY, "report_date", cleared=weeks)
 
     # Profiles of the touched quarters, and the 31-day forward profile ending on the run date.
     quarters = keys.select("symbol", F.trunc("report_date", "quarter").alias("report_date")).distinct()
@@ -109,10 +111,8 @@ def run_nightly(spark: SparkSession, folder: str, ingested: str, out: str, as_of
                                 reports=_stored(spark, f"{out}/daily_reports"))
     replace_run(prompts, f"{out}/review_requests", run_id)
     replace_run(spark.createDataFrame([(last, until)], "ingest_run int, received_until timestamp"), f"{out}/runs", run_id)
-    paths = {name: f"{out}/{name}" for name in ("active_symbols", "daily_reports", "execution_rankings", "profiles",
-                                                "quarterly_profiles", "drift_alerts", "review_requests", "runs")}
-    paths.update({f"weekly_{k}": v for k, v in (published_paths(spark, f"{out}/weekly") or {}).items()})
-    return paths
+    return {name: f"{out}/{name}" for name in ("active_symbols", "daily_reports", "execution_rankings", "profiles",
+                                               "quarterly_profiles", "drift_alerts", "review_requests", "runs")}
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -129,10 +129,9 @@ def _exits_within(exits: DataFrame, keys: DataFrame, period: Column) -> DataFram
             .join(keys.selectExpr("symbol", "report_date AS _period"), ["symbol", "_period"], "left_semi").drop("_period"))
 
 
-def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def _table_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
     parts = []
-    for name, path in sorted(paths.items()):
-        stored = _stored(spark, path)
+    for name, stored in sorted(tables.items()):
         if stored is None:
             stored = spark.createDataFrame([], "x int")
         parts.append(stored.groupBy().agg(F.count(F.lit(1)).alias("rows"))
@@ -146,8 +145,10 @@ def _table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def nightly_review_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly chain into a fresh folder below the shared checkpoint
     folder and report how many rows each output table holds."""
-    paths = run_nightly(spark, folder, scratch_dir(spark, "ingested"), scratch_dir(spark, "nightly"))
-    return _table_counts(spark, paths)
+    out = scratch_dir(spark, "nightly")
+    paths = run_nightly(spark, folder, scratch_dir(spark, "ingested"), out)
+    weekly = {f"weekly_{name}": table for name, table in published_tables(spark, f"{out}/weekly").items()}
+    return _table_counts(spark, {name: _stored(spark, path) for name, path in paths.items()} | weekly)
 
 
 def weekly_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,9 +159,8 @@ def weekly_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     rankings = weekly_pattern_rankings_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     examples = weekly_trade_examples_of(facts.exits, facts.setups, facts.regimes, facts.diagnostics)
     publish_together(spark, root, {"rankings": rankings, "examples": examples},
-                     {"rankings": PATTERN_KEY, "examples": PATTERN_KEY})
-    paths = published_paths(spark, root)
-    parts = [spark.read.parquet(p).groupBy("symbol", "report_date").agg(F.count(F.lit(1)).alias("rows"))
+                     PATTERN_KEY, "report_date")
+    parts = [table.groupBy("symbol", "report_date").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "symbol", "report_date", "rows")
-             for name, p in sorted(paths.items())]
+             for name, table in sorted(published_tables(spark, root).items())]
     return parts[0].unionByName(parts[1])

@@ -98,43 +98,55 @@ def replace_run(rows: DataFrame, path: str, run_id: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
-def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                     keys: dict[str, list[str]], cleared: DataFrame | None = None) -> str:
+MANIFEST_SCHEMA = "run_id string, published_at timestamp, table_name string, columns string, folders map<string,string>"
+
+
+def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame], keys: list[str],
+                     dated_by: str, cleared: DataFrame | None = None) -> str:
     """Publish several tables as one version: readers see all or none.
 
-    Each table is merged with its currently published version (new rows
-    replace their keys) and written under ``root/runs/<run_id>/<table>``; only
-    after every table is written is the run appended to the manifest, which
-    readers consult to find the published version. ``cleared`` optionally
-    lists recomputed keys whose earlier rows go even if no new row replaces
-    them. Returns the run id.
+    New rows replace the published ones of their ``keys``. ``cleared`` optionally
+    lists recomputed keys whose earlier rows go even if no new row replaces them.
+    Each date of ``dated_by``, one of the keys, has a folder of its own, which never
+    changes: a version writes the dates it touches below ``root/runs/<run_id>/<table>``
+    and takes over the folders of all others. Only after every table is written is
+    the version added to the manifest, which names its folders. Returns the run id.
     """
-    run_id = new_run_id()
-    current = published_paths(spark, root)
+    run_id, entries, current = new_run_id(), [], _newest_version(spark, root)
     for name, rows in tables.items():
-        target = f"{root}/runs/{run_id}/{name}"
-        merged = rows
-        if current and name in current:
-            stored = spark.read.parquet(current[name])
-            replaced = rows.select(*keys[name])
+        target, columns = f"{root}/runs/{run_id}/{name}", table_ddl(rows)
+        folders, staging = dict(current[name].folders) if name in current else {}, None
+        if folders:
+            staging = scratch_dir(spark, "staging")
+            rows.write.parquet(staging)
+            rows = spark.read.schema(columns).parquet(staging)
+            replaced = rows.select(*keys)
             if cleared is not None:
-                replaced = replaced.unionByName(cleared.select(*keys[name]))
-            merged = stored.join(replaced.distinct(), keys[name], "left_anti") \
-                .unionByName(rows.select(*stored.columns))
-        merged.write.mode("overwrite").parquet(target)
-    manifest = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), name, f"{root}/runs/{run_id}/{name}")
-         for name in tables],
-        "run_id string, published_at timestamp, table_name string, path string")
-    manifest.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+                replaced = replaced.unionByName(cleared.select(*keys))
+            touched = [row[0] for row in replaced.select(F.col(dated_by).cast("string")).distinct().collect()]
+            before = [folders.pop(date) for date in touched if date in folders]
+            if before:
+                rows = spark.read.schema(columns).parquet(*before).join(replaced.distinct(), keys, "left_anti").unionByName(rows)
+        _gathered(rows.withColumn("date", F.col(dated_by).cast("string")), "date").write.partitionBy("date").parquet(target)
+        written = spark.read.schema("date string").parquet(target).distinct().collect()
+        folders |= {row.date: f"{target}/date={row.date}" for row in written}
+        entries.append((run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), name, columns, folders))
+        if staging:
+            remove_own(spark, staging)
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
     return run_id
 
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, str] | None:
-    """Paths of the latest published version (None when nothing is published)."""
+def _newest_version(spark: SparkSession, root: str) -> dict:
+    """The manifest's entry for each table of the newest version."""
     if not exists(spark, f"{root}/manifest"):
-        return None
-    manifest = spark.read.parquet(f"{root}/manifest")
-    latest = manifest.groupBy().agg(F.max(F.struct("published_at", "run_id")).alias("m"))
-    rows = manifest.join(latest.select(F.col("m.run_id").alias("run_id")), "run_id").collect()
-    return {r.table_name: r.path for r in rows}
+        return {}
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest")
+    newest = manifest.agg(F.max(F.struct("published_at", "run_id")).alias("m")).select("m.run_id")
+    return {row.table_name: row for row in manifest.join(newest, "run_id").collect()}
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the newest published version (none when nothing is published)."""
+    return {name: spark.read.schema(entry.columns).parquet(*entry.folders.values()) if entry.folders
+            else spark.createDataFrame([], entry.columns) for name, entry in _newest_version(spark, root).items()}
