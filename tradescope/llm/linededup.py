@@ -31,13 +31,22 @@ TEXT = ["doc_id", "text_id"]
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every non-blank line: its number, its place among the non-blank lines, its 96-bit identity and its words."""
-    split = ("filter(transform(split(text, '\\n'), (l, i) -> struct(i AS line_no, "
-             f"trim(BOTH '{WHITE_SPACE}' FROM l) AS line)), x -> x.line <> '')")
+    def split(trimmed: str, plain: str) -> str:
+        return (f"filter(transform(split(text, '\\n'), (l, i) -> struct(i AS line_no, {trimmed} AS line, {plain} AS plain)), "
+                "x -> x.line <> '')")
+
+    # In texts whose words all stand between single spaces, counting spaces gives the same numbers for far less work.
+    # The first pattern is a quick one that rules out most texts before the exact one.
+    unusual = (f"(text RLIKE '[\t\x0b-\r\x85\xa0\u0e00-\U0010ffff]' AND text RLIKE '[{WHITE_SPACE[1:]}{UNSPACED}]') "
+               "OR contains(text, '  ')")
+    in_lines = f"IF({unusual}, {split(f"trim(BOTH '{WHITE_SPACE}' FROM l)", 'false')}, {split('trim(l)', 'true')})"
+    words = (f"IF(x.plain, octet_length(x.line) - octet_length(replace(x.line, ' ', '')) + 1, "
+             f"regexp_count(x.line, '[{UNSPACED}]|[^{WHITE_SPACE}{UNSPACED}]+'))")
     return (docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
             .where("doc_id IS NOT NULL AND text <> ''")
-            .selectExpr("doc_id", "xxhash64(text) AS text_id", f"posexplode({split}) AS (place, x)")
+            .selectExpr("doc_id", "xxhash64(text) AS text_id", f"posexplode({in_lines}) AS (place, x)")
             .selectExpr("doc_id", "text_id", "place", "x.line_no", "xxhash64(x.line) AS line_a", "hash(x.line) AS line_b",
-                        f"regexp_count(x.line, '[{UNSPACED}]|[^{WHITE_SPACE}{UNSPACED}]+') AS words"))
+                        f"{words} AS words"))
 
 
 def _ranked(keys: DataFrame, *by: str) -> DataFrame:
