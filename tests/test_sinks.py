@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import re
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -154,3 +155,13 @@ def test_a_version_that_looks_like_a_number_stays_text(spark, small_dir, workdir
     run_ingest(spark, raw, out)
     versions = FactSet.from_ingested(spark, raw, out).exits.select("strategy_version").distinct().collect()
     assert [r.strategy_version for r in versions] == ["1.10"]
+
+
+def test_messages_delivered_again_change_no_days(spark, small_dir, workdir):
+    from tradescope.plans.ingest import run_ingest, touched_since
+    again, out = os.path.join(workdir, "again"), os.path.join(workdir, "ingested")
+    shutil.copytree(small_dir, again)
+    run_ingest(spark, small_dir, out)
+    assert not touched_since(spark, out, 0).isEmpty()
+    run_ingest(spark, again, out)
+    assert touched_since(spark, out, 1).isEmpty()
