@@ -27,7 +27,7 @@ from tradescope.functions import metrics as M
 from tradescope.operators.dedupe import latest_per_key
 from tradescope.operators.validate import with_errors
 from tradescope.plans.ingest import exit_rules
-from tradescope.session import keep_state_on_disk
+from tradescope.session import start_with_state
 from tradescope.sinks.tables import exists
 from tradescope.streaming import running
 
@@ -137,11 +137,10 @@ def _write_batch(out: str):
 
 def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True):
     """Start the exit ingest stream from a streaming source of raw exit messages."""
-    keep_state_on_disk(spark)
     writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state(spark, writer)
 
 
 def read_changes(spark: SparkSession, out: str) -> DataFrame:
