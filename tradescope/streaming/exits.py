@@ -128,16 +128,17 @@ def update_reports(spark: SparkSession, out: str, batch_id: int) -> None:
     _write_partition(alerts, f"{out}/drift_alerts", batch_id)
 
 
-def _write_batch(out: str):
+def _write_batch(spark: SparkSession, out: str):
+    # A batch's own session plans without adaptive execution, so the reports, many small steps, run in ``spark``.
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, f"{out}/changes", batch_id)
-        update_reports(batch.sparkSession, out, batch_id)
+        update_reports(spark, out, batch_id)
     return write
 
 
 def start_exit_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, available_now=True):
     """Start the exit ingest stream from a streaming source of raw exit messages."""
-    writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(out))
+    writer = (exit_changes(source).writeStream.outputMode("update").foreachBatch(_write_batch(spark, out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return start_with_state(spark, writer)

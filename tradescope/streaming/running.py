@@ -43,7 +43,8 @@ def read_parts(spark: SparkSession, path: str, schema: str, parts: list[str] | N
     """The newest copy of each part (or of the given ones), as it was before a batch if one is given."""
     stored_schema = f"{schema}, batch_id bigint, part string, copy int"
     if not exists(spark, path):
-        return spark.createDataFrame([], stored_schema)
+        # By its limit the planner knows that nothing is stored, and leaves out what would be read and joined.
+        return spark.createDataFrame([], stored_schema).limit(0)
     rows = spark.read.schema(stored_schema).parquet(path)
     if parts is not None:
         rows = rows.where(F.col("part").isin(parts))
@@ -66,6 +67,11 @@ def _parts_of(rows: DataFrame) -> list[str]:
     return [row.part for row in rows.select("part").distinct().collect()]
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Small results that are read more than once, in no more pieces than there are cores."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 # --- daily profit --------------------------------------------------------------------
 
 def update_daily_profit(changed: DataFrame, out: str, batch_id: int) -> None:
@@ -73,11 +79,11 @@ def update_daily_profit(changed: DataFrame, out: str, batch_id: int) -> None:
     spark, path, totals = changed.sparkSession, f"{out}/daily_profit", ["trades", "winning_trades", "total_profit"]
     moves = changed.selectExpr("symbol", """inline(array(
         struct(1 AS n, exit_time AS at, profit AS amount), struct(-1 AS n, before.exit_time AS at, before.profit AS amount)))""")
-    sums = (moves.where("at IS NOT NULL").groupBy("symbol", F.to_date("at").alias("report_date"))
-            .agg(F.sum("n").alias("trades"), F.expr("sum(IF(amount > 0, n, 0))").alias("winning_trades"),
-                 F.expr("sum(n * amount)").cast("decimal(38,2)").alias("total_profit"))
-            .where("trades <> 0 OR winning_trades <> 0 OR total_profit <> 0")
-            .withColumn("part", F.date_format("report_date", "yyyy-MM")).persist())
+    sums = _kept(moves.where("at IS NOT NULL").groupBy("symbol", F.to_date("at").alias("report_date"))
+                 .agg(F.sum("n").alias("trades"), F.expr("sum(IF(amount > 0, n, 0))").alias("winning_trades"),
+                      F.expr("sum(n * amount)").cast("decimal(38,2)").alias("total_profit"))
+                 .where("trades <> 0 OR winning_trades <> 0 OR total_profit <> 0")
+                 .withColumn("part", F.date_format("report_date", "yyyy-MM")))
     months = _parts_of(sums)
     if months:
         stored = read_parts(spark, path, DAILY_SCHEMA, months, batch_id)
