@@ -105,7 +105,7 @@ def _write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
 
 LEVEL_SCHEMA = ("symbol string, strategy_version string, trades_30 int, winrate_30 decimal(5,2), "
                 "trades_60 int, winrate_60 decimal(5,2), drift_level string, change_required boolean, "
-                "reason string, batch_id int")
+                "reason string, previous_level string, batch_id int")
 
 
 def update_reports(spark: SparkSession, out: str, batch_id: int) -> None:
@@ -118,13 +118,10 @@ def update_reports(spark: SparkSession, out: str, batch_id: int) -> None:
     changed = spark.read.schema(CHANGE_SCHEMA).parquet(stored).where("kind = 'CURRENT'")
     running.update_daily_profit(changed, out, batch_id)
     current = current_exits_view(read_changes(spark, out).where(F.col("batch_id") <= batch_id))
-    before, levels = running.update_recent_trades(changed, current, out, batch_id)
-    _write_partition(levels, f"{out}/drift_levels", batch_id)
-    pairs = ["symbol", "strategy_version"]
-    levels = read_levels(spark, out).where(F.col("batch_id") == batch_id).drop("batch_id")
-    alerts = (levels.join(before.select(*pairs, F.col("drift_level").alias("previous_level")), pairs, "left")
+    _write_partition(running.update_recent_trades(changed, current, out, batch_id), f"{out}/drift_levels", batch_id)
+    alerts = (read_levels(spark, out).where(F.col("batch_id") == batch_id).drop("batch_id")
               .where("NOT drift_level <=> previous_level")
-              .select(F.xxhash64(*pairs, F.lit(batch_id)).alias("alert_id"), *levels.columns, "previous_level"))
+              .select(F.xxhash64("symbol", "strategy_version", F.lit(batch_id)).alias("alert_id"), "*"))
     _write_partition(alerts, f"{out}/drift_alerts", batch_id)
 
 

@@ -111,26 +111,27 @@ def _newest(trades: DataFrame) -> DataFrame:
     return placed.withColumn("dropped_until", first_dropped).where(F.col("_pos") <= KEPT_TRADES).drop("_pos")
 
 
-def update_recent_trades(changed: DataFrame, current_exits: DataFrame, out: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Put changed forward and live trades in their places; returns the drift of their pairs before and after.
+def update_recent_trades(changed: DataFrame, current_exits: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Put changed forward and live trades in their places; returns the drift of their pairs with its level before.
 
     Only if corrections moved so many of a pair's trades into the past that fewer
     than DRIFT_TRADES certain ones are left is its list made anew from ``current_exits``.
     """
     spark, path = changed.sparkSession, f"{out}/recent_trades"
     part = F.lpad(F.pmod(F.hash(*PAIR), F.lit(PAIR_PARTS)).cast("string"), 2, "0").alias("part")
-    arrived = changed.where(F.col("test_type").isin(S.FORWARD_TYPES)).select(*RECENT_COLUMNS, part)
+    arrived = changed.where(F.col("test_type").isin(S.FORWARD_TYPES)).select(*RECENT_COLUMNS, part, "before")
     parts = _parts_of(arrived)
     stored = read_parts(spark, path, RECENT_SCHEMA, parts, batch_id)
     columns = [*RECENT_COLUMNS, "part"]
 
     known = stored.groupBy(*PAIR).agg(F.max("dropped_until").alias("_until"))
-    kept = stored.join(arrived, S.KEY4, "left_anti").select(*columns)
-    merged = (_newest(kept.unionByName(arrived)).join(known, PAIR, "left")
-              .withColumn("dropped_until", F.greatest("dropped_until", "_until")).drop("_until").persist())
-    short = (merged.where("dropped_until IS NOT NULL").groupBy(*PAIR)
-             .agg(F.count_if(F.col("exit_time") > F.col("dropped_until")).alias("certain"))
-             .where(F.col("certain") < DRIFT_TRADES).select(*PAIR).persist())
+    # Only trades known before this batch can be among the stored ones.
+    kept = stored.join(arrived.where("before IS NOT NULL"), S.KEY4, "left_anti").select(*columns)
+    merged = _kept(_newest(kept.unionByName(arrived.select(*columns))).join(known, PAIR, "left")
+                   .withColumn("dropped_until", F.greatest("dropped_until", "_until")).drop("_until"))
+    short = _kept(merged.where("dropped_until IS NOT NULL").groupBy(*PAIR)
+                  .agg(F.count_if(F.col("exit_time") > F.col("dropped_until")).alias("certain"))
+                  .where(F.col("certain") < DRIFT_TRADES).select(*PAIR))
     rows = merged
     if not short.isEmpty():
         again = current_exits.where(F.col("test_type").isin(S.FORWARD_TYPES)).join(short, PAIR, "left_semi")
@@ -138,8 +139,9 @@ def update_recent_trades(changed: DataFrame, current_exits: DataFrame, out: str,
     write_parts(rows, stored, path, batch_id)
     for done in (merged, short):
         done.unpersist()
-    return tuple(drift_check_of(read_parts(spark, path, RECENT_SCHEMA, parts, until).join(arrived, PAIR, "left_semi"))
-                 for until in (batch_id, None))
+    before, after = (drift_check_of(read_parts(spark, path, RECENT_SCHEMA, parts, until)) for until in (batch_id, None))
+    return (after.join(before.select(*PAIR, F.col("drift_level").alias("previous_level")), PAIR, "left")
+            .join(arrived.select(*PAIR).distinct(), PAIR, "left_semi"))
 
 
 def drift(spark: SparkSession, out: str) -> DataFrame:
