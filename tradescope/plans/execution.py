execution_reason_ranking_per_trade: label diagnostics before picking the latest

Symptom: The ranking shuffled 177 MB for about 40 MB of input, though it needs only one word of each trade's latest diagnostic.
Evidence: The latest diagnostic was picked as a whole row, so all 27 columns went through both shuffles, first by message (92 MB) and then by trade (68 MB).
Fix: Derive the execution reason first and pick the latest among rows that hold only key, time, message id and reason.
Effect: at 1 GB of input CPU 358 -> 262 s, shuffle 1.78 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 1041 -> 700 s, shuffle 11.03 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 313 -> 277 s, shuffle 1.65 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -100,9 +100,8 @@ def latest_diagnostics(diagnostics: DataFrame) -> DataFrame:
 
 def execution_reason_ranking_per_trade_of(exits: DataFrame, diagnostics: DataFrame) -> DataFrame:
     """Ranking where each trade counts once, through its latest diagnostic."""
-    keyed = diagnostics.filter(F.col("ticket").isNotNull())
-    latest = latest_per_key(keyed, S.KEY4, ["diagnostic_time", "msg_id"])
-    labelled = latest.select(*S.KEY4, execution_reason().alias("execution_reason"))
+    keyed = label_diagnostics(diagnostics).filter(F.col("ticket").isNotNull())
+    labelled = latest_per_key(keyed, S.KEY4, ["diagnostic_time", "msg_id"]).select(*S.KEY4, "execution_reason")
     joined = exits.withColumn("report_date", F.to_date("exit_time")).join(labelled, S.KEY4, "inner")
     p = F.col("profit")
     grouped = (joined.groupBy(*RANK_KEY, "execution_reason")
